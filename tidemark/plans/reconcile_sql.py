@@ -32,15 +32,10 @@ INFER_COLUMN_TYPES_SQL = "\nUNION ALL\n".join(
     + [_infer(p, c) for p, c in TEXT_COLUMNS]
 )
 
-CSV_ROUNDTRIP_SQL = """SELECT record_id, rec_type, CAST(nullif(acct_id, '') AS BIGINT) AS acct_id, nullif(branch, '') AS branch,
-       nullif(opened, '') AS opened, nullif(rate, '') AS rate, value, nullif(currency, '') AS currency,
-       nullif(status, '') AS status, nullif(note, '') AS note
-FROM account_records"""
 
 ORACLE_SQL = {
     "common_columns": COMMON_COLUMNS_SQL,
     "value_filter": VALUE_FILTER_SQL,
     "record_reconcile_load": RECORD_RECONCILE_LOAD_SQL,
     "infer_column_types": INFER_COLUMN_TYPES_SQL,
-    "csv_roundtrip": CSV_ROUNDTRIP_SQL,
 }
