@@ -32,9 +32,9 @@ def test_account_pipeline_has_twelve_edges(spark):
 
 
 def test_unbacked_columns_and_types(spark):
-    catalog = _catalog(spark, account_pipeline())
-    routing = lin.intermediate_routing(catalog)
-    unbacked = lin.unbacked_columns(routing, lin.intermediate_source_edges(catalog, routing))
+    lines = cat.last_line_per_name(_catalog(spark, account_pipeline()))
+    routing = lin.intermediate_routing(lines)
+    unbacked = lin.unbacked_columns(routing, lin.intermediate_source_edges(lines, routing))
     assert {r.column_name for r in unbacked.filter("not has_source").collect()} == {"acct_key", "note"}
     types = {r.column_name: r.type_label for r in routing.collect()}
     assert types["acct_id"] == "VARCHAR2(20)"
@@ -88,7 +88,7 @@ def test_join_condition_fields_keep_order_repeats_and_spacing(spark):
         line("o", "n", "n.out", "output", None, 2, "d", None, 9000, "direct mapping", "x", None),
         line("o", "n", "n.out", "output", None, 3, "e", None, 9000, "Direct Mapping", "x", None),
     ]
-    got = cat.join_condition_fields(_catalog(spark, rows)).orderBy("column_name", "position").collect()
+    got = cat.join_condition_fields(cat.last_line_per_name(_catalog(spark, rows))).orderBy("column_name", "position").collect()
     assert [(r.column_name, r.position, r.field) for r in got] == [("d", 1, "x"), ("k", 1, "a"), ("k", 2, "b"), ("k", 3, "a")]
     assert got[1].description == "Composite key derived from  a ,  , b, a "
 
@@ -102,11 +102,12 @@ def test_repeated_name_takes_highest_line_and_blank_rec_type_is_unrouted(spark):
     ]
     catalog, quarantine = long_sheet_catalog(spark.createDataFrame(rows + rows[:1], SHEET_SCHEMA))
     assert catalog.count() == 3 and quarantine.count() == 1
-    routing = lin.intermediate_routing(catalog).collect()
+    lines = cat.last_line_per_name(catalog)
+    routing = lin.intermediate_routing(lines).collect()
     assert [(r.dataset, r.column_name, r.type_label) for r in routing] == [("intermediate-9004-extract", "c", "DATE")]
     desc = {r.column_name: r.description for r in cat.column_descriptions(catalog).collect()}
     assert desc == {"c": "second", "u": "No description available"}
-    derived = lin.derived_output_columns(catalog).collect()
+    derived = lin.derived_output_columns(lines).collect()
     assert [(r.column_name, r.rec_type) for r in derived] == [("u", None)]
 
 

@@ -60,16 +60,17 @@ def mapping_kinds(catalog: DataFrame) -> DataFrame:
     )
 
 
-def join_condition_fields(catalog: DataFrame) -> DataFrame:
+def join_condition_fields(lines: DataFrame) -> DataFrame:
     """Ordered source fields of every composite column, with its transformation text.
 
+    ``lines`` holds one row per name (see ``last_line_per_name``).
+
     The condition is split on every comma; each part is stripped and empty
     parts are skipped, so positions count the kept fields. The text joins the
     unstripped parts with ', ' (so 'a, b' becomes 'a,  b'). Carries tier and
     rec_type of the line for the lineage builder.
     """
-    last = last_line_per_name(catalog).filter(F.col("tier").isin("output", "transposed"))
-    composite = last.filter(
+    composite = lines.filter(F.col("tier").isin("output", "transposed")).filter(
         (mapping_kind(F.col("mapping")) == "composite") & F.col("join_condition").isNotNull() & (F.col("join_condition") != "")
     )
     fields = F.filter(F.transform(F.split(F.col("join_condition"), ",", -1), lambda p: strip_space(p)), lambda p: p != "")

@@ -23,9 +23,12 @@ EVENT_TIME_FORMAT = "%Y-%m-%dT%H:%M:%S.%fZ"
 FIELD_TYPE = "array<struct<name:string,type:string,description:string>>"
 
 
-def schema_facets(catalog: DataFrame, routing: DataFrame, producer: str) -> DataFrame:
-    """One schema record per dataset: fields in sheet order (intermediates in position order)."""
-    desc = column_descriptions(catalog)
+def schema_facets(catalog: DataFrame, routing: DataFrame, producer: str, lines: DataFrame | None = None) -> DataFrame:
+    """One schema record per dataset: fields in sheet order (intermediates in position order).
+
+    ``lines`` (one row per name), when given, saves recomputing the descriptions' deduplication.
+    """
+    desc = column_descriptions(catalog) if lines is None else column_descriptions(lines)
     lines = catalog.join(desc.withColumnRenamed("description", "_desc"), ["namespace", "dataset", "column_name"], "left")
     sheet_fields = lines.select(
         "namespace",

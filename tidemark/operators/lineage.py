@@ -5,6 +5,10 @@ T_r per record type r, and one output sheet O whose lines name the record
 type that supplies them. Output columns are routed to one intermediate
 dataset I_r per record type. All joins are equi-joins keyed by namespace (and
 record type or column name), so every pipeline is handled in one job.
+
+Most operators take ``lines``: the catalog with one row per (namespace,
+dataset, column_name), the highest-ordinal line of a repeated name
+(``last_line_per_name``). Jobs compute it once and share it.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import has_field_text, type_label
-from tidemark.operators.catalog import join_condition_fields, last_line_per_name
+from tidemark.operators.catalog import join_condition_fields
 
 IDENTITY = "IDENTITY"
 COMPOSITE_KEY = "COMPOSITE_KEY"
@@ -44,13 +48,13 @@ def sheet_datasets(catalog: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def intermediate_routing(catalog: DataFrame) -> DataFrame:
+def intermediate_routing(lines: DataFrame) -> DataFrame:
     """One intermediate column per routed output column, in output order, with its own type.
 
     Returns namespace, dataset, position, column_name, type_label and, for the
     lineage builder, rec_type, ordinal and the output dataset it feeds.
     """
-    out = last_line_per_name(catalog).filter((F.col("tier") == "output") & F.col("rec_type").isNotNull())
+    out = lines.filter((F.col("tier") == "output") & F.col("rec_type").isNotNull())
     w = Window.partitionBy("namespace", "rec_type").orderBy("ordinal", "column_name")
     return out.select(
         "namespace",
@@ -77,18 +81,16 @@ def _identity(df: DataFrame, out_ds: str, in_ds: str) -> DataFrame:
     )
 
 
-def staging_transposed_edges(catalog: DataFrame) -> DataFrame:
+def staging_transposed_edges(lines: DataFrame) -> DataFrame:
     """IDENTITY edges between same-named columns of S_r and T_r."""
-    lines = last_line_per_name(catalog)
     t = _tier(lines, "transposed", "t")
     s = _tier(lines, "staging", "s")
     return _identity(t.join(s, ["namespace", "rec_type", "column_name"]), "t_dataset", "s_dataset")
 
 
-def intermediate_source_edges(catalog: DataFrame, routing: DataFrame | None = None) -> DataFrame:
+def intermediate_source_edges(lines: DataFrame, routing: DataFrame | None = None) -> DataFrame:
     """IDENTITY edges into I_r: from T_r when it has the column, otherwise from S_r."""
-    lines = last_line_per_name(catalog)
-    routing = routing if routing is not None else intermediate_routing(catalog)
+    routing = routing if routing is not None else intermediate_routing(lines)
     t = _tier(lines, "transposed", "t")
     s = _tier(lines, "staging", "s")
     joined = (
@@ -106,21 +108,21 @@ def output_fan_in_edges(routing: DataFrame) -> DataFrame:
     return _identity(routing, "output_dataset", "dataset")
 
 
-def output_fan_out_edges(catalog: DataFrame, routing: DataFrame | None = None) -> DataFrame:
+def output_fan_out_edges(lines: DataFrame, routing: DataFrame | None = None) -> DataFrame:
     """The legacy unresolved fan-in: every output column from every intermediate of its namespace."""
-    routing = routing if routing is not None else intermediate_routing(catalog)
-    outputs = last_line_per_name(catalog).filter(F.col("tier") == "output").select(
+    routing = routing if routing is not None else intermediate_routing(lines)
+    outputs = lines.filter(F.col("tier") == "output").select(
         "namespace", F.col("dataset").alias("o_dataset"), "column_name"
     )
     intermediates = routing.select("namespace", F.col("dataset").alias("i_dataset")).distinct()
     return _identity(outputs.join(intermediates, "namespace"), "o_dataset", "i_dataset")
 
 
-def composite_key_edges(catalog: DataFrame, fields: DataFrame | None = None) -> DataFrame:
+def composite_key_edges(lines: DataFrame, fields: DataFrame | None = None) -> DataFrame:
     """COMPOSITE_KEY edges of transposed columns, one per field, from S_r of the same record type."""
-    fields = fields if fields is not None else join_condition_fields(catalog)
+    fields = fields if fields is not None else join_condition_fields(lines)
     staging = (
-        sheet_datasets(catalog).filter(F.col("tier") == "staging").select("namespace", "rec_type", F.col("dataset").alias("s_dataset"))
+        sheet_datasets(lines).filter(F.col("tier") == "staging").select("namespace", "rec_type", F.col("dataset").alias("s_dataset"))
     )
     t = fields.filter(F.col("tier") == "transposed").join(staging, ["namespace", "rec_type"], "left")
     return t.select(
@@ -135,14 +137,14 @@ def composite_key_edges(catalog: DataFrame, fields: DataFrame | None = None) ->
     )
 
 
-def composite_key_edges_multi(catalog: DataFrame, routing: DataFrame | None = None, fields: DataFrame | None = None) -> DataFrame:
+def composite_key_edges_multi(lines: DataFrame, routing: DataFrame | None = None, fields: DataFrame | None = None) -> DataFrame:
     """COMPOSITE_KEY edges of output columns, resolved against every intermediate of the pipeline.
 
     One edge per field and per intermediate holding a column of that name, or
     one edge with a null source dataset when none holds it.
     """
-    routing = routing if routing is not None else intermediate_routing(catalog)
-    fields = fields if fields is not None else join_condition_fields(catalog)
+    routing = routing if routing is not None else intermediate_routing(lines)
+    fields = fields if fields is not None else join_condition_fields(lines)
     holders = routing.select("namespace", F.col("dataset").alias("i_dataset"), F.col("column_name").alias("field"))
     o = fields.filter(F.col("tier") == "output").join(holders, ["namespace", "field"], "left")
     return o.select(
@@ -164,16 +166,16 @@ def override_edges(identity: DataFrame, composite: DataFrame) -> DataFrame:
     return kept.select(*EDGE_COLUMNS).unionByName(composite.select(*EDGE_COLUMNS))
 
 
-def sheet_column_lineage(catalog: DataFrame, routing: DataFrame | None = None) -> DataFrame:
+def sheet_column_lineage(lines: DataFrame, routing: DataFrame | None = None, fields: DataFrame | None = None) -> DataFrame:
     """All column lineage edges of every pipeline, composite keys overriding identity edges."""
-    routing = routing if routing is not None else intermediate_routing(catalog)
-    fields = join_condition_fields(catalog)
+    routing = routing if routing is not None else intermediate_routing(lines)
+    fields = fields if fields is not None else join_condition_fields(lines)
     identity = (
-        staging_transposed_edges(catalog)
-        .unionByName(intermediate_source_edges(catalog, routing))
+        staging_transposed_edges(lines)
+        .unionByName(intermediate_source_edges(lines, routing))
         .unionByName(output_fan_in_edges(routing))
     )
-    composite = composite_key_edges(catalog, fields).unionByName(composite_key_edges_multi(catalog, routing, fields))
+    composite = composite_key_edges(lines, fields).unionByName(composite_key_edges_multi(lines, routing, fields))
     return override_edges(identity, composite)
 
 
@@ -187,18 +189,18 @@ def unbacked_columns(routing: DataFrame, source_edges: DataFrame) -> DataFrame:
     ).select("namespace", "dataset", "column_name", F.coalesce("_src", F.lit(False)).alias("has_source"))
 
 
-def derived_output_columns(catalog: DataFrame, rec_types=DEFAULT_REC_TYPES) -> DataFrame:
+def derived_output_columns(lines: DataFrame, rec_types=DEFAULT_REC_TYPES) -> DataFrame:
     """Output columns whose record type is null or not among the chosen intermediates."""
-    out = last_line_per_name(catalog).filter(F.col("tier") == "output")
+    out = lines.filter(F.col("tier") == "output")
     chosen = F.col("rec_type").isin(*[int(r) for r in rec_types])
     return out.filter(F.col("rec_type").isNull() | ~chosen).select(
         "namespace", "dataset", "column_name", "rec_type", "ordinal"
     )
 
 
-def column_diff(catalog: DataFrame, routing: DataFrame) -> DataFrame:
+def column_diff(lines: DataFrame, routing: DataFrame) -> DataFrame:
     """Columns of S_r and I_r labelled common, input_only or output_only (one full outer join)."""
-    staging = catalog.filter(F.col("tier") == "staging").select("namespace", "rec_type", "column_name").distinct()
+    staging = lines.filter(F.col("tier") == "staging").select("namespace", "rec_type", "column_name").distinct()
     inter = routing.select("namespace", "rec_type", "column_name").distinct()
     joined = staging.withColumn("_in", F.lit(True)).join(
         inter.withColumn("_out", F.lit(True)), ["namespace", "rec_type", "column_name"], "full_outer"
@@ -228,13 +230,13 @@ def _job_name(tier, dataset) -> F.Column:
     return F.concat(expr, dataset)
 
 
-def pipeline_datasets(catalog: DataFrame, routing: DataFrame) -> DataFrame:
+def pipeline_datasets(lines: DataFrame, routing: DataFrame) -> DataFrame:
     """Every dataset of every pipeline: the sheets and the intermediates."""
     inter = routing.select("namespace", "dataset", F.lit("intermediate").alias("tier"), "rec_type").distinct()
-    return sheet_datasets(catalog).unionByName(inter)
+    return sheet_datasets(lines).unionByName(inter)
 
 
-def dataset_job_graph(catalog: DataFrame, routing: DataFrame, edges: DataFrame) -> DataFrame:
+def dataset_job_graph(lines: DataFrame, routing: DataFrame, edges: DataFrame, datasets: DataFrame | None = None) -> DataFrame:
     """Which job reads and writes which dataset, for every sheet pipeline.
 
     Jobs: a source job per staging dataset, one per transposed dataset, one per
@@ -243,7 +245,7 @@ def dataset_job_graph(catalog: DataFrame, routing: DataFrame, edges: DataFrame)
     upstream dataset of its record type (all intermediates for the fan-in).
     Returns namespace, job, job_output, direction, dataset plus the job's tier.
     """
-    datasets = pipeline_datasets(catalog, routing)
+    datasets = datasets if datasets is not None else pipeline_datasets(lines, routing)
     jobs = datasets.select(
         "namespace", F.col("dataset").alias("job_output"), "tier", "rec_type", _job_name(F.col("tier"), F.col("dataset")).alias("job")
     )
@@ -313,16 +315,14 @@ def sheet_sanity_warnings(catalog: DataFrame, routing: DataFrame) -> DataFrame:
     return joined.select("namespace", F.explode(warnings).alias("warning"))
 
 
-def lineage_coverage(
-    catalog: DataFrame, edges: DataFrame, unbacked: DataFrame, derived: DataFrame
-) -> DataFrame:
+def lineage_coverage(lines: DataFrame, edges: DataFrame, unbacked: DataFrame, derived: DataFrame) -> DataFrame:
     """Lineage health per pipeline; every count is zero rather than null."""
-    outputs = last_line_per_name(catalog).filter(F.col("tier") == "output")
+    outputs = lines.filter(F.col("tier") == "output")
     out_counts = outputs.groupBy("namespace").agg(
         F.count(F.lit(1)).alias("n_output"),
         F.count_if(F.col("rec_type").isNotNull()).alias("n_routed"),
     )
-    namespaces = catalog.select("namespace").distinct()
+    namespaces = lines.select("namespace").distinct()
     composite = (
         edges.filter(F.col("kind") == COMPOSITE_KEY)
         .join(outputs.select("namespace", F.col("dataset").alias("out_dataset")).distinct(), ["namespace", "out_dataset"])
@@ -341,9 +341,9 @@ def lineage_coverage(
     return joined.select("namespace", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols])
 
 
-def type_drift(catalog: DataFrame, routing: DataFrame, edges: DataFrame) -> DataFrame:
+def type_drift(lines: DataFrame, routing: DataFrame, edges: DataFrame) -> DataFrame:
     """IDENTITY edges whose two ends carry different type labels."""
-    sheet_types = last_line_per_name(catalog).select(
+    sheet_types = lines.select(
         "namespace", "dataset", "column_name", type_label(F.col("data_type")).alias("type_label")
     )
     types = sheet_types.unionByName(routing.select("namespace", "dataset", "column_name", "type_label"))

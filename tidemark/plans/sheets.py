@@ -10,7 +10,7 @@ from tidemark.operators import catalog as cat
 from tidemark.operators import events as ev
 from tidemark.operators import lineage as lin
 from tidemark.operators import trace as tr
-from tidemark.session import run_folder
+from tidemark.session import run_folder, shared_root
 from tidemark.sinks.delivery import OutboxTransport, deliver_events
 from tidemark.sources.sheets import long_sheet_catalog as parse_long_sheets
 from tidemark.sources.tables import read_table, write_table
@@ -48,12 +48,16 @@ def mapping_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.mapping_kinds(_catalog(spark, data_dir))
 
 
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cat.last_line_per_name(_catalog(spark, data_dir))
+
+
 def join_condition_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cat.join_condition_fields(_catalog(spark, data_dir)).drop("tier", "rec_type")
+    return cat.join_condition_fields(_lines(spark, data_dir)).drop("tier", "rec_type")
 
 
 def intermediate_routing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lin.intermediate_routing(_catalog(spark, data_dir)).select(
+    return lin.intermediate_routing(_lines(spark, data_dir)).select(
         "namespace", "dataset", "position", "column_name", "type_label"
     )
 
@@ -62,66 +66,89 @@ _IDENTITY_COLUMNS = ["namespace", "out_dataset", "out_column", "in_dataset", "in
 
 
 def staging_transposed_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lin.staging_transposed_edges(_catalog(spark, data_dir)).select(*_IDENTITY_COLUMNS)
+    return lin.staging_transposed_edges(_lines(spark, data_dir)).select(*_IDENTITY_COLUMNS)
 
 
 def intermediate_source_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lin.intermediate_source_edges(_catalog(spark, data_dir)).select(*_IDENTITY_COLUMNS)
+    return lin.intermediate_source_edges(_lines(spark, data_dir)).select(*_IDENTITY_COLUMNS)
 
 
 def output_fan_in_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lin.output_fan_in_edges(lin.intermediate_routing(_catalog(spark, data_dir))).select(*_IDENTITY_COLUMNS)
+    return lin.output_fan_in_edges(lin.intermediate_routing(_lines(spark, data_dir))).select(*_IDENTITY_COLUMNS)
 
 
 def output_fan_out_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lin.output_fan_out_edges(_catalog(spark, data_dir)).select(*_IDENTITY_COLUMNS)
+    return lin.output_fan_out_edges(_lines(spark, data_dir)).select(*_IDENTITY_COLUMNS)
 
 
 def composite_key_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lin.composite_key_edges(_catalog(spark, data_dir)).select(
+    return lin.composite_key_edges(_lines(spark, data_dir)).select(
         "namespace", "out_dataset", "out_column", "in_dataset", "in_column", "position", "kind", "description"
     )
 
 
 def composite_key_edges_multi(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lin.composite_key_edges_multi(_catalog(spark, data_dir)).select(
+    return lin.composite_key_edges_multi(_lines(spark, data_dir)).select(
         "namespace", "out_dataset", "out_column", "position", "in_dataset", "in_column", "kind", "description"
     )
 
 
 def unbacked_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    catalog = _catalog(spark, data_dir)
-    routing = lin.intermediate_routing(catalog)
-    return lin.unbacked_columns(routing, lin.intermediate_source_edges(catalog, routing))
+    lines = _lines(spark, data_dir)
+    routing = lin.intermediate_routing(lines)
+    return lin.unbacked_columns(routing, lin.intermediate_source_edges(lines, routing))
 
 
 def derived_output_columns(spark: SparkSession, data_dir: str, rec_types=lin.DEFAULT_REC_TYPES) -> DataFrame:
-    return lin.derived_output_columns(_catalog(spark, data_dir), rec_types)
+    return lin.derived_output_columns(_lines(spark, data_dir), rec_types)
 
 
 def column_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    catalog = _catalog(spark, data_dir)
-    return lin.column_diff(catalog, lin.intermediate_routing(catalog))
+    lines = _lines(spark, data_dir)
+    return lin.column_diff(lines, lin.intermediate_routing(lines))
 
 
 def sheet_sanity_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = _catalog(spark, data_dir)
-    return lin.sheet_sanity_warnings(catalog, lin.intermediate_routing(catalog))
+    return lin.sheet_sanity_warnings(catalog, lin.intermediate_routing(cat.last_line_per_name(catalog)))
 
 
 class SheetLineage:
-    """The lineage of all sheet pipelines, built once from a (written) catalog and reused."""
+    """The lineage of all sheet pipelines, built once from a catalog and shared by the jobs.
 
-    def __init__(self, catalog: DataFrame):
+    The per-name lines, the routing and the edges are each checkpointed to the
+    shared checkpoint folder: every later operator reads them instead of
+    re-planning the deduplication and the edge joins, and a lost executor
+    does not force them to be recomputed.
+    """
+
+    def __init__(self, catalog: DataFrame, materialize: bool = True):
+        if materialize:
+            shared_root(catalog.sparkSession)
+
+        def keep(df: DataFrame) -> DataFrame:
+            return df.checkpoint() if materialize else df
+
+        self._keep = keep
         self.catalog = catalog
-        self.routing = lin.intermediate_routing(catalog)
-        self.edges = lin.sheet_column_lineage(catalog, self.routing)
+        self.lines = keep(cat.last_line_per_name(catalog))
+        self.routing = keep(lin.intermediate_routing(self.lines))
+        self.edges = keep(lin.sheet_column_lineage(self.lines, self.routing))
+        self._datasets = None
+        self._job_io = None
 
     def datasets(self) -> DataFrame:
-        return lin.pipeline_datasets(self.catalog, self.routing)
+        if self._datasets is None:
+            self._datasets = self._keep(lin.pipeline_datasets(self.lines, self.routing))
+        return self._datasets
 
     def job_io(self) -> DataFrame:
-        return lin.dataset_job_graph(self.catalog, self.routing, self.edges)
+        if self._job_io is None:
+            self._job_io = self._keep(lin.dataset_job_graph(self.lines, self.routing, self.edges, self.datasets()))
+        return self._job_io
+
+    def source_edges(self) -> DataFrame:
+        return lin.intermediate_source_edges(self.lines, self.routing)
 
 
 def sheet_column_lineage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -130,7 +157,7 @@ def sheet_column_lineage(spark: SparkSession, data_dir: str, out_dir: str | None
     catalog = load_catalog(spark, data_dir, folder)
     lineage = SheetLineage(catalog)
     edges = write_table(lineage.edges, f"{folder}/edges")
-    unbacked = lin.unbacked_columns(lineage.routing, lin.intermediate_source_edges(catalog, lineage.routing))
+    unbacked = lin.unbacked_columns(lineage.routing, lineage.source_edges())
     unbacked.write.mode("overwrite").parquet(f"{folder}/unbacked_columns")
     return edges
 
@@ -160,24 +187,24 @@ def mapped_output_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_staging_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     lineage, up = _traced(spark, data_dir, None)
-    return tr.orphan_staging_columns(lineage.catalog, tr.downstream_impact(up), lineage.datasets())
+    return tr.orphan_staging_columns(lineage.lines, tr.downstream_impact(up), lineage.datasets())
 
 
 def lineage_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     lineage = SheetLineage(_catalog(spark, data_dir))
-    catalog, routing = lineage.catalog, lineage.routing
-    unbacked = lin.unbacked_columns(routing, lin.intermediate_source_edges(catalog, routing))
-    return lin.lineage_coverage(catalog, lineage.edges, unbacked, lin.derived_output_columns(catalog))
+    unbacked = lin.unbacked_columns(lineage.routing, lineage.source_edges())
+    return lin.lineage_coverage(lineage.lines, lineage.edges, unbacked, lin.derived_output_columns(lineage.lines))
 
 
 def type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     lineage = SheetLineage(_catalog(spark, data_dir))
-    return lin.type_drift(lineage.catalog, lineage.routing, lineage.edges)
+    return lin.type_drift(lineage.lines, lineage.routing, lineage.edges)
 
 
 def schema_facets(spark: SparkSession, data_dir: str, producer: str = DEFAULT_PRODUCER) -> DataFrame:
     catalog = _catalog(spark, data_dir)
-    return ev.schema_facets(catalog, lin.intermediate_routing(catalog), producer)
+    lines = cat.last_line_per_name(catalog)
+    return ev.schema_facets(catalog, lin.intermediate_routing(lines), producer, lines)
 
 
 def column_lineage_facets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,7 +218,7 @@ def _format_event_time(event_time) -> str:
 def build_run_events(lineage: SheetLineage, event_time, run_key: str, producer: str) -> DataFrame:
     """Run events of every job of every pipeline (with the job name kept for archiving)."""
     job_io = lineage.job_io()
-    schemas = ev.schema_facets(lineage.catalog, lineage.routing, producer)
+    schemas = ev.schema_facets(lineage.catalog, lineage.routing, producer, lineage.lines)
     facets = ev.column_lineage_facets(lineage.edges)
     return ev.run_events(
         job_io, lin.job_sequence(job_io), schemas, facets, _format_event_time(event_time), run_key, producer
