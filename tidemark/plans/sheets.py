@@ -122,7 +122,7 @@ class SheetLineage:
     does not force them to be recomputed.
     """
 
-    def __init__(self, catalog: DataFrame, materialize: bool = True):
+    def __init__(self, catalog: DataFrame, materialize: bool = True, edges_path: str | None = None):
         if materialize:
             shared_root(catalog.sparkSession)
 
@@ -133,7 +133,9 @@ class SheetLineage:
         self.catalog = catalog
         self.lines = keep(cat.last_line_per_name(catalog))
         self.routing = keep(lin.intermediate_routing(self.lines))
-        self.edges = keep(lin.sheet_column_lineage(self.lines, self.routing))
+        edges = lin.sheet_column_lineage(self.lines, self.routing)
+        # A job that keeps an edges table writes it once and reads it back instead of checkpointing.
+        self.edges = write_table(edges, edges_path) if edges_path else keep(edges)
         self._datasets = None
         self._job_io = None
 
@@ -155,11 +157,10 @@ def sheet_column_lineage(spark: SparkSession, data_dir: str, out_dir: str | None
     """Whole sheet job: load and validate sheets, write the edges table and the unbacked-column report."""
     folder = run_folder(spark, "sheet-column-lineage", out_dir)
     catalog = load_catalog(spark, data_dir, folder)
-    lineage = SheetLineage(catalog)
-    edges = write_table(lineage.edges, f"{folder}/edges")
+    lineage = SheetLineage(catalog, edges_path=f"{folder}/edges")
     unbacked = lin.unbacked_columns(lineage.routing, lineage.source_edges())
     unbacked.write.mode("overwrite").parquet(f"{folder}/unbacked_columns")
-    return edges
+    return lineage.edges
 
 
 def dataset_job_graph(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -272,8 +273,7 @@ def sheet_lineage_events(
     """
     folder = run_folder(spark, "sheet-lineage-events", out_dir)
     catalog = load_catalog(spark, data_dir, folder)
-    lineage = SheetLineage(catalog)
-    lineage.edges = write_table(lineage.edges, f"{folder}/edges")
+    lineage = SheetLineage(catalog, edges_path=f"{folder}/edges")
     events = write_table(build_run_events(lineage, event_time, run_key, producer), f"{folder}/events")
     ev.event_archive(events).select("document").write.mode("overwrite").text(f"{folder}/archive")
     transport = transport if transport is not None else OutboxTransport(f"{folder}/outbox")
