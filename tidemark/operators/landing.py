@@ -192,23 +192,28 @@ def strict_gate(zones: DataFrame, checked: DataFrame) -> DataFrame:
 
 
 def precheck_backfill(zones: DataFrame, checked: DataFrame, start_date: Column, end_date: Column) -> DataFrame:
-    """The daily pre-check for every day of a range and every zone, in one pass.
+    """The daily pre-check for every day of a range and every zone, in one pass over the files.
 
     A batch's completeness does not depend on the check date, so the result
-    for day d is a running count over the zone's batches up to d: one window
-    per zone over its batch dates and the days of the range, never a join of
-    files with days.
+    for day d is a running count over the zone's batches up to d. The files
+    are aggregated once per (zone, business date) (unmatched files under a
+    null date); one window per zone then runs over those few rows and the
+    days of the range. Files are never joined with days.
     """
-    per_zone_files = checked.groupBy("zone").agg(
-        F.count_if(F.col("rule").isNull()).alias("_bad"), F.count_if(F.col("rule").isNotNull()).alias("_matched")
+    per_date = checked.groupBy("zone", "file_date").agg(
+        F.count_if(F.col("rule").isNotNull()).alias("f"),
+        F.count_if(F.col("rule").isNull()).alias("bad"),
+        F.first("expected_count").alias("expected_count"),
     )
-    batch = batches(checked, None).select(
+    zone_w = Window.partitionBy("zone")
+    batch = per_date.select(
         "zone",
         F.col("file_date").alias("key"),
         F.lit(0).alias("kind"),
-        F.col("accepted").cast("int").alias("a"),
-        (~F.col("accepted")).cast("int").alias("s"),
-        F.col("n_files").alias("f"),
+        F.when(F.col("file_date").isNotNull() & (F.col("f") == F.col("expected_count")), 1).otherwise(0).alias("a"),
+        F.when(F.col("file_date").isNotNull() & (F.col("f") != F.col("expected_count")), 1).otherwise(0).alias("s"),
+        F.col("f"),
+        F.col("bad"),
     )
     days = zones.select(
         "zone",
@@ -222,23 +227,26 @@ def precheck_backfill(zones: DataFrame, checked: DataFrame, start_date: Column,
         F.lit(0).alias("a"),
         F.lit(0).alias("s"),
         F.lit(0).cast("long").alias("f"),
+        F.lit(0).cast("long").alias("bad"),
     )
-    w = Window.partitionBy("zone").orderBy("key", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Unmatched files (null date) sort first and count towards no batch.
+    running_w = zone_w.orderBy(F.col("key").asc_nulls_first(), "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    dated = F.when(F.col("key").isNotNull(), F.col("f")).otherwise(0)
     running = batch.unionByName(days).select(
         "zone",
         "key",
         "kind",
-        F.sum("a").over(w).alias("cum_a"),
-        F.sum("s").over(w).alias("cum_s"),
-        F.sum("f").over(w).alias("cum_f"),
+        F.sum("a").over(running_w).alias("cum_a"),
+        F.sum("s").over(running_w).alias("cum_s"),
+        F.sum(dated).over(running_w).alias("cum_f"),
+        F.sum(dated).over(zone_w).alias("total_f"),
+        F.sum("bad").over(zone_w).alias("total_bad"),
     )
-    on_days = running.filter(F.col("kind") == 1).join(per_zone_files, "zone", "left")
-    zero = F.lit(0).cast("long")
-    return on_days.select(
+    return running.filter(F.col("kind") == 1).select(
         F.col("key").alias("as_of"),
         "zone",
-        F.when(F.coalesce("_bad", zero) > 0, 206).otherwise(200).alias("status"),
-        (F.coalesce("_matched", zero) - F.coalesce("cum_f", zero)).cast("long").alias("n_future"),
-        F.coalesce("cum_a", zero).cast("long").alias("n_accepted"),
-        F.coalesce("cum_s", zero).cast("long").alias("n_skipped"),
+        F.when(F.col("total_bad") > 0, 206).otherwise(200).alias("status"),
+        (F.col("total_f") - F.col("cum_f")).cast("long").alias("n_future"),
+        F.col("cum_a").cast("long").alias("n_accepted"),
+        F.col("cum_s").cast("long").alias("n_skipped"),
     )

@@ -27,6 +27,18 @@ def value_filter(df: DataFrame, column: str = "value", above: float = 10) -> Dat
     return df.filter(F.col(f"`{column}`") > F.lit(above))
 
 
+def project_rec_type(df: DataFrame, catalog: DataFrame, rec_type: int, dataset: str) -> DataFrame:
+    """``df`` projected to the columns that ``dataset``'s catalog lines tag with ``rec_type``, in ``df``'s order.
+
+    Only the tagged column names (one sheet's worth) are read on the driver.
+    """
+    tagged = {
+        r["column_name"]
+        for r in catalog.filter((F.col("dataset") == dataset) & (F.col("rec_type") == rec_type)).select("column_name").distinct().collect()
+    }
+    return df.select(*[F.col(f"`{c}`") for c in df.columns if c in tagged])
+
+
 def _text_flags(c: Column) -> list[Column]:
     considered = c.isNotNull() & (c != "")
     is_int = c.rlike(INT_TEXT)

@@ -68,6 +68,60 @@ def _csv_cells(line):
     )
 
 
+# Header names of a long sheet: required column name, then the optional cells.
+LONG_SHEET_HEADERS = {
+    "column_name": ["Column Name", "Column_name"],
+    "data_type": ["Data Type"],
+    "rec_type": ["Rec_type"],
+    "mapping": ["Mapping"],
+    "join_condition": ["Join Condition"],
+    "details": ["Details"],
+}
+
+
+def sheet_texts(spark, path: str) -> DataFrame:
+    """Whole sheet files under ``path`` (a folder or glob) as (sheet_path, content), one row per file."""
+    return spark.read.text(path, wholetext=True).select(
+        F.input_file_name().alias("sheet_path"), F.col("value").alias("content")
+    )
+
+
+def long_sheet_rows(texts: DataFrame) -> DataFrame:
+    """Parse long sheets held as CSV text into sheet lines, binding cells to their own file's header.
+
+    ``texts`` has sheet_path, content and the sheet's namespace, dataset,
+    tier, sheet_rec_type and loaded_at. Each line's cells are looked up by
+    header name, so files whose optional columns differ or come in another
+    order are read correctly (a multi-file CSV read would bind by position).
+    An absent optional header gives null; a blank record type gives null.
+    Cells may be quoted but may not hold line breaks.
+    """
+    text = F.regexp_replace(F.col("content"), r"^\x{feff}", "")
+    lines = F.split(F.regexp_replace(text, r"(\r?\n)+$", ""), r"\r?\n", -1)
+    with_lines = texts.select(
+        "sheet_path", "namespace", "dataset", "tier", "sheet_rec_type", "loaded_at",
+        _csv_cells(F.get(lines, 0)).alias("_header"),
+        F.posexplode(F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0)))).alias("_n", "_line"),
+    )
+    cells = with_lines.withColumn("_cells", F.map_from_arrays("_header", F.slice(_csv_cells(F.col("_line")), 1, F.size("_header"))))
+
+    def cell(names):
+        return F.coalesce(*[F.element_at(F.col("_cells"), F.lit(n)) for n in names], F.lit(None).cast("string"))
+
+    rec_cell = cell(LONG_SHEET_HEADERS["rec_type"])
+    return cells.select(
+        "sheet_path", "namespace", "dataset", "tier", "sheet_rec_type",
+        (F.col("_n") + 1).cast("int").alias("line_no"),
+        cell(LONG_SHEET_HEADERS["column_name"]).alias("column_name"),
+        cell(LONG_SHEET_HEADERS["data_type"]).alias("data_type"),
+        F.nullif(F.trim(rec_cell), F.lit("")).try_cast("int").alias("rec_type"),
+        cell(LONG_SHEET_HEADERS["mapping"]).alias("mapping"),
+        cell(LONG_SHEET_HEADERS["join_condition"]).alias("join_condition"),
+        cell(LONG_SHEET_HEADERS["details"]).alias("details"),
+        "loaded_at",
+    )
+
+
 def wide_sheet_catalog(wide_sheets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Catalog rows and quarantined sheets from wide sheets held as CSV text.
 
