@@ -166,3 +166,16 @@ def test_event_archive_holds_every_payload(spark, data_root):
     for ns, doc in archive.items():
         assert doc.n_events == len(per_ns[ns])
         assert json.loads(doc.document) == per_ns[ns]
+
+
+def test_bucketed_position_equals_row_number(spark):
+    from pyspark.sql import Window
+
+    from tidemark.operators.sizing import bucketed_position
+
+    df = spark.range(0, 5000).select(
+        (F.col("id") % 3).alias("k"), (F.col("id") * 7 + 1).alias("o")
+    )
+    got = bucketed_position(df, ["k"], "o", bucket_width=50)
+    want = df.withColumn("position", F.row_number().over(Window.partitionBy("k").orderBy("o")).cast("int"))
+    assert got.exceptAll(want.select(*got.columns)).count() == 0 and got.count() == 5000

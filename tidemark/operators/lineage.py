@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import has_field_text, type_label
 from tidemark.operators.catalog import join_condition_fields
+from tidemark.operators.sizing import bucketed_position
 
 IDENTITY = "IDENTITY"
 COMPOSITE_KEY = "COMPOSITE_KEY"
@@ -51,15 +52,18 @@ def sheet_datasets(catalog: DataFrame) -> DataFrame:
 def intermediate_routing(lines: DataFrame) -> DataFrame:
     """One intermediate column per routed output column, in output order, with its own type.
 
+    Positions are ranks of the line number within (namespace, record type),
+    computed bucket by bucket so a very wide output sheet is not ranked in one task.
+
     Returns namespace, dataset, position, column_name, type_label and, for the
     lineage builder, rec_type, ordinal and the output dataset it feeds.
     """
     out = lines.filter((F.col("tier") == "output") & F.col("rec_type").isNotNull())
-    w = Window.partitionBy("namespace", "rec_type").orderBy("ordinal", "column_name")
-    return out.select(
+    ranked = bucketed_position(out, ["namespace", "rec_type"], "ordinal")
+    return ranked.select(
         "namespace",
         intermediate_name(F.col("rec_type")).alias("dataset"),
-        F.row_number().over(w).cast("int").alias("position"),
+        "position",
         "column_name",
         type_label(F.col("data_type")).alias("type_label"),
         "rec_type",

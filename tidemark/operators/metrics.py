@@ -194,10 +194,12 @@ def dashboard_panels(latest: DataFrame, topic: str = DEFAULT_TOPIC, job: str = D
 def messages_in_range(samples: DataFrame, start: dt.datetime, end: dt.datetime, step=60, lookback=DEFAULT_LOOKBACK) -> DataFrame:
     """Per-topic messages-in totals at every step ``start, start + step, ... <= end``.
 
-    A sample is the newest of its series at evaluation time t exactly when
-    ts <= t < ts + lookback and t is before the series' next sample, so each
-    sample is expanded only to those steps (at most lookback / step of them)
-    instead of joining every time with every sample.
+    A sample can be the newest of its series at step t only when
+    ts <= t < ts + lookback, so each sample is expanded to those steps (at
+    most lookback / step + 1 of them) and the newest sample per (series,
+    step) is picked by a partial hash aggregation. No window sorts a series,
+    so a series of any size is split across tasks, and dense series collapse
+    map-side before the shuffle.
     """
     step_us = seconds(step) * 1_000_000
     look_us = seconds(lookback) * 1_000_000
@@ -212,19 +214,19 @@ def messages_in_range(samples: DataFrame, start: dt.datetime, end: dt.datetime,
         & (F.col("ts") > F.lit(start) - interval(lookback))
         & (F.col("ts") <= F.lit(end))
     )
-    w = Window.partitionBy(*LABELS).orderBy("ts")
     us = F.unix_micros("ts")
-    nxt = F.unix_micros(F.lead("ts").over(w))
 
     def ceil_steps(offset: Column) -> Column:
         return F.when(offset <= 0, F.lit(0)).otherwise(F.floor((offset + F.lit(step_us - 1)) / F.lit(step_us)))
 
     lo = ceil_steps(us - F.lit(start_us))
     hi = F.least(ceil_steps(us + F.lit(look_us - start_us)), F.lit(k_max + 1))
-    hi = F.when(nxt.isNull(), hi).otherwise(F.least(hi, ceil_steps(nxt - F.lit(start_us))))
-    spans = rows.select("topic", "value", lo.cast("long").alias("lo"), hi.cast("long").alias("hi")).filter(F.col("hi") > F.col("lo"))
-    steps = spans.select("topic", "value", F.explode(F.sequence("lo", F.col("hi") - 1)).alias("k"))
-    return steps.groupBy("k", "topic").agg(F.sum("value").alias("total")).select(
+    spans = rows.select(*LABELS, "ts", "value", lo.cast("long").alias("lo"), hi.cast("long").alias("hi")).filter(
+        F.col("hi") > F.col("lo")
+    )
+    steps = spans.select(*LABELS, "ts", "value", F.explode(F.sequence("lo", F.col("hi") - 1)).alias("k"))
+    newest = steps.groupBy(*LABELS, "k").agg(F.max_by("value", "ts").alias("value"))
+    return newest.groupBy("k", "topic").agg(F.sum("value").alias("total")).select(
         F.timestamp_micros(F.lit(start_us) + F.col("k") * F.lit(step_us)).alias("t"), "topic", "total"
     )
 
