@@ -79,6 +79,7 @@ def check_files(listing: DataFrame, rules: DataFrame) -> DataFrame:
         "zone",
         "object_key",
         "name",
+        "last_modified",
         "expected_count",
         F.col("_m.rule").alias("rule"),
         F.col("_m.priority").alias("priority"),
@@ -117,6 +118,22 @@ def batches(checked: DataFrame, as_of: Column | None) -> DataFrame:
     return grouped.withColumn("accepted", F.col("n_files") == F.col("expected_count"))
 
 
+def arrival_lag(checked: DataFrame, as_of: Column) -> DataFrame:
+    """Per zone and business date (matched, not future): first and last arrival, and hours from the date to the last.
+
+    The lag is null when the business date is not a calendar date.
+    """
+    matched = checked.filter(F.col("rule").isNotNull() & (F.col("file_date") <= as_of))
+    per_batch = matched.groupBy("zone", "file_date").agg(
+        F.count(F.lit(1)).alias("n_files"),
+        F.min("last_modified").alias("first_arrival"),
+        F.max("last_modified").alias("last_arrival"),
+    )
+    day_start = F.to_utc_timestamp(F.try_to_timestamp(F.col("file_date"), F.lit("yyyyMMdd")), F.current_timezone())
+    lag = (F.unix_micros("last_arrival") - F.unix_micros(day_start)) / F.lit(3_600_000_000.0)
+    return per_batch.select("zone", "file_date", "n_files", "first_arrival", "last_arrival", lag.alias("lag_hours"))
+
+
 def files_by_date(batch: DataFrame) -> DataFrame:
     return batch.select("zone", "file_date", "n_files", "names")
 

@@ -60,6 +60,17 @@ def latest_samples(samples: DataFrame, at: Column, lookback=DEFAULT_LOOKBACK, me
     return rows.groupBy(*LABELS).agg(F.max("ts").alias("ts"), F.max_by("value", "ts").alias("value"))
 
 
+def stale_series(samples: DataFrame, at: Column, threshold="1 hour") -> DataFrame:
+    """Series whose newest sample at or before ``at`` is older than ``threshold`` (stopped exporters).
+
+    Reads the whole history up to ``at`` with one partial aggregation per series.
+    """
+    rows = samples.filter((F.col("ts") <= at) & F.col("value").isNotNull())
+    newest = rows.groupBy(*LABELS).agg(F.max("ts").alias("last_ts"))
+    age = (F.unix_micros(at) - F.unix_micros("last_ts")) / F.lit(1_000_000.0)
+    return newest.select(*LABELS, "last_ts", age.alias("age_seconds")).filter(F.col("age_seconds") > seconds(threshold))
+
+
 def label_text(label: str) -> Column:
     """A label's value with an absent (null) label read as the empty string."""
     return F.coalesce(F.col(label), F.lit(""))

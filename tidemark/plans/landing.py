@@ -72,6 +72,12 @@ def accepted_batches_in_order(spark: SparkSession, data_dir: str, as_of: str | N
     return ld.accepted_batches_in_order(ld.batches(land.checked(), land.as_of(as_of)))
 
 
+def zone_arrival_lag(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """How long after its business date each batch finished arriving, per zone."""
+    land = Landing(spark, data_dir)
+    return ld.arrival_lag(land.checked(), land.as_of(as_of))
+
+
 def zone_file_count(spark: SparkSession, data_dir: str) -> DataFrame:
     land = Landing(spark, data_dir)
     return ld.zone_file_count(land.zones, land.listing())

@@ -26,7 +26,7 @@ decided AS (
   SELECT * FROM matches QUALIFY row_number() OVER (PARTITION BY zone, object_key ORDER BY priority) = 1
 ),
 checked AS (
-  SELECT l.zone, l.object_key, l.name, l.expected_count, d.rule, d.priority,
+  SELECT l.zone, l.object_key, l.name, l.last_modified, l.expected_count, d.rule, d.priority,
          CASE WHEN d.rule IS NOT NULL THEN regexp_extract(l.name, '^(?:' || d.pattern || ')$', 2) END AS file_date
   FROM listing l LEFT JOIN decided d ON d.zone = l.zone AND d.object_key = l.object_key
 )"""
@@ -119,7 +119,14 @@ SELECT d.as_of, s.zone, CASE WHEN s.n_bad > 0 THEN 206 ELSE 200 END AS status,
   (SELECT count(*) FROM all_batches b WHERE b.zone = s.zone AND b.file_date <= d.as_of AND NOT b.accepted) AS n_skipped
 FROM days d, zone_status s"""
 
+ZONE_ARRIVAL_LAG_SQL = f"""WITH {CHECKED_CTE}
+SELECT zone, file_date, count(*) AS n_files, min(last_modified) AS first_arrival, max(last_modified) AS last_arrival,
+       (epoch_us(max(last_modified)) - epoch_us(CAST(try_strptime(file_date, '%Y%m%d') AS TIMESTAMP) AT TIME ZONE 'UTC')) / 3600000000.0 AS lag_hours
+FROM checked WHERE rule IS NOT NULL AND file_date <= {AS_OF}
+GROUP BY zone, file_date"""
+
 ORACLE_SQL = {
+    "zone_arrival_lag": ZONE_ARRIVAL_LAG_SQL,
     "landing_listing": LANDING_LISTING_SQL,
     "file_rule_match": FILE_RULE_MATCH_SQL,
     "unmatched_files": UNMATCHED_FILES_SQL,

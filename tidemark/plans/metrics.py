@@ -128,5 +128,11 @@ def dashboard_range(
     return mx.messages_in_range(samples, start_t, end_t, step, lookback)
 
 
+def stale_series(spark: SparkSession, data_dir: str, at=None, threshold="1 hour") -> DataFrame:
+    """Series that stopped reporting more than ``threshold`` before the evaluation time."""
+    samples = samples_table(spark, data_dir)
+    return mx.stale_series(samples, F.lit(_eval_time(samples, at)), threshold)
+
+
 def series_cardinality_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return mx.series_cardinality_estimate(samples_table(spark, data_dir))

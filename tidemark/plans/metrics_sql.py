@@ -96,7 +96,13 @@ SELECT t, topic, sum(value) AS total FROM latest GROUP BY t, topic"""
 SERIES_CARDINALITY_ESTIMATE_SQL = f"""SELECT metric, cluster, count(*) AS n_series
 FROM (SELECT DISTINCT {LABELS} FROM metric_samples) s GROUP BY metric, cluster"""
 
+STALE_SERIES_SQL = f"""SELECT {LABELS}, max(ts) AS last_ts,
+       (epoch_us({AT}) - epoch_us(max(ts))) / 1000000.0 AS age_seconds
+FROM metric_samples WHERE value IS NOT NULL AND ts <= {AT}
+GROUP BY ALL HAVING (epoch_us({AT}) - epoch_us(max(ts))) / 1000000.0 > 3600"""
+
 ORACLE_SQL = {
+    "stale_series": STALE_SERIES_SQL,
     "latest_samples": LATEST_SAMPLES_SQL,
     "series_selection": SERIES_SELECTION_SQL,
     "active_clusters": ACTIVE_CLUSTERS_SQL,
