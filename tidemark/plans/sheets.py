@@ -17,7 +17,7 @@ from tidemark.sources.tables import read_table, write_table
 
 DEFAULT_EVENT_TIME = "2026-03-01T00:00:00Z"
 DEFAULT_RUN_KEY = "sheet-lineage"
-DEFAULT_PRODUCER = "https://github.com/tidemark/sheet-lineage"
+DEFAULT_PRODUCER = "urn:tidemark:sheet-lineage"
 
 
 def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -246,7 +246,76 @@ JOIN types s ON s.namespace = e.namespace AND s.dataset = e.in_dataset AND s.col
 JOIN types d ON d.namespace = e.namespace AND d.dataset = e.out_dataset AND d.column_name = e.out_column
 WHERE e.kind = 'IDENTITY' AND s.type_label <> d.type_label"""
 
+JOB_PREFIX_SQL = """CASE tier WHEN 'staging' THEN 'load-' WHEN 'transposed' THEN 'transpose-'
+  WHEN 'intermediate' THEN 'extract-' ELSE 'publish-' END"""
+
+DATASET_JOB_GRAPH_SQL = f"""WITH {LINEAGE_CTE},
+jobs AS (
+  SELECT DISTINCT namespace, dataset AS job_output, tier, CASE WHEN tier <> 'output' THEN rec_type END AS rec_type FROM catalog
+  UNION SELECT DISTINCT namespace, dataset, 'intermediate', rec_type FROM routing
+),
+from_edges AS (
+  SELECT DISTINCT namespace, out_dataset AS job_output, in_dataset AS dataset FROM edges WHERE in_dataset IS NOT NULL
+),
+fallback AS (
+  SELECT j.namespace, j.job_output, s.job_output AS dataset FROM jobs j
+  JOIN jobs s ON s.namespace = j.namespace AND s.rec_type = j.rec_type AND s.tier = 'staging'
+  WHERE j.tier = 'transposed'
+  UNION ALL
+  SELECT j.namespace, j.job_output, u.job_output FROM jobs j
+  JOIN jobs u ON u.namespace = j.namespace AND u.rec_type = j.rec_type
+   AND u.tier = CASE WHEN EXISTS (SELECT 1 FROM jobs t WHERE t.namespace = j.namespace AND t.rec_type = j.rec_type
+                                  AND t.tier = 'transposed') THEN 'transposed' ELSE 'staging' END
+  WHERE j.tier = 'intermediate'
+  UNION ALL
+  SELECT j.namespace, j.job_output, i.job_output FROM jobs j
+  JOIN jobs i ON i.namespace = j.namespace AND i.tier = 'intermediate'
+  WHERE j.tier = 'output'
+),
+inputs AS (
+  SELECT * FROM from_edges
+  UNION ALL
+  SELECT * FROM fallback f
+  WHERE NOT EXISTS (SELECT 1 FROM from_edges e WHERE e.namespace = f.namespace AND e.job_output = f.job_output)
+)
+SELECT j.namespace, {JOB_PREFIX_SQL} || j.job_output AS job, j.job_output, 'input' AS direction, i.dataset
+FROM jobs j JOIN inputs i ON i.namespace = j.namespace AND i.job_output = j.job_output
+WHERE j.tier <> 'staging'
+UNION ALL
+SELECT namespace, {JOB_PREFIX_SQL} || job_output, job_output, 'output', job_output FROM jobs"""
+
+SCHEMA_FACETS_SQL = f"""WITH {LINEAGE_CTE},
+descr AS (
+  SELECT namespace, dataset, column_name, coalesce(nullif(description, ''), 'No description available') AS description
+  FROM lines
+),
+fields AS (
+  SELECT c.namespace, c.dataset, c.ordinal AS ord,
+         {{'name': c.column_name, 'type': {type_label_sql('c.data_type')}, 'description': d.description}} AS field
+  FROM catalog c JOIN descr d ON d.namespace = c.namespace AND d.dataset = c.dataset AND d.column_name = c.column_name
+  UNION ALL
+  SELECT namespace, dataset, position, {{'name': column_name, 'type': type_label, 'description': CAST(NULL AS VARCHAR)}}
+  FROM routing
+)
+SELECT namespace, dataset, 'urn:tidemark:sheet-lineage' AS producer, 'http://example.com/schema_' || dataset AS schema_url,
+       list(field ORDER BY ord) AS fields
+FROM fields GROUP BY namespace, dataset"""
+
+COLUMN_LINEAGE_FACETS_SQL = f"""WITH {LINEAGE_CTE}
+SELECT namespace, out_dataset AS dataset, out_column AS column_name,
+       list({{'namespace': namespace, 'name': in_dataset, 'field': in_column}}
+            ORDER BY position NULLS FIRST, in_dataset NULLS FIRST, in_column) AS input_fields,
+       min(description) AS transformation_description, min(kind) AS transformation_type
+FROM edges GROUP BY namespace, out_dataset, out_column"""
+
+# Results with nested lists of structs: compared by the test suite only.
+NESTED_SQL = {
+    "schema_facets": SCHEMA_FACETS_SQL,
+    "column_lineage_facets": COLUMN_LINEAGE_FACETS_SQL,
+}
+
 ORACLE_SQL = {
+    "dataset_job_graph": DATASET_JOB_GRAPH_SQL,
     "long_sheet_catalog": LONG_SHEET_CATALOG_SQL,
     "type_labels": TYPE_LABELS_SQL,
     "column_descriptions": COLUMN_DESCRIPTIONS_SQL,
