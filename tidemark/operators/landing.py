@@ -129,8 +129,9 @@ def arrival_lag(checked: DataFrame, as_of: Column) -> DataFrame:
         F.min("last_modified").alias("first_arrival"),
         F.max("last_modified").alias("last_arrival"),
     )
-    day_start = F.to_utc_timestamp(F.try_to_timestamp(F.col("file_date"), F.lit("yyyyMMdd")), F.current_timezone())
-    lag = (F.unix_micros("last_arrival") - F.unix_micros(day_start)) / F.lit(3_600_000_000.0)
+    # Midnight UTC of the business date, in microseconds; a date carries no time zone.
+    day_start_us = F.unix_date(F.try_to_date(F.col("file_date"), "yyyyMMdd")).cast("long") * F.lit(86_400_000_000)
+    lag = (F.unix_micros("last_arrival") - day_start_us) / F.lit(3_600_000_000.0)
     return per_batch.select("zone", "file_date", "n_files", "first_arrival", "last_arrival", lag.alias("lag_hours"))
 
 
