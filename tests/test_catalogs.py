@@ -100,3 +100,18 @@ def test_wide_sheet_quoting_and_rejection(spark):
         ("n", "n.out", "output", 3, 'd"e', None, 9004),
     ]
     assert [r.dataset for r in quarantine.collect()] == ["n.stg"]
+
+
+def test_very_wide_sheet_is_read_whole(spark):
+    names = [f"c{i}" if i % 7 else f'"c,{i}"' for i in range(20000)]
+    types = ["int" if i % 3 else "" for i in range(20000)]
+    content = ",".join(names) + "\n" + ",".join(types) + "\n"
+    sheets = spark.createDataFrame(
+        [("p", "n", "n.stg", "staging", 9000, content, None)],
+        "sheet_path string, namespace string, dataset string, tier string, sheet_rec_type int, content string, loaded_at timestamp",
+    )
+    catalog, _ = wide_sheet_catalog(sheets)
+    rows = {r.ordinal: r for r in catalog.collect()}
+    assert len(rows) == 20000
+    assert rows[1].column_name == "c,0" and rows[2].column_name == "c1" and rows[2].data_type == "int"
+    assert rows[20000].column_name == "c19999" and rows[3].data_type is None

@@ -53,17 +53,22 @@ def long_sheet_catalog(sheet_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return catalog, quarantine
 
 
-# A comma outside double quotes: the number of quotes after it is even.
-_CSV_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One CSV cell after its comma: a quoted cell (quotes inside doubled) or plain text.
+_CSV_CELL = r',("(?:[^"]|"")*"|[^,]*)'
 
 
 def _csv_cells(line):
-    """Split one CSV line into its cells, unquoting quoted cells."""
-    cells = F.split(line, _CSV_COMMA, -1)
+    """Split one CSV line into its cells in a single left-to-right scan, unquoting quoted cells.
+
+    The line is read with a comma in front, so every cell, the first and
+    empty ones included, is a match that starts with its own comma.
+    """
+    cells = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_CELL), 1)
     return F.transform(
         cells,
         lambda c: F.when(
-            c.rlike(r'^".*"$'), F.regexp_replace(F.regexp_extract(c, r'^"(.*)"$', 1), '""', '"')
+            c.startswith('"') & c.endswith('"') & (F.length(c) >= 2),
+            F.regexp_replace(F.substr(c, F.lit(2), F.length(c) - 2), '""', '"'),
         ).otherwise(c),
     )
 
