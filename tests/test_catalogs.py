@@ -114,4 +114,4 @@ def test_very_wide_sheet_is_read_whole(spark):
     rows = {r.ordinal: r for r in catalog.collect()}
     assert len(rows) == 20000
     assert rows[1].column_name == "c,0" and rows[2].column_name == "c1" and rows[2].data_type == "int"
-    assert rows[20000].column_name == "c,19999" and rows[19999].column_name == "c19998" and rows[3].data_type is None
+    assert rows[20000].column_name == "c,19999" and rows[19999].column_name == "c19998" and rows[4].data_type is None
