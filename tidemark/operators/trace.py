@@ -71,7 +71,8 @@ def upstream_trace(edges: DataFrame, max_depth: int | None = None) -> DataFrame:
         )
         if nxt.isEmpty():
             break
-        reached = reached.unionByName(nxt).checkpoint()
+        # Every part is checkpointed, so the union stays a shallow plan without its own checkpoint.
+        reached = reached.unionByName(nxt)
         frontier = nxt
         depth += 1
     return reached.select(*TRACE_COLUMNS)
