@@ -12,12 +12,13 @@ from tidemark.streaming import arrivals, replay, snapshots
 from tidemark.streaming.common import parquet_stream
 
 
-def _feed(df, order_col, folder, parts):
-    """Write ``df`` as ``parts`` files in ``order_col`` order, oldest first (one file per slice)."""
+def _feed(df, order_col, folder, parts, first=1, last=None):
+    """Write slices ``first..last`` of ``df`` (in ``order_col`` order, ``parts`` slices) as one file each, oldest first."""
     ranked = df.withColumn("_slice", F.ntile(parts).over(Window.orderBy(order_col)))
-    for i in range(1, parts + 1):
-        ranked.filter(F.col("_slice") == i).drop("_slice").coalesce(1).write.mode("overwrite").parquet(f"{folder}/slice={i:03d}")
-        part_dir = f"{folder}/slice={i:03d}"
+    for i in range(first, (last or parts) + 1):
+        part_dir = f"{folder}-slices/slice={i:03d}"
+        ranked.filter(F.col("_slice") == i).drop("_slice").coalesce(1).write.mode("overwrite").parquet(part_dir)
+        os.makedirs(folder, exist_ok=True)
         for name in os.listdir(part_dir):
             if name.endswith(".parquet"):
                 os.replace(os.path.join(part_dir, name), os.path.join(folder, f"part-{i:03d}.parquet"))
@@ -26,12 +27,14 @@ def _feed(df, order_col, folder, parts):
 
 def test_metric_snapshots_survive_a_restart(spark, data_root, out_dir):
     samples = spark.read.parquet(f"{data_root}/odd/metric_samples.parquet")
-    feed = _feed(samples, "received_at", f"{out_dir}/feed", 6)
+    feed = _feed(samples, "received_at", f"{out_dir}/feed", 6, last=3)
     table, ckpt = f"{out_dir}/snapshots", f"{out_dir}/ckpt"
     first = parquet_stream(spark, feed, samples.schema, max_files_per_trigger=2)
     query = snapshots.start_snapshots(snapshots.snapshot_updates(first), table, ckpt)
     query.processAllAvailable()
     query.stop()
+    # The rest of the samples arrive while the job is stopped.
+    _feed(samples, "received_at", feed, 6, first=4)
     resumed = snapshots.run_snapshots(parquet_stream(spark, feed, samples.schema, max_files_per_trigger=1), table, ckpt)
     window = F.window("ts", "60 seconds")
     batch = (
@@ -45,12 +48,13 @@ def test_metric_snapshots_survive_a_restart(spark, data_root, out_dir):
 
 def test_topic_replay_resumes_without_repeats(spark, data_root, out_dir):
     messages = spark.read.parquet(f"{data_root}/odd/topic_messages.parquet")
-    feed = _feed(messages, "produced_at", f"{out_dir}/feed", 4)
+    feed = _feed(messages, "produced_at", f"{out_dir}/feed", 4, last=2)
     table, ckpt = f"{out_dir}/table", f"{out_dir}/ckpt"
     stream = parquet_stream(spark, feed, messages.schema, max_files_per_trigger=1)
     query = replay.topic_replay(stream, "ledger.postings", table, ckpt)
     query.processAllAvailable()
     query.stop()
+    _feed(messages, "produced_at", feed, 4, first=3)
     out = replay.run_replay(parquet_stream(spark, feed, messages.schema, 1), "ledger.postings", table, ckpt)
     want = messages.filter("topic = 'ledger.postings'")
     assert rows_of_spark(out.select(*replay.MESSAGE_COLUMNS)) == rows_of_spark(want.select(*replay.MESSAGE_COLUMNS))
