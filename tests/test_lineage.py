@@ -132,7 +132,8 @@ def test_job_graph_and_events_cover_every_job(spark):
     lineage_fields = payload["outputs"][0]["facets"]["columnLineage"]["fields"]
     assert lineage_fields["acct_key"]["transformationType"] == "COMPOSITE_KEY"
     assert [f["field"] for f in lineage_fields["acct_key"]["inputFields"]] == ["acct_id", "branch"]
-    assert json.loads(rows["acct.stg9000"].payload)["inputs"] == []
+    source = json.loads(rows["acct.stg9000"].payload)
+    assert source["inputs"] == [] and source["outputs"][0]["facets"]["columnLineage"]["fields"] == {}
     again = {r.job_output: r.payload for r in build_run_events(lineage, "2026-03-01T00:00:00Z", "run-1", "test-producer").collect()}
     assert again == {k: v.payload for k, v in rows.items()}
 

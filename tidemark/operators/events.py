@@ -111,9 +111,12 @@ def _dataset_json_structs(schemas: DataFrame, lineage: DataFrame, producer: str)
         F.col("schema_url").alias("_schemaURL"),
         F.col("fields"),
     )
-    lineage_facet = F.when(
-        F.col("_fields").isNotNull(),
-        F.struct(F.lit(producer).alias("_producer"), F.lit(LINEAGE_FACET_URL).alias("_schemaURL"), F.col("_fields").alias("fields")),
+    # Every output carries a column-lineage facet; a dataset without lineage (a source) has no fields in it.
+    no_fields = F.create_map().cast(joined.schema["_fields"].dataType)
+    lineage_facet = F.struct(
+        F.lit(producer).alias("_producer"),
+        F.lit(LINEAGE_FACET_URL).alias("_schemaURL"),
+        F.coalesce(F.col("_fields"), no_fields).alias("fields"),
     )
     return joined.select(
         "namespace",
