@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A side is broadcast only when it has at most this many rows; otherwise the
 # join shuffles both sides and AQE may still pick a broadcast at runtime.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_ROWS = 500_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

@@ -1,11 +1,13 @@
 """Batch completeness kept current as files arrive in the landing listing.
 
 Each micro-batch of listing rows is matched against the zones and naming
-rules (both small and static), written to a per-zone log folder for that
-batch (an idempotent overwrite), and the completeness of every zone touched
-by the batch is recomputed from that zone's log and written over the zone's
-partition of the state table. Objects listed again are counted once because
-the recompute takes distinct object keys.
+rules (both small and static) and written to a per-zone log folder for that
+batch. Only the (zone, business date) batches the micro-batch touches are
+recomputed, from the log rows of those batches, and their new state is
+written to a state changelog folder for the micro-batch. Every write
+replaces its own folder, so a retried micro-batch leaves one copy. Objects
+listed again are counted once because the recompute takes distinct object
+keys; the state table is the newest entry of each batch.
 """
 
 from __future__ import annotations
@@ -36,10 +38,15 @@ def start_arrivals(
         checked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("zone", "batch_id").parquet(
             log_path
         )
-        touched = checked.select("zone").distinct()
-        seen = spark.read.parquet(log_path).join(touched, "zone", "left_semi").drop("batch_id").dropDuplicates(["zone", "object_key"])
+        touched = checked.filter(F.col("rule").isNotNull()).select("zone", "file_date").distinct()
+        seen = (
+            spark.read.parquet(log_path)
+            .join(touched, ["zone", "file_date"], "left_semi")
+            .drop("batch_id")
+            .dropDuplicates(["zone", "object_key"])
+        )
         state = ld.complete_batches(ld.batches(seen, F.lit(as_of)))
-        state.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("zone").parquet(state_path)
+        state.write.mode("overwrite").parquet(f"{state_path}/batch_id={batch_id}")
 
     writer = listing_stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="60 seconds")
@@ -50,12 +57,16 @@ STATE_SCHEMA = "zone string, file_date string, n_files bigint, expected_count in
 
 
 def read_state(spark: SparkSession, state_path: str) -> DataFrame:
-    """The current state table (empty when no batch has produced state yet)."""
+    """The current state table: the newest entry of each batch (empty before any state is written)."""
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(state_path)
     fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(jvm_path):
         return spark.createDataFrame([], STATE_SCHEMA)
-    return spark.read.parquet(state_path).select(*STATE_COLUMNS)
+    log = spark.read.parquet(state_path)
+    newest = log.groupBy("zone", "file_date").agg(
+        F.max_by(F.struct("n_files", "expected_count", "n_rules", "accepted"), "batch_id").alias("_s")
+    )
+    return newest.select("zone", "file_date", *[F.col(f"_s.{c}").alias(c) for c in STATE_COLUMNS[2:]])
 
 
 def run_arrivals(listing_stream, zones, rules, as_of, log_path, state_path, checkpoint_path) -> DataFrame:
