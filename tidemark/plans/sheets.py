@@ -121,7 +121,9 @@ class SheetLineage:
     does not force them to be recomputed.
     """
 
-    def __init__(self, catalog: DataFrame, materialize: bool = True, edges_path: str | None = None):
+    def __init__(
+        self, catalog: DataFrame, materialize: bool = True, edges_path: str | None = None, shared_edges: bool = True
+    ):
         if materialize:
             shared_root(catalog.sparkSession)
 
@@ -133,8 +135,12 @@ class SheetLineage:
         self.lines = keep(cat.last_line_per_name(catalog))
         self.routing = keep(lin.intermediate_routing(self.lines))
         edges = lin.sheet_column_lineage(self.lines, self.routing)
-        # A job that keeps an edges table writes it once and reads it back instead of checkpointing.
-        self.edges = write_table(edges, edges_path) if edges_path else keep(edges)
+        # A job that keeps an edges table writes it once and reads it back instead of checkpointing;
+        # a job that reads the edges only once (shared_edges=False) does neither.
+        if edges_path:
+            self.edges = write_table(edges, edges_path)
+        else:
+            self.edges = keep(edges) if shared_edges else edges
         self._datasets = None
         self._job_io = None
 
@@ -143,9 +149,13 @@ class SheetLineage:
             self._datasets = self._keep(lin.pipeline_datasets(self.lines, self.routing))
         return self._datasets
 
-    def job_io(self) -> DataFrame:
+    def job_io(self, shared: bool = True) -> DataFrame:
+        """Dataset-level job graph; checkpointed unless the caller reads it only once."""
         if self._job_io is None:
-            self._job_io = self._keep(lin.dataset_job_graph(self.lines, self.routing, self.edges, self.datasets()))
+            io = lin.dataset_job_graph(self.lines, self.routing, self.edges, self.datasets())
+            if not shared:
+                return io
+            self._job_io = self._keep(io)
         return self._job_io
 
     def source_edges(self) -> DataFrame:
@@ -163,12 +173,12 @@ def sheet_column_lineage(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def dataset_job_graph(spark: SparkSession, data_dir: str) -> DataFrame:
-    lineage = SheetLineage(_catalog(spark, data_dir))
-    return lineage.job_io().select("namespace", "job", "job_output", "direction", "dataset")
+    lineage = SheetLineage(_catalog(spark, data_dir), shared_edges=False)
+    return lineage.job_io(shared=False).select("namespace", "job", "job_output", "direction", "dataset")
 
 
 def _traced(spark: SparkSession, data_dir: str, max_depth: int | None):
-    lineage = SheetLineage(_catalog(spark, data_dir))
+    lineage = SheetLineage(_catalog(spark, data_dir), shared_edges=False)
     return lineage, tr.upstream_trace(lineage.edges, max_depth)
 
 
@@ -197,7 +207,7 @@ def lineage_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    lineage = SheetLineage(_catalog(spark, data_dir))
+    lineage = SheetLineage(_catalog(spark, data_dir), shared_edges=False)
     return lin.type_drift(lineage.lines, lineage.routing, lineage.edges)
 
 
@@ -208,7 +218,7 @@ def schema_facets(spark: SparkSession, data_dir: str, producer: str = DEFAULT_PR
 
 
 def column_lineage_facets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.column_lineage_facets(SheetLineage(_catalog(spark, data_dir)).edges)
+    return ev.column_lineage_facets(SheetLineage(_catalog(spark, data_dir), shared_edges=False).edges)
 
 
 def _format_event_time(event_time) -> str:
