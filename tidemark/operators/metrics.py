@@ -250,12 +250,14 @@ def series_key() -> Column:
     return F.concat_ws("\u0001", *[F.coalesce(F.col(c), F.lit("\u0002")) for c in LABELS])
 
 
-def series_cardinality_estimate(samples: DataFrame, rsd: float = 0.01) -> DataFrame:
+def series_cardinality_estimate(samples: DataFrame, rsd: float = 0.025) -> DataFrame:
     """Estimated distinct series per (metric, cluster) over all samples.
 
     HyperLogLog++ sketches are merged map-side, so a group of any size costs
-    one small sketch per task. Groups whose estimate is small are then counted
-    exactly (a distinct over those groups only), so small groups are exact.
+    one small sketch per task: at the default relative standard deviation of
+    2.5% (within 5% with about 95% probability) a sketch is about 1.5 KB.
+    Groups whose estimate is small are then counted exactly (a distinct over
+    those groups only), so small groups are exact.
     """
     keyed = samples.select("metric", "cluster", series_key().alias("_k"))
     est = keyed.groupBy("metric", "cluster").agg(F.approx_count_distinct("_k", rsd).alias("_est"))
