@@ -44,7 +44,7 @@ def test_shapes_missing_types_and_empty_lists(spark):
 
 
 def _expected_wide(row):
-    text = row.content.lstrip("﻿")
+    text = row.content.lstrip("\ufeff")
     lines = text.replace("\r\n", "\n").split("\n")
     while lines and lines[-1] == "":
         lines.pop()
@@ -86,7 +86,7 @@ def test_wide_sheets_match_a_csv_parse(spark, data_root):
 
 def test_wide_sheet_quoting_and_rejection(spark):
     rows = [
-        ("p1", "n", "n.out", "output", None, '﻿a,"b,c","d""e"\r\n9000,,9004\r\nint," x ",\r\n', None),
+        ("p1", "n", "n.out", "output", None, '\ufeffa,"b,c","d""e"\r\n9000,,9004\r\nint," x ",\r\n', None),
         ("p2", "n", "n.stg", "staging", 9000, "a,b\nint,date,extra\n", None),
     ]
     sheets = spark.createDataFrame(

@@ -22,7 +22,7 @@ STG_SHEET = "Details,Column_name,Data Type\r\nid of account,acct_id,varchar2(20)
 def test_long_sheet_files_bind_cells_by_header(spark, tmp_path):
     """Cells are text as delivered (empty stays empty); absent headers and blank record types give null."""
     (tmp_path / "out.csv").write_text(OUT_SHEET, encoding="utf-8")
-    (tmp_path / "stg.csv").write_text("﻿" + STG_SHEET, encoding="utf-8")
+    (tmp_path / "stg.csv").write_text("\ufeff" + STG_SHEET, encoding="utf-8")
     texts = sheet_texts(spark, str(tmp_path / "*.csv"))
     meta = texts.select(
         "sheet_path",
