@@ -77,3 +77,16 @@ def test_landing_arrivals_resume_after_a_stop(spark, data_root, out_dir):
     batch = ld.complete_batches(ld.batches(ld.check_files(ld.landing_listing(files, zones), rules), F.lit("20260101")))
     assert rows_of_spark(result) == rows_of_spark(batch)
     assert os.path.isdir(log)
+
+
+def test_receipts_cover_every_event_in_order(spark, data_root, out_dir):
+    from tests.test_delivery import RecordingTransport
+
+    path = f"{data_root}/sf0.001"
+    receipts = sheets.lineage_event_receipts(spark, path, out_dir=out_dir, transport=RecordingTransport(f"{out_dir}/sent"))
+    events = sheets.run_events(spark, path)
+    assert receipts.count() == events.count()
+    assert {(r.namespace, r.job_output, r.seq) for r in receipts.collect()} == {
+        (r.namespace, r.job_output, r.seq) for r in events.collect()
+    }
+    assert receipts.filter("not delivered").count() == 0

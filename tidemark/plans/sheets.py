@@ -288,3 +288,22 @@ def sheet_lineage_events(
     transport = transport if transport is not None else OutboxTransport(f"{folder}/outbox")
     deliver_events(events, transport).write.mode("overwrite").parquet(f"{folder}/receipts")
     return events.select(*_EVENT_COLUMNS)
+
+
+def lineage_event_receipts(
+    spark: SparkSession,
+    data_dir: str,
+    event_time=DEFAULT_EVENT_TIME,
+    run_key: str = DEFAULT_RUN_KEY,
+    producer: str = DEFAULT_PRODUCER,
+    out_dir: str | None = None,
+    transport=None,
+) -> DataFrame:
+    """Delivery audit of the whole lineage job: one receipt per event (status, delivered, error), in order.
+
+    Runs the job and reads back the receipts it wrote, so refused events
+    (any status but 201) can be found and sent again.
+    """
+    folder = run_folder(spark, "lineage-event-receipts", out_dir)
+    sheet_lineage_events(spark, data_dir, event_time, run_key, producer, folder, transport)
+    return spark.read.parquet(f"{folder}/sheet-lineage-events/*/receipts")
