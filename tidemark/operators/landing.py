@@ -17,7 +17,8 @@ from tidemark.functions.text import anchored
 from tidemark.functions.time import utc_text
 from tidemark.operators.sizing import broadcast_if_small
 
-UNMATCHED_ERROR = "File '{}' does not match any naming convention."
+# Error text for a file name that matches no naming rule (a format_string template).
+UNMATCHED_ERROR = "File '%s' does not match any naming convention."
 
 
 def listing_date(files: DataFrame) -> Column:
@@ -93,7 +94,7 @@ def file_rule_match(checked: DataFrame) -> DataFrame:
 
 def unmatched_files(checked: DataFrame) -> DataFrame:
     return checked.filter(F.col("rule").isNull()).select(
-        "zone", "name", F.format_string(UNMATCHED_ERROR.replace("{}", "%s"), F.col("name")).alias("error")
+        "zone", "name", F.format_string(UNMATCHED_ERROR, F.col("name")).alias("error")
     )
 
 
@@ -184,7 +185,7 @@ def precheck_report(zones: DataFrame, checked: DataFrame, batch: DataFrame, as_o
         F.coalesce("n_unmatched", zero).alias("n_unmatched"),
         F.transform(
             F.coalesce("_bad", F.array().cast("array<string>")),
-            lambda n: F.format_string(UNMATCHED_ERROR.replace("{}", "%s"), n),
+            lambda n: F.format_string(UNMATCHED_ERROR, n),
         ).alias("errors"),
         F.coalesce("n_future", zero).alias("n_future"),
         F.coalesce("n_accepted", zero).alias("n_accepted"),
@@ -203,7 +204,7 @@ def strict_gate(zones: DataFrame, checked: DataFrame) -> DataFrame:
     mismatch = n != F.col("expected_count")
     reason = F.when(
         mismatch, F.format_string("File count mismatch: Expected %d, Found %d", F.col("expected_count"), n)
-    ).when(F.col("_bad").isNotNull(), F.format_string(UNMATCHED_ERROR.replace("{}", "%s"), F.col("_bad")))
+    ).when(F.col("_bad").isNotNull(), F.format_string(UNMATCHED_ERROR, F.col("_bad")))
     return joined.select(
         "zone", n.alias("n_files"), "expected_count", (~mismatch & F.col("_bad").isNull()).alias("passed"), reason.alias("reason")
     )
