@@ -115,3 +115,27 @@ def test_very_wide_sheet_is_read_whole(spark):
     assert len(rows) == 20000
     assert rows[1].column_name == "c,0" and rows[2].column_name == "c1" and rows[2].data_type == "int"
     assert rows[20000].column_name == "c,19999" and rows[19999].column_name == "c19998" and rows[4].data_type is None
+
+
+def test_union_keeps_every_row_of_each_source(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from tidemark.plans import catalogs
+    from tidemark.sources.sheets import long_sheet_catalog
+
+    path = os.path.join(data_root, "odd")
+    union = catalogs.union_catalogs(spark, path)
+    long_rows = long_sheet_catalog(spark.read.parquet(os.path.join(path, "sheet_rows.parquet")))[0]
+    wide_rows = wide_sheet_catalog(spark.read.parquet(os.path.join(path, "wide_sheets.parquet")))[0]
+    json_rows = jc.catalog_entries(jc.catalog_datasets(spark.read.parquet(os.path.join(path, "json_catalogs.parquet")))[0])
+    assert union.count() == long_rows.count() + wide_rows.count() + json_rows.count()
+    cols = ["namespace", "dataset", "tier", "ordinal", "column_name", "data_type", "rec_type"]
+    for source, rows in (("long", long_rows), ("wide", wide_rows)):
+        part = union.filter(F.col("source") == source)
+        assert part.filter(F.col("version").isNotNull()).count() == 0
+        assert part.select(*cols).exceptAll(rows.select(*cols)).count() == 0
+        assert rows.select(*cols).exceptAll(part.select(*cols)).count() == 0
+    json_part = union.filter("source = 'json'").select("namespace", "dataset", "version", "ordinal", "column_name", "data_type")
+    want = json_rows.select("namespace", "dataset", "version", "position", "column_name", "column_type")
+    assert json_part.exceptAll(want).count() == 0 and want.exceptAll(json_part).count() == 0
+    assert union.filter("source = 'json' and (tier is not null or rec_type is not null)").count() == 0
