@@ -139,3 +139,25 @@ def test_union_keeps_every_row_of_each_source(spark, data_root):
     want = json_rows.select("namespace", "dataset", "version", "position", "column_name", "column_type")
     assert json_part.exceptAll(want).count() == 0 and want.exceptAll(json_part).count() == 0
     assert union.filter("source = 'json' and (tier is not null or rec_type is not null)").count() == 0
+
+
+def test_json_lineage_jobs_follow_the_merged_catalog(spark, data_root):
+    from tidemark.operators import catalog_versions as versions
+    from tidemark.plans.catalogs import json_lineage_jobs
+
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "json_catalogs.parquet"))
+    datasets, _ = jc.catalog_datasets(docs)
+    jobs = {(r.namespace, r.job): r for r in json_lineage_jobs(datasets).collect()}
+    merged = {}
+    for r in versions.merge_catalogs(datasets).collect():
+        merged.setdefault((r.namespace, r.dataset), []).append((r.position, r.column_name, r.column_type))
+    winners = {(r.namespace, r.dataset) for r in versions.merged_datasets(datasets).collect()}
+    extract = {k: v for k, v in jobs.items() if k[1].startswith("Extract-")}
+    assert {(ns, job[len("Extract-"):]) for ns, job in extract} == winners
+    for (ns, job), row in extract.items():
+        want = [(name, typ) for _, name, typ in sorted(merged.get((ns, job[len("Extract-"):]), []))]
+        assert [(f.name, f.type) for f in row.fields] == want and row.inputs == []
+    for ns in {ns for ns, _ in winners}:
+        transform = jobs[(ns, "Transform-to-Output")]
+        assert transform.inputs == sorted(d for n, d in winners if n == ns) and transform.fields == []
+    assert any(not row.fields for row in extract.values())
