@@ -86,3 +86,18 @@ def test_cardinality_estimate_is_exact_for_small_groups_and_close_for_large(spar
     got = {(r.cluster): r.n_series for r in mx.series_cardinality_estimate(big.unionByName(small)).collect()}
     assert got[None] == 74
     assert abs(got["c"] - 20000) / 20000 <= 0.05
+
+
+def test_series_selection_matchers(spark, data_root):
+    path = f"{data_root}/odd"
+    samples = spark.read.parquet(f"{path}/metric_samples.parquet")
+    matchers = [("topic", "=~", ".+"), ("name", "!=", "BytesInPerSec"), ("cluster", "!~", "mq-west.*"), ("job", "=", "broker-jmx")]
+    got = mx.series_selection(samples, "kafka_server_.*Metrics_Count", matchers)
+    sql = """SELECT DISTINCT * FROM metric_samples
+    WHERE regexp_full_match(metric, 'kafka_server_.*Metrics_Count')
+      AND regexp_full_match(coalesce(topic, ''), '.+')
+      AND coalesce(name, '') <> 'BytesInPerSec'
+      AND NOT regexp_full_match(coalesce(cluster, ''), 'mq-west.*')
+      AND coalesce(job, '') = 'broker-jmx'"""
+    assert got.count() > 0
+    assert compare(got, duck(path), sql) is None
