@@ -101,3 +101,17 @@ def test_series_selection_matchers(spark, data_root):
       AND coalesce(job, '') = 'broker-jmx'"""
     assert got.count() > 0
     assert compare(got, duck(path), sql) is None
+
+
+def test_range_steps_stop_at_the_last_step_before_end(spark):
+    utc = dt.timezone.utc
+    rows = [
+        (dt.datetime(2024, 1, 31, 11, 58), C, "j", "k", "b1", "t", "MessagesInPerSec", 1.0, None),
+        (dt.datetime(2024, 1, 31, 12, 2, 30), C, "j", "k", "b1", "t", "MessagesInPerSec", 2.0, None),
+        (dt.datetime(2024, 1, 31, 11, 59), C, "j", "k", "b2", "t", "MessagesInPerSec", 10.0, None),
+    ]
+    samples = spark.createDataFrame([(r[0].replace(tzinfo=utc),) + r[1:] for r in rows], SCHEMA)
+    start, end = dt.datetime(2024, 1, 31, 12, 0, tzinfo=utc), dt.datetime(2024, 1, 31, 12, 5, 30, tzinfo=utc)
+    got = {r.t.replace(tzinfo=None).strftime("%H:%M"): r.total for r in mx.messages_in_range(samples, start, end, 60, "5 minutes").collect()}
+    # b1: 1.0 until 12:02, then 2.0 from 12:03; b2's sample at 11:59 leaves the lookback after 12:03.
+    assert got == {"12:00": 11.0, "12:01": 11.0, "12:02": 11.0, "12:03": 12.0, "12:04": 2.0, "12:05": 2.0}
