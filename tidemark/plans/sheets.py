@@ -19,8 +19,13 @@ DEFAULT_RUN_KEY = "sheet-lineage"
 DEFAULT_PRODUCER = "urn:tidemark:sheet-lineage"
 
 
-def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_long_sheets(read_table(spark, data_dir, "sheet_rows"))[0]
+def _catalog(spark: SparkSession, data_dir: str, drop_repeats: bool = True) -> DataFrame:
+    return parse_long_sheets(read_table(spark, data_dir, "sheet_rows"), drop_repeats)[0]
+
+
+def _name_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog rows for jobs that only use one line per name (repeated rows need no de-duplication)."""
+    return _catalog(spark, data_dir, drop_repeats=False)
 
 
 def load_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -40,7 +45,7 @@ def type_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cat.column_descriptions(_catalog(spark, data_dir))
+    return cat.column_descriptions(_name_lines(spark, data_dir))
 
 
 def mapping_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +53,7 @@ def mapping_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cat.last_line_per_name(_catalog(spark, data_dir))
+    return cat.last_line_per_name(_name_lines(spark, data_dir))
 
 
 def join_condition_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +113,7 @@ def column_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sheet_sanity_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
-    catalog = _catalog(spark, data_dir)
+    catalog = _name_lines(spark, data_dir)
     return lin.sheet_sanity_warnings(catalog, lin.intermediate_routing(cat.last_line_per_name(catalog)))
 
 
@@ -173,12 +178,12 @@ def sheet_column_lineage(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def dataset_job_graph(spark: SparkSession, data_dir: str) -> DataFrame:
-    lineage = SheetLineage(_catalog(spark, data_dir))
+    lineage = SheetLineage(_name_lines(spark, data_dir))
     return lineage.job_io(shared=False).select("namespace", "job", "job_output", "direction", "dataset")
 
 
 def _traced(spark: SparkSession, data_dir: str, max_depth: int | None):
-    lineage = SheetLineage(_catalog(spark, data_dir), shared_edges=False)
+    lineage = SheetLineage(_name_lines(spark, data_dir), shared_edges=False)
     return lineage, tr.upstream_trace(lineage.edges, max_depth)
 
 
@@ -201,13 +206,13 @@ def orphan_staging_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lineage_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    lineage = SheetLineage(_catalog(spark, data_dir))
+    lineage = SheetLineage(_name_lines(spark, data_dir))
     unbacked = lin.unbacked_columns(lineage.routing, lineage.source_edges())
     return lin.lineage_coverage(lineage.lines, lineage.edges, unbacked, lin.derived_output_columns(lineage.lines))
 
 
 def type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    lineage = SheetLineage(_catalog(spark, data_dir), shared_edges=False)
+    lineage = SheetLineage(_name_lines(spark, data_dir), shared_edges=False)
     return lin.type_drift(lineage.lines, lineage.routing, lineage.edges)
 
 
@@ -218,7 +223,7 @@ def schema_facets(spark: SparkSession, data_dir: str, producer: str = DEFAULT_PR
 
 
 def column_lineage_facets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.column_lineage_facets(SheetLineage(_catalog(spark, data_dir), shared_edges=False).edges)
+    return ev.column_lineage_facets(SheetLineage(_name_lines(spark, data_dir), shared_edges=False).edges)
 
 
 def _format_event_time(event_time) -> str:

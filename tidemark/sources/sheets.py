@@ -26,14 +26,16 @@ CATALOG_COLUMNS = [
 ]
 
 
-def long_sheet_catalog(sheet_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+def long_sheet_catalog(sheet_rows: DataFrame, drop_repeats: bool = True) -> tuple[DataFrame, DataFrame]:
     """Catalog rows and quarantined lines from long sheets.
 
     Exact repeated rows (a sheet appended twice in one load) count once. The
     record type of an output line is its own cell; other sheets carry theirs
     per sheet. Lines without a column name go to the quarantine.
+    ``drop_repeats=False`` skips the de-duplication shuffle for callers that
+    only take one line per name (repeats cannot change which line that is).
     """
-    rows = sheet_rows.distinct()
+    rows = sheet_rows.distinct() if drop_repeats else sheet_rows
     named = F.col("column_name").isNotNull() & (F.col("column_name") != "")
     catalog = rows.filter(named).select(
         "namespace",
