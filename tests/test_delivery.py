@@ -56,3 +56,13 @@ def test_outbox_keeps_every_payload(spark, tmp_path):
     assert all(r.status == 201 for r in receipts)
     lines = [line for name in os.listdir(folder) for line in open(os.path.join(folder, name), encoding="utf-8")]
     assert len(lines) == 9
+
+
+def test_http_transport_reports_an_unreachable_server():
+    from tidemark.sinks.delivery import HttpTransport
+
+    # Nothing listens on this local port, so the post fails without any server involved.
+    transport = HttpTransport("http://127.0.0.1:9", timeout=2)
+    assert transport.endpoint == "http://127.0.0.1:9/api/v1/lineage"
+    status, error = transport.send('{"eventType": "COMPLETE"}')
+    assert status == 0 and error
