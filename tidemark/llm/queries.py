@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontamination, html_text, licenses, mixing, quality, secrets, simhash, urls
+from tidemark.llm import decontamination, html_text, licenses, lm_scoring, mixing, quality, secrets, simhash, urls
 from tidemark.sources.tables import read_table
 
 # Which sites to read: host, path and verdict.
@@ -90,3 +90,9 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", F.col("n_hit").cast("long").alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def lm_score_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's score under two language models; every seventh document, by checksum of its id, is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return lm_scoring.lm_scores(read_table(spark, data_dir, "documents"), held_out)
