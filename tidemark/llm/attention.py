@@ -12,9 +12,9 @@ from dataclasses import dataclass, field
 import numpy as np
 
 WINDOW = 16
-OVERLAP = 4
+OVERLAP = 3
 DIMENSIONS = 8
-CLASSES = 32
+CLASSES = 16
 # Ids that are frequent have an embedding of their own; the others share the rest of the table.
 OWN_EMBEDDINGS = 4096
 EMBEDDINGS = 5120

@@ -28,11 +28,12 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # Words with at least one in this many of all tokens go to every task; there are no more than that of them.
 FREQUENT = 1 << 21
 # One in this many stretches of words is used to train the attention model.
-STRETCH_SHARE = 16
+STRETCH_SHARE = 32
 STRETCH_WORDS = 16
 BATCH = 64
 ROUNDS = 2
-MERGED_WORDS = 1 << 20
+# Distinct words that a task gathers, or a worker remembers, before it starts afresh.
+MOST_WORDS = 1 << 19
 
 
 class Subwords:
@@ -59,69 +60,73 @@ class Subwords:
     def encode(self, word: str) -> list[int]:
         return self.encoding.encode_ordinary(" " + word)
 
-    def of_run(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts of a run, each followed by the end mark, and where each text starts."""
-        distinct, place, which = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self.number) > MERGED_WORDS:
+    def numbers(self, words: Words, hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """For distinct words, given by hash and a place in the run, where their ids are kept."""
+        if len(self.number) > MOST_WORDS:
             self.forget()
-        keys = distinct.tolist()
-        new = [k for k, h in enumerate(keys) if h not in self.number]
-        if new:
+        keys = hashes.tolist()
+        numbers = np.array([self.number.get(h, -1) for h in keys], dtype=np.int64)
+        new = np.flatnonzero(numbers < 0)
+        if len(new):
             body = words.data.tobytes()
-            coded = [self.encode(body[words.start[i] : words.end[i]].decode("utf-8", "replace")) for i in place[new].tolist()]
-            self.number.update((keys[k], len(self.ends) - 1 + n) for n, k in enumerate(new))
+            spans = zip(words.start[places[new]].tolist(), words.end[places[new]].tolist())
+            coded = [self.encode(body[a:b].decode("utf-8", "replace")) for a, b in spans]
+            numbers[new] = len(self.ends) - 1 + np.arange(len(new))
+            self.number.update(zip(hashes[new].tolist(), numbers[new].tolist()))
             self.ids = np.concatenate([self.ids, np.fromiter((i for ids in coded for i in ids), np.int32)])
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(ids) for ids in coded])])
-        number = np.array([self.number[h] for h in keys], dtype=np.int64)[which]
-        begin, size = self.ends[number], self.ends[number + 1] - self.ends[number]
-        sums = np.concatenate([[0], np.cumsum(size)])
-        first = sums[words.first] + np.arange(len(words.first))
-        out = np.full(int(first[-1]), self.end, dtype=np.int32)
-        flat = np.arange(sums[-1]) - np.repeat(sums[:-1] - begin, size)
-        out[np.arange(sums[-1]) + np.repeat(words.text_of(), size)] = self.ids[flat]
-        return out, first
-
-
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of the distinct words of a task, given out whenever many have gathered."""
-    counts: dict[int, int] = {}
-    names: dict[int, str] = {}
-
-    def gathered() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array(np.fromiter(counts, np.uint64, len(counts)).view(np.int64)), pa.array(names.values(), pa.string()), pa.array(counts.values(), pa.int64())],
-            ["hash", "word", "n"],
-        )
+        return numbers
 
-    for batch in batches:
-        for words in word_runs(batch.column(0), SPACED):
-            distinct, place, n = np.unique(word_hashes(words), return_index=True, return_counts=True)
-            body = words.data.tobytes()
-            for h, i, c in zip(distinct.tolist(), place.tolist(), n.tolist()):
-                if h in counts:
-                    counts[h] += c
-                else:
-                    counts[h] = c
-                    names[h] = body[words.start[i] : words.end[i]].decode("utf-8", "replace")
-            if len(counts) > MERGED_WORDS:
-                yield gathered()
-                counts.clear()
-                names.clear()
-    yield gathered()
+    def flat(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of a row of words, and how many each word has."""
+        begin, size = self.ends[numbers], self.ends[numbers + 1] - self.ends[numbers]
+        ends = np.cumsum(size)
+        return self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(begin - ends + size, size)], size
+
+    def of_run(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts of a run, each followed by the end mark, and where each text starts."""
+        distinct, places, which = np.unique(hashes, return_index=True, return_inverse=True)
+        ids, size = self.flat(self.numbers(words, distinct, places)[which])
+        first = np.concatenate([[0], np.cumsum(size)])[words.first]
+        return np.insert(ids, first[1:], self.end), first + np.arange(len(first))
 
 
-def _id_counts(words: DataFrame, ranks: bytes, n_texts: int) -> np.ndarray:
-    """How often each subword id occurs in the training texts, from their distinct words."""
+def _counted(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
+    return distinct, np.bincount(which, np.concatenate(counts), len(distinct))
 
-    def ids(column: pa.Array) -> pa.Array:
-        encode = Subwords.of(ranks).encode
-        return pa.array([encode(word) for word in column.to_pylist()], pa.list_(pa.int32()))
 
-    rows = words.select("n", F.explode(F.arrow_udf(ids, "array<int>")("word")).alias("id")).groupBy("id").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(Subwords.of(ranks).end + 1)
-    counts[rows["id"]] = rows["n"]
-    counts[-1] = n_texts
-    return counts
+def _token_counts(texts: DataFrame, ranks: bytes) -> DataFrame:
+    """``is_word, key, n``: how often each word (by hash) and each subword id occurs in a column of texts."""
+
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        subwords = Subwords.of(ranks)
+        ids = np.zeros(subwords.end + 1)
+        keys, counts = [np.empty(0, np.uint64)], [np.empty(0)]
+
+        def rows(is_word: bool, key: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+            columns = [pa.array(np.full(len(key), is_word)), pa.array(key.view(np.int64)), pa.array(n.astype(np.int64))]
+            return pa.RecordBatch.from_arrays(columns, ["is_word", "key", "n"])
+
+        for batch in batches:
+            for words in word_runs(batch.column(0), SPACED):
+                distinct, places, n = np.unique(word_hashes(words), return_index=True, return_counts=True)
+                found, size = subwords.flat(subwords.numbers(words, distinct, places))
+                ids += np.bincount(found, np.repeat(n, size), len(ids))
+                ids[subwords.end] += len(words.counts)
+                keys.append(distinct)
+                counts.append(n)
+                if sum(map(len, keys)) > 2 * MOST_WORDS:
+                    merged = _counted(keys, counts)
+                    keys, counts = [merged[0]], [merged[1]]
+                    if len(merged[0]) > MOST_WORDS:
+                        yield rows(True, *merged)
+                        keys, counts = [merged[0][:0]], [merged[1][:0]]
+        yield rows(True, *_counted(keys, counts))
+        used = np.flatnonzero(ids)
+        yield rows(False, used, ids[used])
+
+    return texts.mapInArrow(of_task, "is_word boolean, key long, n long").groupBy("is_word", "key").agg(F.sum("n").alias("n"))
 
 
 def _stretches(text: Column, ranks: bytes) -> Column:
@@ -225,20 +230,19 @@ def lm_scores(
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE), "rb") as file:
         ranks = file.read()
     rows = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("body"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    training = rows.where("not held_out")
-    n_texts = training.count()
-    words = saved(
-        training.select("body").mapInArrow(_word_counts, "hash long, word string, n long").groupBy("hash").agg(F.min("word").alias("word"), F.sum("n").alias("n")),
-        "word-counts",
-    )
+    training = rows.where("not held_out").select("body")
+    counts = saved(_token_counts(training, ranks), "token-counts")
+    words = counts.where("is_word").select(F.col("key").alias("hash"), "n")
     n_words, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    ids = counts.where("not is_word").toPandas()
+    id_counts = np.zeros(Subwords.of(ranks).end + 1)
+    id_counts[ids["key"]] = ids["n"]
+    vocabulary, n_texts = attention.Vocabulary.of_counts(id_counts), int(id_counts[-1])
     train_tokens, vocabulary_size = n_words + n_texts, distinct + (n_texts > 0)
 
-    frequent = words.where(F.col("n") * FREQUENT >= n_words).select("hash", "n").toPandas()
+    frequent = words.where(F.col("n") * FREQUENT >= n_words).toPandas()
     hashes = frequent["hash"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
-    vocabulary = attention.Vocabulary.of_counts(_id_counts(words, ranks, n_texts))
-    window = attention.WINDOW + 1
     stretches = training.select(_stretches(F.col("body"), ranks).alias("ids")).where(F.size("ids") > 0)
     parameters = _trained(saved(stretches, "training-stretches"), vocabulary, rounds)
 
@@ -249,7 +253,7 @@ def lm_scores(
         "scored-documents",
     )
     rare = (
-        read.select("row", F.explode("rare").alias("hash")).join(words.select("hash", "n"), "hash")
+        read.select("row", F.explode("rare").alias("hash")).join(words, "hash")
         .groupBy("row").agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more_score"))
     )
     end_score = float(np.log10(n_texts + 1))
