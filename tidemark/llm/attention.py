@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 import numpy as np
 
 WINDOW = 16
-OVERLAP = 3
+OVERLAP = 2
 DIMENSIONS = 8
 CLASSES = 16
 # Ids that are frequent have an embedding of their own; the others share the rest of the table.

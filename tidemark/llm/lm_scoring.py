@@ -54,25 +54,28 @@ class Subwords:
         return Subwords.kept[ranks]
 
     def forget(self) -> None:
-        self.number: dict[int, int] = {}
+        # Sorted hashes of the known words, and where in `ends` their ids are.
+        self.known, self.number = np.empty(0, np.uint64), np.empty(0, np.int64)
         self.ids, self.ends = np.empty(0, np.int32), np.zeros(1, np.int64)
 
     def encode(self, word: str) -> list[int]:
         return self.encoding.encode_ordinary(" " + word)
 
     def numbers(self, words: Words, hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """For distinct words, given by hash and a place in the run, where their ids are kept."""
-        if len(self.number) > MOST_WORDS:
+        """For distinct words, given by sorted hash and a place in the run, where their ids are kept."""
+        if len(self.known) > MOST_WORDS:
             self.forget()
-        keys = hashes.tolist()
-        numbers = np.array([self.number.get(h, -1) for h in keys], dtype=np.int64)
-        new = np.flatnonzero(numbers < 0)
+        slots = np.searchsorted(self.known, hashes)
+        old = np.append(self.known, np.uint64(0))[slots] == hashes
+        old &= slots < len(self.known)
+        numbers = np.append(self.number, -1)[slots]
+        new = np.flatnonzero(~old)
         if len(new):
             body = words.data.tobytes()
             spans = zip(words.start[places[new]].tolist(), words.end[places[new]].tolist())
             coded = [self.encode(body[a:b].decode("utf-8", "replace")) for a, b in spans]
             numbers[new] = len(self.ends) - 1 + np.arange(len(new))
-            self.number.update(zip(hashes[new].tolist(), numbers[new].tolist()))
+            self.known, self.number = np.insert(self.known, slots[new], hashes[new]), np.insert(self.number, slots[new], numbers[new])
             self.ids = np.concatenate([self.ids, np.fromiter((i for ids in coded for i in ids), np.int32)])
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(ids) for ids in coded])])
         return numbers
