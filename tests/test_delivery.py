@@ -51,11 +51,11 @@ def test_events_go_out_in_order_and_failures_are_recorded(spark, tmp_path):
 
 
 def test_outbox_keeps_every_payload(spark, tmp_path):
-    folder = str(tmp_path / "outbox")
-    receipts = deliver_events(_events(spark), OutboxTransport(folder)).collect()
-    assert all(r.status == 201 for r in receipts)
-    lines = [line for name in os.listdir(folder) for line in open(os.path.join(folder, name), encoding="utf-8")]
-    assert len(lines) == 9
+    folder = f"file:{tmp_path}/outbox"
+    for _ in range(2):
+        receipts = deliver_events(_events(spark), OutboxTransport(folder)).collect()
+        assert len(receipts) == 9 and all(r.status == 201 for r in receipts)
+    assert spark.read.text(folder).count() == 9
 
 
 def test_http_transport_reports_an_unreachable_server():

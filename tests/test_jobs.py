@@ -17,19 +17,19 @@ from tidemark.streaming.common import parquet_stream
 def test_sheet_lineage_job_writes_edges_archive_and_receipts(spark, data_root, out_dir):
     path = f"{data_root}/sf0.001"
     events = sheets.sheet_lineage_events(spark, path, out_dir=out_dir)
-    folder = glob.glob(f"{out_dir}/sheet-lineage-events/*")[0]
+    folder = f"{out_dir}/sheet-lineage-events"
     receipts = spark.read.parquet(f"{folder}/receipts")
     assert receipts.count() == events.count() and receipts.filter("not delivered").count() == 0
     assert spark.read.parquet(f"{folder}/edges").count() == sheets.sheet_column_lineage(spark, path).count()
     documents = [json.loads(r.value) for r in spark.read.text(f"{folder}/archive").collect()]
     assert sum(len(d) for d in documents) == events.count()
-    outbox = [json.loads(line) for f in glob.glob(f"{folder}/outbox/*.jsonl") for line in open(f, encoding="utf-8")]
+    outbox = [json.loads(line) for f in glob.glob(f"{folder}/outbox/*.txt") for line in open(f, encoding="utf-8")]
     assert sorted(e["run"]["runId"] for e in outbox) == sorted(json.loads(r.payload)["run"]["runId"] for r in events.collect())
 
 
 def test_json_catalog_job_archives_every_job(spark, data_root, out_dir):
     jobs = catalogs.json_catalog_lineage(spark, f"{data_root}/odd", output_fields=[("acct_id", "string")], out_dir=out_dir)
-    folder = glob.glob(f"{out_dir}/json-catalog-lineage/*")[0]
+    folder = f"{out_dir}/json-catalog-lineage"
     documents = [json.loads(r.value) for r in spark.read.text(f"{folder}/archive").collect()]
     assert sum(len(d) for d in documents) == jobs.count()
     transform = jobs.filter("job = 'Transform-to-Output'").collect()

@@ -42,7 +42,7 @@ def test_range_panel_needs_no_window(spark, data, capsys):
 
 def test_cardinality_uses_sketches(spark, data, capsys):
     plan = _plan(metrics.series_cardinality_estimate(spark, data), capsys)
-    assert "approx_count_distinct" in plan
+    assert "hll_sketch_agg" in plan and "Union" not in plan and "Join" not in plan
 
 
 def test_lineage_edges_have_no_cross_join(spark, data, capsys):

@@ -55,3 +55,25 @@ def test_load_job_keeps_text_and_filters_value(spark, data_root, out_dir):
     assert plans.record_reconcile_load(spark, path, target_columns=["nothing"], out_dir=out_dir).count() == 0
     no_value = plans.value_filter(spark, path, target_columns=["acct_id"])
     assert no_value.count() == spark.read.parquet(f"{path}/account_records.parquet").count()
+
+
+def test_digits_and_markers_survive_a_csv_file(spark, out_dir):
+    from tidemark.sinks.csv_files import NULL_MARKER, csv_sink, read_csv_text
+
+    rows = [("12345678901234567890123", "1", "\\N"), ("1", "12\n", ""), ("2", "3", None)]
+    table = spark.createDataFrame(rows, "big string, broken string, marker string")
+    assert [r.data_type for r in rc.infer_column_types(table).orderBy("position").collect()] == ["string", "string", "string"]
+    for _ in range(2):
+        csv_sink(table, f"{out_dir}/t", NULL_MARKER)
+    back = read_csv_text(spark, f"{out_dir}/t", table.columns, NULL_MARKER)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
+
+
+def test_record_type_extracts_keep_every_row(spark, data_root, out_dir):
+    path = f"{data_root}/odd"
+    records = spark.read.parquet(f"{path}/account_records.parquet")
+    extract = plans.record_type_extracts(spark, path, out_dir=out_dir)
+    assert extract.exceptAll(records.select("record_id", "acct_id", "branch", "currency", "status")).count() == 0
+    for kind, columns in {9004: ["value"], 9005: ["opened", "rate"], 9019: ["note"]}.items():
+        written = spark.read.parquet(f"{out_dir}/record-type-extracts/intermediate-{kind}-extract")
+        assert written.columns == columns and written.count() == records.count() == extract.count()

@@ -63,3 +63,27 @@ def test_project_rec_type(spark):
         "dataset string, column_name string, rec_type int",
     )
     assert project_rec_type(data, catalog, 9000, "o").columns == ["x", "z"]
+
+
+def test_long_quoted_cells_and_short_lines(spark):
+    from tidemark.sources.sheets import long_sheet_rows
+
+    long_cell = "x, " * 70_000
+    content = f'Column Name,Data Type,Details\na,int,"{long_cell}"\nb\n'
+    texts = spark.createDataFrame([("s", content)], "sheet_path string, content string").selectExpr(
+        "*", "'n' namespace", "'d' dataset", "'staging' tier", "9000 sheet_rec_type", "timestamp'2026-01-01' loaded_at"
+    )
+    rows = [(r.column_name, r.data_type, r.details) for r in long_sheet_rows(texts).orderBy("line_no").collect()]
+    assert rows == [("a", "int", long_cell), ("b", None, None)]
+
+
+def test_only_whole_json_objects_are_catalogs(spark):
+    from tidemark.sources.json_catalogs import catalog_datasets
+
+    bodies = ['{"d": [{"name": "a", "type": "t"}]}', "{'d': []}", '{"d": []} more', '{"d": []}, {"e": []}', '[{"d": []}]', ' {"e": []}\n', "{", None]
+    docs = spark.createDataFrame(list(enumerate(bodies)), "doc_id long, body string").selectExpr(
+        "*", "'n' namespace", "'p' source_path", "1 version", "timestamp'2026-01-01' loaded_at"
+    )
+    datasets, quarantine = catalog_datasets(docs)
+    assert sorted(r.doc_id for r in datasets.collect()) == [0, 5]
+    assert sorted(r.doc_id for r in quarantine.collect()) == [1, 2, 3, 4, 6, 7]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.oracle import rows_of_spark
 from tidemark.operators import landing as ld
 from tidemark.operators import metrics as mx
-from tidemark.streaming import arrivals, replay, snapshots
+from tidemark.streaming import arrivals, replay, snapshots, state_table
 from tidemark.streaming.common import parquet_stream
 
 
@@ -30,12 +30,12 @@ def test_metric_snapshots_survive_a_restart(spark, data_root, out_dir):
     feed = _feed(samples, "received_at", f"{out_dir}/feed", 6, last=3)
     table, ckpt = f"{out_dir}/snapshots", f"{out_dir}/ckpt"
     first = parquet_stream(spark, feed, samples.schema, max_files_per_trigger=2)
-    query = snapshots.start_snapshots(snapshots.snapshot_updates(first), table, ckpt)
+    query = snapshots.start_snapshots(first, table, f"{out_dir}/log", ckpt)
     query.processAllAvailable()
     query.stop()
     # The rest of the samples arrive while the job is stopped.
     _feed(samples, "received_at", feed, 6, first=4)
-    resumed = snapshots.run_snapshots(parquet_stream(spark, feed, samples.schema, max_files_per_trigger=1), table, ckpt)
+    resumed = snapshots.run_snapshots(parquet_stream(spark, feed, samples.schema, max_files_per_trigger=1), table, f"{out_dir}/log", ckpt)
     window = F.window("ts", "60 seconds")
     batch = (
         samples.filter("value is not null").dropDuplicates([*mx.LABELS, "ts"])
@@ -73,3 +73,38 @@ def test_landing_arrivals_count_repeated_listings_once(spark, data_root, out_dir
     )
     batch = ld.complete_batches(ld.batches(ld.check_files(ld.landing_listing(files, zones), rules), F.lit("20251231")))
     assert rows_of_spark(state) == rows_of_spark(batch)
+
+
+def test_snapshots_count_samples_that_come_days_late(spark, out_dir):
+    schema = "ts timestamp, metric string, job string, cluster string, instance string, topic string, name string, value double"
+    late = [("2026-03-05 00:00:30", 1.0), ("2026-03-05 00:00:10", 2.0), ("2026-03-01 23:59:59", 3.0), ("2026-03-05 00:00:30", 1.0)]
+    for ts, value in late:
+        row = spark.createDataFrame([(None, "up", "j", None, "i", None, None, value)], schema).withColumn("ts", F.lit(ts).cast("timestamp"))
+        row.coalesce(1).write.mode("append").parquet(f"{out_dir}/in")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{out_dir}/in")
+    table = snapshots.run_snapshots(stream, f"{out_dir}/table", f"{out_dir}/log", f"{out_dir}/ckpt")
+    rows = sorted((str(r.window_start), r.value, r.n_samples) for r in table.collect())
+    assert rows == [("2026-03-01 23:59:00", 3.0, 1), ("2026-03-05 00:00:00", 1.0, 2)]
+
+
+def test_arrivals_keep_zone_names_and_start_outside_all_zones(spark, out_dir):
+    zones = spark.createDataFrame([("007", "b", "in/", "r", 1)], "zone string, bucket string, prefix string, rule_set string, expected_count int")
+    rules = spark.createDataFrame([("r", 1, "any", r"(\w+)_(\d{8})\.csv")], "rule_set string, priority int, rule string, pattern string")
+    schema = "object_key string, bucket string, size_bytes bigint, last_modified timestamp, etag string"
+    for key in ("elsewhere/x_20260101.csv", "in/x_20260101.csv", "in/x_20260101.csv"):
+        spark.sql(f"SELECT '{key}' object_key, 'b' bucket, 1L size_bytes, timestamp'2026-01-01' last_modified, 'e' etag").write.mode("append").parquet(f"{out_dir}/in")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{out_dir}/in")
+    state = arrivals.run_arrivals(stream, zones, rules, "20261231", f"{out_dir}/log", f"{out_dir}/state", f"{out_dir}/ckpt")
+    assert [(r.zone, r.file_date, r.n_files, r.accepted) for r in state.collect()] == [("007", "20260101", 1, True)]
+    assert arrivals.read_state(spark, f"{out_dir}/none").count() == 0
+
+
+def test_state_table_follows_offsets_over_batches(spark, out_dir):
+    schema = "topic string, partition int, offset bigint, msg_key string, payload string, produced_at timestamp"
+    told = [("a.state", 0, 5, "k", "new"), ("a.state", 0, 3, "k", "old"), ("a.state", 0, 6, "gone", None), ("a.state", 0, 4, "gone", "x"),
+            ("a.state", 1, 1, "", ""), ("a.state", 1, 2, None, "no key"), ("a", 0, 9, "k", "other topic"), ("a.state", 0, 7, "back", None), ("a.state", 0, 8, "back", "null")]
+    for row in told:
+        spark.createDataFrame([(*row, None)], schema).coalesce(1).write.mode("append").parquet(f"{out_dir}/in")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 2).parquet(f"{out_dir}/in")
+    table = state_table.run_state_table(stream, f"{out_dir}/changes", f"{out_dir}/ckpt")
+    assert sorted((r.partition, r.msg_key, r.offset, r.payload) for r in table.collect()) == [(0, "back", 8, "null"), (0, "k", 5, "new"), (1, "", 1, "")]

@@ -182,7 +182,7 @@ def run_events(
         F.lit(event_time).alias("event_time"),
         F.transform("_in", lambda x: x["dataset"]).alias("inputs"),
         F.transform("_out", lambda x: x["dataset"]).alias("outputs"),
-        F.to_json(event).alias("payload"),
+        F.to_json(event, {"ignoreNullFields": "false"}).alias("payload"),
         "job",
     )
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import anchored
 from tidemark.functions.time import utc_text
-from tidemark.operators.sizing import broadcast_if_small
 
 # Error text for a file name that matches no naming rule (a format_string template).
 UNMATCHED_ERROR = "File '%s' does not match any naming convention."
@@ -43,13 +42,13 @@ def landing_listing(files: DataFrame, zones: DataFrame) -> DataFrame:
         .dropDuplicates(["bucket", "object_key"])
     )
     usable = zones.filter(F.length("prefix") > 0).select("zone", "bucket", "prefix", "rule_set", "expected_count")
-    lengths = broadcast_if_small(usable.select("bucket", F.length("prefix").alias("plen")).distinct())
+    lengths = usable.select("bucket", F.length("prefix").alias("plen")).distinct()
     cut = (
         objects.join(lengths, "bucket")
         .filter(F.length("object_key") >= F.col("plen"))
         .withColumn("prefix", F.substr(F.col("object_key"), F.lit(1), F.col("plen")))
     )
-    joined = cut.join(broadcast_if_small(usable), ["bucket", "prefix"])
+    joined = cut.join(usable, ["bucket", "prefix"])
     return joined.select(
         "zone",
         "object_key",
@@ -73,7 +72,7 @@ def check_files(listing: DataFrame, rules: DataFrame) -> DataFrame:
 
     The business date is capture group 2 of the deciding rule, whatever it holds.
     """
-    with_rules = listing.join(broadcast_if_small(rule_sets(rules)), "rule_set", "left")
+    with_rules = listing.join(rule_sets(rules), "rule_set", "left")
     first = F.get(F.filter(F.coalesce("rules", F.array()), lambda r: F.regexp_like(F.col("name"), r["regex"])), 0)
     decided = with_rules.withColumn("_m", first)
     return decided.select(
@@ -269,3 +268,25 @@ def precheck_backfill(zones: DataFrame, checked: DataFrame, start_date: Column,
         F.col("cum_a").cast("long").alias("n_accepted"),
         F.col("cum_s").cast("long").alias("n_skipped"),
     )
+
+
+def delivery_gaps(checked: DataFrame, as_of: Column) -> DataFrame:
+    """Runs of calendar days without a file of a feed (a zone's rule), after its first delivery and up to ``as_of``.
+
+    Files dated after ``as_of`` or on no calendar day are left out. ``is_open``
+    marks a run that lasts until ``as_of``.
+    """
+    date = F.when(F.col("file_date").rlike(r"\A[0-9]{8}\z"), F.try_to_date("file_date", "yyyyMMdd"))
+    days = checked.where(F.col("rule").isNotNull() & (F.col("file_date") <= as_of)).select("zone", "rule", date.alias("day"))
+    days = days.where("day is not null").distinct()
+    feed = Window.partitionBy("zone", "rule")
+    last = F.date_add(F.to_date(as_of, "yyyyMMdd"), 1)
+    following = F.coalesce(F.lead("day").over(feed.orderBy("day")), last)
+    return (
+        days.select("*", following.alias("next"), F.count("*").over(feed).alias("n_delivered"), last.alias("end"))
+        .where(F.date_diff("next", "day") > 1)
+        .select(
+            "zone", "rule", F.date_add("day", 1).alias("gap_start"), F.date_sub("next", 1).alias("gap_end"),
+            (F.date_diff("next", "day") - 1).alias("n_days"), (F.col("next") == F.col("end")).alias("is_open"), "n_delivered",
+        )
+    )

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import anchored
-from tidemark.operators.sizing import broadcast_if_small
 
 LABELS = ["metric", "job", "cluster", "instance", "topic", "name"]
 COUNT = "kafka_server_BrokerTopicMetrics_Count"
@@ -242,35 +241,91 @@ def messages_in_range(samples: DataFrame, start: dt.datetime, end: dt.datetime,
     )
 
 
-EXACT_SERIES_LIMIT = 1000
-
-
 def series_key() -> Column:
     """Text that identifies a series, with null labels kept apart from empty ones."""
     return F.concat_ws("\u0001", *[F.coalesce(F.col(c), F.lit("\u0002")) for c in LABELS])
 
 
-def series_cardinality_estimate(samples: DataFrame, rsd: float = 0.025) -> DataFrame:
-    """Estimated distinct series per (metric, cluster) over all samples.
+def series_cardinality_estimate(samples: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """Estimated distinct series per (metric, cluster) over all samples, in one pass.
+
+    Every task keeps one sketch per group. A sketch of ``2 ** sketch_bits``
+    counters counts small groups exactly and large ones within about 1%.
+    """
+    sketch = F.hll_sketch_agg(series_key(), sketch_bits)
+    return samples.groupBy("metric", "cluster").agg(F.hll_sketch_estimate(sketch).alias("n_series"))
+
+
+def counter_rates(samples: DataFrame, start: dt.datetime | None = None, end: dt.datetime | None = None, slice_seconds: int = 21_600) -> DataFrame:
+    """Increase and per-second rate of every broker-topic counter over ``(start, end]``, resets included.
 
-    HyperLogLog++ sketches are merged map-side, so a group of any size costs
-    one small sketch per task: at the default relative standard deviation of
-    2.5% (within 5% with about 95% probability) a sketch is about 1.5 KB.
-    Groups whose estimate is small are then counted exactly (a distinct over
-    those groups only), so small groups are exact.
+    A value below the one before it is a reset: the counter began again at
+    zero. Null, NaN and infinite values are not samples; repeated samples count
+    once; series with one sample have no row. A series is cut into time slices
+    that are summed up on their own and then joined at their ends, so a long
+    history is no single task's work.
     """
-    keyed = samples.select("metric", "cluster", series_key().alias("_k"))
-    est = keyed.groupBy("metric", "cluster").agg(F.approx_count_distinct("_k", rsd).alias("_est"))
-    small = est.filter(F.col("_est") <= EXACT_SERIES_LIMIT).select(
-        F.col("metric").alias("_m"), F.col("cluster").alias("_c")
+    rows = samples.where((F.col("metric") == COUNT) & F.col("value").isNotNull() & ~F.isnan("value") & (F.abs("value") != float("inf")))
+    if start is not None:
+        rows = rows.where(F.col("ts") > F.lit(start))
+    if end is not None:
+        rows = rows.where(F.col("ts") <= F.lit(end))
+    labels = [c for c in LABELS if c != "metric"]
+    cut = F.floor(F.unix_micros("ts") / (slice_seconds * 1_000_000)).alias("slice")
+    points = rows.groupBy(*labels, cut, "ts").agg(F.max("value").alias("value"))
+
+    def step(value: Column, before: Column) -> list[Column]:
+        fell = value < before
+        return [F.when(fell, value).otherwise(F.coalesce(value - before, F.lit(0.0))), F.when(fell, 1).otherwise(0)]
+
+    before = F.lag("value").over(Window.partitionBy(*labels, "slice").orderBy("ts"))
+    grown, fell = step(F.col("value"), F.col("before"))
+    end_of = lambda f: f(F.struct("ts", "value"))
+    slices = points.withColumn("before", before).groupBy(*labels, "slice").agg(
+        F.count("*").alias("n"), F.sum(grown).alias("grown"), F.sum(fell).alias("fell"), end_of(F.min).alias("first"), end_of(F.max).alias("last")
+    )
+    joint = F.lag("last").over(Window.partitionBy(*labels).orderBy("slice"))["value"]
+    grown_between, fell_between = step(F.col("first.value"), F.col("joint"))
+    whole = slices.withColumn("joint", joint).groupBy(*labels).agg(
+        F.sum("n").alias("n_samples"), F.sum(F.col("fell") + fell_between).cast("long").alias("n_resets"),
+        F.sum(F.col("grown") + grown_between).alias("increase"),
+        ((F.unix_micros(F.max("last.ts")) - F.unix_micros(F.min("first.ts"))) / 1_000_000).alias("span"),
+    )
+    return whole.where("n_samples > 1").select(*labels, "n_samples", "n_resets", "increase", (F.col("increase") / F.col("span")).alias("per_second"))
+
+
+# Series that are watched for incidents: metric, name (any if null), and whether a value is bad.
+WATCHED = (
+    (UP, None, lambda value: value == 0),
+    (REPLICA_MANAGER, OFFLINE_REPLICAS, lambda value: value > 0),
+    ("kafka_controller_KafkaController_Value", "OfflinePartitionsCount", lambda value: value > 0),
+)
+
+
+def broker_incidents(samples: DataFrame) -> DataFrame:
+    """One row per run of bad samples of a watched series, from its first bad sample to the next good one.
+
+    ``ended_at`` is null while no good sample has followed. Null and NaN values
+    are ignored, and repeated samples count once. Only samples at which a
+    series turns good or bad, found slice by slice, are ordered as a whole.
+    """
+    bad = F.lit(None).cast("boolean")
+    for metric, name, is_bad in WATCHED:
+        here = (F.col("metric") == metric) & (F.lit(True) if name is None else F.col("name") == name)
+        bad = F.when(here, is_bad(F.col("value"))).otherwise(bad)
+    known = samples.where(F.col("metric").isin([m for m, _, _ in WATCHED]) & F.col("value").isNotNull() & ~F.isnan("value"))
+    points = known.withColumn("bad", bad).where("bad is not null").groupBy(*LABELS, F.to_date("ts").alias("day"), "ts").agg(
+        F.max("value").alias("value"), F.max("bad").alias("bad")
+    )
+    daily = Window.partitionBy(*LABELS, "day").orderBy("ts")
+    marked = points.withColumn("turn", F.when(F.col("bad") == F.lag("bad").over(daily), 0).otherwise(1))
+    runs = marked.withColumn("run", F.sum("turn").over(daily)).groupBy(*LABELS, "day", "run", "bad").agg(
+        F.min("ts").alias("ts"), F.count("*").alias("n"), F.max("value").alias("worst")
     )
-    small = broadcast_if_small(small)
-    exact = (
-        keyed.join(small, (keyed["metric"] == small["_m"]) & keyed["cluster"].eqNullSafe(small["_c"]), "left_semi")
-        .distinct()
-        .groupBy("metric", "cluster")
-        .agg(F.count(F.lit(1)).alias("_exact"))
-        .select(F.col("metric").alias("_m"), F.col("cluster").alias("_c"), "_exact")
+    series = Window.partitionBy(*LABELS).orderBy("ts")
+    good_after = F.min(F.when(~F.col("bad"), F.col("ts"))).over(series.rowsBetween(1, Window.unboundedFollowing))
+    return (
+        runs.withColumn("ended_at", good_after).where("bad")
+        .groupBy(*LABELS, "ended_at").agg(F.min("ts").alias("started_at"), F.sum("n").alias("n_samples"), F.max("worst").alias("worst"))
+        .select(*LABELS, "started_at", "ended_at", "n_samples", "worst")
     )
-    joined = est.join(exact, (est["metric"] == exact["_m"]) & est["cluster"].eqNullSafe(exact["_c"]), "left")
-    return joined.select("metric", "cluster", F.coalesce("_exact", "_est").cast("long").alias("n_series"))

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_TARGET_COLUMNS = ("record_id", "acct_id", "branch", "value", "currency", "closing_date")
 
-INT_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-BOOL_TEXT = r"^(?i)(true|false)$"
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+INT_TEXT = r"\A[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+BOOL_TEXT = r"\A(?i)(true|false)\z"
+DATE_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def common_columns(df: DataFrame, target_columns) -> DataFrame:
@@ -39,6 +41,13 @@ def project_rec_type(df: DataFrame, catalog: DataFrame, rec_type: int, dataset:
     return df.select(*[F.col(f"`{c}`") for c in df.columns if c in tagged])
 
 
+def record_type_columns(df: DataFrame, tags: Mapping[str, int]) -> dict[int, DataFrame]:
+    """One dataset per record type in ``tags`` (column to type): all rows, and the columns tagged with the type."""
+    return {
+        rec_type: df.select(*[F.col(f"`{c}`") for c in df.columns if tags.get(c) == rec_type]) for rec_type in sorted(set(tags.values()))
+    }
+
+
 def _text_flags(c: Column) -> list[Column]:
     considered = c.isNotNull() & (c != "")
     is_int = c.rlike(INT_TEXT)
@@ -49,6 +58,7 @@ def _text_flags(c: Column) -> list[Column]:
     return [
         F.count_if(considered),
         all_of(is_int & c.try_cast("int").isNotNull()),
+        all_of(is_int & c.try_cast("bigint").isNotNull()),
         all_of(is_int),
         all_of(c.rlike(DECIMAL_TEXT)),
         all_of(c.rlike(BOOL_TEXT)),
@@ -61,7 +71,8 @@ def infer_column_types(df: DataFrame) -> DataFrame:
 
     Columns stored as numbers (or any non-text type) report their own type.
     For text, only non-null, non-empty values count: all integers give 'int'
-    (or 'bigint' beyond 32 bits), then 'double', 'boolean', 'date', else
+    (or 'bigint' beyond 32 bits; beyond 64 bits the digits stay
+    text), then 'double', 'boolean', 'date', else
     'string'. Surrounding white space makes a value text.
     """
     aggs, rows = [], []
@@ -70,11 +81,12 @@ def infer_column_types(df: DataFrame) -> DataFrame:
             flags = _text_flags(F.col(f"`{field.name}`"))
             for j, flag in enumerate(flags):
                 aggs.append(flag.alias(f"_{i}_{j}"))
-            n, f32, fint, fdec, fbool, fdate = [F.col(f"_{i}_{j}") for j in range(6)]
+            n, f32, f64, fint, fdec, fbool, fdate = [F.col(f"_{i}_{j}") for j in range(7)]
             kind = (
                 F.when(n == 0, "string")
                 .when(fint & f32, "int")
-                .when(fint, "bigint")
+                .when(fint & f64, "bigint")
+                .when(fint, "string")
                 .when(fdec, "double")
                 .when(fbool, "boolean")
                 .when(fdate, "date")

@@ -1,21 +1,10 @@
-"""Size checks before broadcasting a join side."""
+"""Ranks within groups of any size."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# A side is broadcast only when it has at most this many rows; otherwise the
-# join shuffles both sides and AQE may still pick a broadcast at runtime.
-DEFAULT_BROADCAST_ROWS = 500_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast for ``df`` only after checking that it has at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 RANK_BUCKET = 4096
 
 

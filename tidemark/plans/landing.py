@@ -121,3 +121,10 @@ def precheck_backfill(
     else:
         start = F.date_format(F.date_sub(F.to_date(end, "yyyyMMdd"), BACKFILL_DAYS - 1), "yyyyMMdd")
     return ld.precheck_backfill(land.zones, land.checked(), start, end)
+
+
+def feed_delivery_gaps(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """Days on which a feed that had delivered before sent no file, as one row per gap."""
+    land = Landing(spark, data_dir)
+    cutoff = as_of if as_of is not None else land.files.select(ld.listing_date(land.files)).first()[0]
+    return ld.delivery_gaps(land.checked(), F.lit(cutoff))

@@ -136,3 +136,14 @@ def stale_series(spark: SparkSession, data_dir: str, at=None, threshold="1 hour"
 
 def series_cardinality_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return mx.series_cardinality_estimate(samples_table(spark, data_dir))
+
+
+def counter_rates(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """Per-second rate of every broker-topic counter between two times, by default over the whole history."""
+    bounds = [as_utc(t) if t is not None else None for t in (start, end)]
+    return mx.counter_rates(samples_table(spark, data_dir), *bounds)
+
+
+def broker_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When targets were down, or had offline replicas or partitions, and for how long."""
+    return mx.broker_incidents(samples_table(spark, data_dir))

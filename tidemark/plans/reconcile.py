@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.operators import reconcile as rc
 from tidemark.session import run_folder
 from tidemark.sinks.csv_files import NULL_MARKER, csv_sink, read_csv_text, read_csv_typed
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import read_table, write_table
+
+
+# The record type that each column of the account extract belongs to.
+COLUMN_TYPES = {
+    "record_id": 9000, "acct_id": 9000, "branch": 9000, "currency": 9000, "status": 9000,
+    "value": 9004, "opened": 9005, "rate": 9005, "note": 9019,
+}
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,3 +73,12 @@ def csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None
     csv_sink(source, path)
     types = {r["column_name"]: r["data_type"] for r in rc.infer_column_types(source).orderBy("position").collect()}
     return read_csv_typed(spark, path, types)
+
+
+def record_type_extracts(spark: SparkSession, data_dir: str, tags=COLUMN_TYPES, rec_type: int = 9000, out_dir: str | None = None) -> DataFrame:
+    """Write the extract as one dataset per record type, each with its own columns, and return one of them."""
+    folder = run_folder(spark, "record-type-extracts", out_dir)
+    written = {
+        kind: write_table(columns, f"{folder}/intermediate-{kind}-extract") for kind, columns in rc.record_type_columns(_records(spark, data_dir), tags).items()
+    }
+    return written[rec_type]

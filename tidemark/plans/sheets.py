@@ -311,4 +311,4 @@ def lineage_event_receipts(
     """
     folder = run_folder(spark, "lineage-event-receipts", out_dir)
     sheet_lineage_events(spark, data_dir, event_time, run_key, producer, folder, transport)
-    return spark.read.parquet(f"{folder}/sheet-lineage-events/*/receipts")
+    return spark.read.parquet(f"{folder}/sheet-lineage-events/receipts")

@@ -6,22 +6,22 @@ same ``out_dir`` and ``run_name`` again resumes from the checkpoint.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import landing as ld
-from tidemark.session import run_folder, shared_root
+from tidemark.session import shared_root
 from tidemark.sources.tables import read_table
-from tidemark.streaming import arrivals, replay, snapshots
+from tidemark.streaming import arrivals, replay, snapshots, state_table
 from tidemark.streaming.common import parquet_stream
 
 DEFAULT_TOPIC = "ledger.postings"
 
 
 def _folder(spark: SparkSession, job: str, out_dir: str | None, run_name: str | None) -> str:
-    if run_name:
-        base = out_dir.rstrip("/") if out_dir else f"{shared_root(spark)}/tidemark-runs"
-        return f"{base}/{job}/{run_name}"
-    return run_folder(spark, job, out_dir)
+    base = out_dir.rstrip("/") if out_dir else f"{shared_root(spark)}/tidemark-runs"
+    return f"{base}/{job}/{run_name or uuid.uuid4().hex}"
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -33,14 +33,13 @@ def metric_snapshots(
     spark: SparkSession,
     data_dir: str,
     every=snapshots.DEFAULT_EVERY,
-    lateness=snapshots.DEFAULT_LATENESS,
     out_dir: str | None = None,
     run_name: str | None = None,
 ) -> DataFrame:
     """Last value of every series per interval, over ``metric_samples`` read as a stream."""
     folder = _folder(spark, "metric-snapshots", out_dir, run_name)
     samples = _stream(spark, data_dir, "metric_samples")
-    return snapshots.run_snapshots(samples, f"{folder}/snapshots", f"{folder}/checkpoint", every, lateness)
+    return snapshots.run_snapshots(samples, f"{folder}/snapshots", f"{folder}/log", f"{folder}/checkpoint", every)
 
 
 def topic_replay(
@@ -52,6 +51,12 @@ def topic_replay(
     return replay.run_replay(messages, topic, f"{folder}/table", f"{folder}/checkpoint")
 
 
+def topic_state_table(spark: SparkSession, data_dir: str, out_dir: str | None = None, run_name: str | None = None) -> DataFrame:
+    """The current value of every key of the compacted topics in ``topic_messages``, read as a stream."""
+    folder = _folder(spark, "topic-state", out_dir, run_name)
+    return state_table.run_state_table(_stream(spark, data_dir, "topic_messages"), f"{folder}/changes", f"{folder}/checkpoint")
+
+
 def landing_arrival_stream(
     spark: SparkSession, data_dir: str, as_of: str | None = None, out_dir: str | None = None, run_name: str | None = None
 ) -> DataFrame:

@@ -50,6 +50,7 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
-    """A fresh folder for one run of ``job``: under ``out_dir`` if given, else under the shared root."""
-    base = out_dir.rstrip("/") if out_dir else f"{shared_root(spark)}/tidemark-runs"
-    return f"{base}/{job}/{uuid.uuid4().hex}"
+    """Where one run of ``job`` writes: ``<out_dir>/<job>``, whose tables each run replaces, or a fresh shared folder."""
+    if out_dir:
+        return f"{out_dir.rstrip('/')}/{job}"
+    return f"{shared_root(spark)}/tidemark-runs/{job}/{uuid.uuid4().hex}"

@@ -10,8 +10,8 @@ CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"'}
 WRITE_OPTIONS = {**CSV_OPTIONS, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-# Marker for null cells when empty text must stay apart from null (PostgreSQL's convention).
-NULL_MARKER = "\\N"
+# Marker for null cells when empty text must stay apart from null: control characters that no cell holds.
+NULL_MARKER = "\x1anull\x1a"
 
 
 def csv_sink(df: DataFrame, path: str, null_marker: str | None = None) -> None:
@@ -36,8 +36,11 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str], null_marke
 
 
 def read_csv_typed(spark: SparkSession, path: str, types: dict[str, str]) -> DataFrame:
-    """Read a header CSV and cast each column to ``types[name]``; empty text reads as null."""
+    """Read a header CSV and cast each column to ``types[name]``; empty text reads as null.
+
+    A cell that does not fit its column's type fails the read.
+    """
     text = read_csv_text(spark, path, list(types))
     return text.select(
-        *[F.nullif(F.col(f"`{c}`"), F.lit("")).try_cast(t).alias(c) for c, t in types.items()]
+        *[F.nullif(F.col(f"`{c}`"), F.lit("")).cast(t).alias(c) for c, t in types.items()]
     )

@@ -3,8 +3,8 @@
 Events are hash-partitioned by namespace and sorted by sequence number inside
 each partition, so a pipeline's events go out in order while pipelines are
 sent in parallel. The transport is injected: ``HttpTransport`` posts to a
-lineage server's ``/api/v1/lineage`` endpoint, ``OutboxTransport`` appends
-events to JSON-lines files in a shared folder (useful where no server is
+lineage server's ``/api/v1/lineage`` endpoint, ``OutboxTransport`` writes
+events as JSON lines to a shared folder (useful where no server is
 reachable). Only status 201 counts as delivered; any other status is
 recorded and the remaining events are still sent. A retried task sends its
 events again with the same ids, so delivery is at-least-once and receivers
@@ -13,7 +13,6 @@ can de-duplicate on ``run.runId``.
 
 from __future__ import annotations
 
-import os
 import urllib.error
 import urllib.request
 import uuid
@@ -36,6 +35,9 @@ class HttpTransport:
     def open(self, partition_key: str) -> None:
         pass
 
+    def close(self) -> None:
+        pass
+
     def send(self, payload: str) -> tuple[int, str | None]:
         req = urllib.request.Request(
             self.endpoint, data=payload.encode("utf-8"), headers={"Content-Type": "application/json"}, method="POST"
@@ -48,29 +50,19 @@ class HttpTransport:
         except OSError as err:
             return 0, str(err)
 
-    def close(self) -> None:
-        pass
-
 
 class OutboxTransport:
-    """Append each payload as one line to a new file under ``folder`` (one file per task attempt)."""
+    """Write each payload as one line of text files under ``folder``, which may be any path that Spark can write."""
 
     def __init__(self, folder: str):
         self.folder = folder
-        self._fh = None
-
-    def open(self, partition_key: str) -> None:
-        os.makedirs(self.folder, exist_ok=True)
-        self._fh = open(os.path.join(self.folder, f"events-{partition_key}-{uuid.uuid4().hex}.jsonl"), "a", encoding="utf-8")
 
-    def send(self, payload: str) -> tuple[int, str | None]:
-        self._fh.write(payload.replace("\n", " ") + "\n")
-        return 201, None
-
-    def close(self) -> None:
-        if self._fh is not None:
-            self._fh.close()
-            self._fh = None
+    def deliver(self, ordered: DataFrame) -> DataFrame:
+        ordered.select(F.translate("payload", "\n", " ").alias("value")).write.mode("overwrite").text(self.folder)
+        return ordered.select(
+            "namespace", "job_output", F.col("seq").cast("int").alias("seq"), F.lit(201).alias("status"),
+            F.lit(True).alias("delivered"), F.lit(None).cast("string").alias("error"),
+        )
 
 
 def deliver_events(events: DataFrame, transport) -> DataFrame:
@@ -81,37 +73,25 @@ def deliver_events(events: DataFrame, transport) -> DataFrame:
         .sortWithinPartitions("namespace", "seq")
     )
 
+    if isinstance(transport, OutboxTransport):
+        return transport.deliver(ordered)
+
     def send_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport.open(uuid.uuid4().hex[:12])
         try:
             for pdf in batches:
-                statuses, errors = [], []
-                for payload in pdf["payload"]:
-                    status, error = transport.send(payload)
-                    statuses.append(int(status))
-                    errors.append(error)
+                sent = [transport.send(payload) for payload in pdf["payload"]]
                 yield pd.DataFrame(
                     {
                         "namespace": pdf["namespace"],
                         "job_output": pdf["job_output"],
                         "seq": pdf["seq"].astype("int32"),
-                        "status": pd.Series(statuses, dtype="int32"),
-                        "delivered": pd.Series([s == 201 for s in statuses], dtype="bool"),
-                        "error": pd.Series(errors, dtype="object"),
+                        "status": pd.Series([int(status) for status, _ in sent], dtype="int32"),
+                        "delivered": pd.Series([status == 201 for status, _ in sent], dtype="bool"),
+                        "error": pd.Series([error for _, error in sent], dtype="object"),
                     }
                 )
         finally:
             transport.close()
 
     return ordered.mapInPandas(send_partition, RECEIPT_SCHEMA)
-
-
-def parse_payloads(events: DataFrame) -> DataFrame:
-    """The job name and run id of each payload, for checking a delivery."""
-    return events.select(
-        "namespace",
-        "job_output",
-        F.get_json_object("payload", "$.job.name").alias("job"),
-        F.get_json_object("payload", "$.run.runId").alias("run_id"),
-    )
-

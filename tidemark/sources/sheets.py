@@ -56,7 +56,8 @@ def long_sheet_catalog(sheet_rows: DataFrame, drop_repeats: bool = True) -> tupl
 
 
 # One CSV cell after its comma: a quoted cell (quotes inside doubled) or plain text.
-_CSV_CELL = r',("(?:[^"]|"")*"|[^,]*)'
+# The possessive repeats keep the matcher from recursing on long quoted cells.
+_CSV_CELL = r',("(?:[^"]++|"")*+"|[^,]*)'
 
 
 def _csv_cells(line):
@@ -110,10 +111,11 @@ def long_sheet_rows(texts: DataFrame) -> DataFrame:
         _csv_cells(F.get(lines, 0)).alias("_header"),
         F.posexplode(F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0)))).alias("_n", "_line"),
     )
-    cells = with_lines.withColumn("_cells", F.map_from_arrays("_header", F.slice(_csv_cells(F.col("_line")), 1, F.size("_header"))))
+    cells = with_lines.withColumn("_cells", _csv_cells(F.col("_line")))
 
     def cell(names):
-        return F.coalesce(*[F.element_at(F.col("_cells"), F.lit(n)) for n in names], F.lit(None).cast("string"))
+        # A header that is absent has position 0, and a line may end before its last columns: both give null.
+        return F.coalesce(*[F.get(F.col("_cells"), (F.array_position("_header", n) - 1).cast("int")) for n in names])
 
     rec_cell = cell(LONG_SHEET_HEADERS["rec_type"])
     return cells.select(

@@ -1,9 +1,9 @@
 """Batch completeness kept current as files arrive in the landing listing.
 
 Each micro-batch of listing rows is matched against the zones and naming
-rules (both small and static) and written to a per-zone log folder for that
-batch. Only the (zone, business date) batches the micro-batch touches are
-recomputed, from the log rows of those batches, and their new state is
+rules (both small and static) and written to a log, divided by a hash of zone
+and business date. Only the (zone, business date) batches the micro-batch touches are
+recomputed, from the parts of the log that hold them, and their new state is
 written to a state changelog folder for the micro-batch. Every write
 replaces its own folder, so a retried micro-batch leaves one copy. Objects
 listed again are counted once because the recompute takes distinct object
@@ -12,12 +12,18 @@ keys; the state table is the newest entry of each batch.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import landing as ld
 from tidemark.streaming.common import run_until_caught_up
 
+LOG_PARTS = 256
+LOG_SCHEMA = (
+    "zone string, object_key string, name string, last_modified timestamp, expected_count int, rule string, priority int, "
+    "file_date string, part int, batch_id long"
+)
 STATE_COLUMNS = ["zone", "file_date", "n_files", "expected_count", "n_rules", "accepted"]
 
 
@@ -34,15 +40,16 @@ def start_arrivals(
     spark = listing_stream.sparkSession
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        checked = ld.check_files(ld.landing_listing(batch, zones), rules).withColumn("batch_id", F.lit(batch_id))
-        checked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("zone", "batch_id").parquet(
-            log_path
-        )
-        touched = checked.filter(F.col("rule").isNotNull()).select("zone", "file_date").distinct()
+        checked = ld.check_files(ld.landing_listing(batch, zones), rules).where(F.col("rule").isNotNull())
+        part = F.pmod(F.hash("zone", "file_date"), F.lit(LOG_PARTS))
+        placed = checked.withColumns({"part": part, "batch_id": F.lit(batch_id).cast("long")})
+        placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part", "batch_id").parquet(log_path)
+        touched = placed.select("zone", "file_date", "part").distinct()
+        parts = [r.part for r in touched.select("part").distinct().collect()]
         seen = (
-            spark.read.parquet(log_path)
+            spark.read.schema(LOG_SCHEMA).parquet(log_path).where(F.col("part").isin(parts))
             .join(touched, ["zone", "file_date"], "left_semi")
-            .drop("batch_id")
+            .drop("part", "batch_id")
             .dropDuplicates(["zone", "object_key"])
         )
         state = ld.complete_batches(ld.batches(seen, F.lit(as_of)))
@@ -58,11 +65,12 @@ STATE_SCHEMA = "zone string, file_date string, n_files bigint, expected_count in
 
 def read_state(spark: SparkSession, state_path: str) -> DataFrame:
     """The current state table: the newest entry of each batch (empty before any state is written)."""
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(state_path)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
+    try:
+        log = spark.read.schema(f"{STATE_SCHEMA}, batch_id long").parquet(state_path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], STATE_SCHEMA)
-    log = spark.read.parquet(state_path)
     newest = log.groupBy("zone", "file_date").agg(
         F.max_by(F.struct("n_files", "expected_count", "n_rules", "accepted"), "batch_id").alias("_s")
     )
