@@ -41,6 +41,13 @@ def test_incidents_run_until_the_next_good_sample(spark):
     }
 
 
+def test_offline_replicas_add_up_over_brokers(spark):
+    told = samples(spark, mx.REPLICA_MANAGER, mx.OFFLINE_REPLICAS, {"a": [(0, 9.0), (1, 2.0)], "b": [(1, 3.0)], "c": [(1, 0.0)]})
+    latest = mx.latest_samples(told, F.lit(T0 + dt.timedelta(hours=1)), "5 hours")
+    assert mx.offline_replicas(latest).first()[0] == 5.0
+    assert mx.brokers_without_offline(latest).first()[0] == 1
+
+
 def test_delivery_gaps_cover_all_missing_days(spark):
     days = [("z", "r", d) for d in ("20260101", "20260102", "20260105", "20260105", "20260134", "20260301")] + [("z", None, "20260103"), ("z", "full", "20260110")]
     checked = spark.createDataFrame(days, "zone string, rule string, file_date string")

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.text import anchored
 from tidemark.functions.time import utc_text
 
 # Error text for a file name that matches no naming rule (a format_string template).
@@ -60,30 +59,22 @@ def landing_listing(files: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def rule_sets(rules: DataFrame) -> DataFrame:
-    """One row per rule set with its rules ordered by priority."""
-    return rules.groupBy("rule_set").agg(
-        F.array_sort(F.collect_list(F.struct("priority", "rule", anchored(F.col("pattern")).alias("regex")))).alias("rules")
-    )
-
-
 def check_files(listing: DataFrame, rules: DataFrame) -> DataFrame:
     """Every listed file with its deciding rule (null when none matches) and business date.
 
-    The business date is capture group 2 of the deciding rule, whatever it holds.
+    The business date is capture group 2 of the deciding rule, whatever it
+    holds. Naming rules are configuration: they are read once, and each becomes
+    a literal pattern that Spark compiles once per task.
     """
-    with_rules = listing.join(rule_sets(rules), "rule_set", "left")
-    first = F.get(F.filter(F.coalesce("rules", F.array()), lambda r: F.regexp_like(F.col("name"), r["regex"])), 0)
-    decided = with_rules.withColumn("_m", first)
-    return decided.select(
-        "zone",
-        "object_key",
-        "name",
-        "last_modified",
-        "expected_count",
-        F.col("_m.rule").alias("rule"),
-        F.col("_m.priority").alias("priority"),
-        F.when(F.col("_m").isNotNull(), F.expr("regexp_extract(name, _m.regex, 2)")).alias("file_date"),
+    known = rules.select("priority", "rule_set", "rule", "pattern").distinct().orderBy("priority", "rule_set", "rule").collect()
+    none = F.lit(None).cast("struct<rule: string, priority: int, file_date: string>")
+    matches = []
+    for r in known:
+        whole = rf"\A(?:{r.pattern})\z"
+        decided = F.struct(F.lit(r.rule).alias("rule"), F.lit(r.priority).alias("priority"), F.regexp_extract("name", whole, 2).alias("file_date"))
+        matches.append(F.when((F.col("rule_set") == r.rule_set) & F.col("name").rlike(whole), decided))
+    return listing.withColumn("_m", F.coalesce(*matches, none)).select(
+        "zone", "object_key", "name", "last_modified", "expected_count", "_m.rule", "_m.priority", "_m.file_date"
     )
 
 
