@@ -111,8 +111,10 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     masks = [sum(0xFF << 8 * place for place in chosen) for chosen in places]
     signed = [mask - (1 << 64) if mask >> 63 else mask for mask in masks]
     keys = F.array(*[F.struct(F.lit(n).alias("places"), F.col("print").bitwiseAND(F.lit(mask)).alias("bytes")) for n, mask in enumerate(signed)])
+    # Each row becomes many postings, so the rows are spread over all tasks first.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     postings = (
-        prints.select("print", F.explode(keys).alias("key"))
+        prints.repartition(tasks, "print").select("print", F.explode(keys).alias("key"))
         .groupBy("key.places", "key.bytes")
         .agg(F.collect_list("print").alias("posting"))
         .where(F.size("posting") > 1)
