@@ -43,6 +43,31 @@ def test_unbacked_columns_and_types(spark):
     assert types["rate"] == "NUMBER(5,2)"
 
 
+def test_near_misses_name_the_column_that_was_meant(spark):
+    ns, out, stg, tsp = "p", "p.out", "p.stg", "p.tsp"
+    rows = [
+        line("o", ns, out, "output", None, 1, "Rate ", rt=1, mp="Direct Mapping"),
+        line("o", ns, out, "output", None, 2, "key", rt=1, mp="Composite", jc="rate, KEY, other"),
+        line("o", ns, out, "output", None, 3, "branch", rt=1, mp="Direct Mapping"),
+        line("s", ns, stg, "staging", 1, 1, "rate"),
+        line("s", ns, stg, "staging", 1, 2, "branch"),
+        line("s", ns, stg, "staging", 1, 3, "BRANCH"),
+        line("t", ns, tsp, "transposed", 1, 1, "RATE", mp="Direct Mapping"),
+        line("x", ns, "p.other", "staging", 2, 1, "Key"),
+    ]
+    lines = cat.last_line_per_name(_catalog(spark, rows))
+    found = lin.lineage_near_misses(lines, lin.intermediate_routing(lines))
+    extract = "intermediate-1-extract"
+    # "branch" exists as it is spelled, "other" has no similar column, and record type 2 is no source of record type 1.
+    assert sorted(map(tuple, found.collect())) == sorted([
+        (ns, extract, "Rate ", "Rate ", stg, "rate"),
+        (ns, extract, "Rate ", "Rate ", tsp, "RATE"),
+        (ns, tsp, "RATE", "RATE", stg, "rate"),
+        (ns, out, "key", "rate", extract, "Rate "),
+        (ns, out, "key", "KEY", extract, "key"),
+    ])
+
+
 def test_upstream_trace_of_composite_key(spark):
     lineage = SheetLineage(_catalog(spark, account_pipeline()))
     up = tr.upstream_trace(lineage.edges).filter("column_name = 'acct_key'")

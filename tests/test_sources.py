@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tidemark.operators.reconcile import project_rec_type
+from tidemark.plans.sheets import load_sheet_files
 from tidemark.sinks.csv_files import csv_sink
 from tidemark.sources.csv_tables import csv_scan
 from tidemark.sources.sheets import long_sheet_catalog, long_sheet_rows, sheet_texts
@@ -47,6 +48,30 @@ def test_long_sheet_files_bind_cells_by_header(spark, tmp_path):
     ]
 
 
+def test_sheet_files_load_into_one_catalog(spark, tmp_path):
+    """Quoted line breaks stay in their cell, nameless lines keep their place, and a file without names is rejected."""
+    files = tmp_path / "files"
+    files.mkdir()
+    (files / "out.csv").write_text('Details,Column Name,Rec_type\r\n"two\nlines, ""quoted""",rate ,7\r\nno name,,7\r\n\r\n,a"b,\r\n', newline="")
+    (files / "stg.csv").write_text('Data Type,Column_name\n"' + "x" * 200_000 + '",rate\nshort\n')
+    (files / "bad.csv").write_text("Name,Data Type\nrate,int\n")
+    when = dt.datetime(2026, 1, 1)
+    sheets = spark.createDataFrame(
+        [(f"file://{files}/{n}.csv", n, when, "p", f"p.{n}", tier, r) for n, tier, r in (("out", "output", None), ("stg", "staging", 9), ("bad", "staging", 9))],
+        "file string, sheet_path string, loaded_at timestamp, namespace string, dataset string, tier string, sheet_rec_type int",
+    )
+    catalog = load_sheet_files(spark, str(files), sheets, str(tmp_path / "target"))
+    got = {(r.sheet_path, r.ordinal): (r.column_name, r.data_type, r.rec_type, r.description) for r in catalog.collect()}
+    assert got == {
+        ("out", 1): ("rate ", None, 7, 'two\nlines, "quoted"'),
+        ("out", 4): ('a"b', None, None, None),
+        ("stg", 1): ("rate", "x" * 200_000, 9, None),
+    }
+    written = lambda name: spark.read.parquet(f"{tmp_path}/target/sheet-files/{name}")
+    assert [r.sheet_path for r in written("rejected_files").collect()] == ["bad"]
+    assert sorted((r.sheet_path, r.line_no) for r in written("quarantine").collect()) == [("out", 2), ("out", 3), ("stg", 2)]
+
+
 def test_csv_scan_infers_types(spark, data_root, tmp_path):
     source = spark.read.parquet(f"{data_root}/sf0.001/account_records.parquet")
     csv_sink(source, str(tmp_path / "accounts"))

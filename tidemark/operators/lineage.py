@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.text import has_field_text, type_label
+from tidemark.functions.text import has_field_text, strip_space, type_label
 from tidemark.operators.catalog import join_condition_fields
 from tidemark.operators.sizing import bucketed_position
 
@@ -193,6 +193,40 @@ def unbacked_columns(routing: DataFrame, source_edges: DataFrame) -> DataFrame:
     ).select("namespace", "dataset", "column_name", F.coalesce("_src", F.lit(False)).alias("has_source"))
 
 
+def lineage_near_misses(lines: DataFrame, routing: DataFrame, fields: DataFrame | None = None) -> DataFrame:
+    """Source names that no upstream dataset has, with the upstream columns that differ only in case or outer white space.
+
+    An intermediate column is looked up by its own name in the staging and
+    transposed datasets of its record type, a transposed column by its
+    condition's fields (or its own name) in the staging dataset, and an output
+    column by its fields in all intermediates. Names without any such column
+    give no row.
+    """
+    fields = fields if fields is not None else join_condition_fields(lines)
+    # Where a name is looked up: the record type's sheets of one or two tiers, or (record type -1) all intermediates.
+    every = F.lit(-1).alias("rec_type")
+    looked_up = ["namespace", "dataset", "column_name", "missing_name"]
+    by_field = lambda tier: fields.filter(F.col("tier") == tier)
+    own_name = lines.filter(F.col("tier") == "transposed").join(by_field("transposed"), ["namespace", "dataset", "column_name"], "left_anti")
+    wanted = (
+        routing.select("namespace", "dataset", "column_name", F.col("column_name").alias("missing_name"), F.lit("sheets").alias("place"), "rec_type")
+        .unionByName(by_field("transposed").select("namespace", "dataset", "column_name", F.col("field").alias("missing_name"), F.lit("staging").alias("place"), "rec_type"))
+        .unionByName(own_name.select("namespace", "dataset", "column_name", F.col("column_name").alias("missing_name"), F.lit("staging").alias("place"), "rec_type"))
+        .unionByName(by_field("output").select("namespace", "dataset", "column_name", F.col("field").alias("missing_name"), F.lit("intermediate").alias("place"), every))
+    )
+    places = F.when(F.col("tier") == "staging", F.array(F.lit("sheets"), F.lit("staging"))).otherwise(F.array(F.lit("sheets")))
+    found = ["namespace", F.col("dataset").alias("found_dataset"), F.col("column_name").alias("found_column")]
+    held = (
+        lines.filter(F.col("tier").isin("staging", "transposed")).select(*found, F.explode(places).alias("place"), "rec_type")
+        .unionByName(routing.select(*found, F.lit("intermediate").alias("place"), every))
+    )
+    where = ["namespace", "place", "rec_type"]
+    missing = wanted.join(held.withColumnRenamed("found_column", "missing_name"), [*where, "missing_name"], "left_anti")
+    folded = lambda name: F.lower(strip_space(F.col(name))).alias("_folded")
+    near = missing.select("*", folded("missing_name")).join(held.select("*", folded("found_column")), [*where, "_folded"])
+    return near.select(*looked_up, "found_dataset", "found_column").distinct()
+
+
 def derived_output_columns(lines: DataFrame, rec_types=DEFAULT_REC_TYPES) -> DataFrame:
     """Output columns whose record type is null or not among the chosen intermediates."""
     out = lines.filter(F.col("tier") == "output")

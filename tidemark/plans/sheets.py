@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.functions.time import as_utc
 from tidemark.operators import catalog as cat
@@ -12,6 +13,7 @@ from tidemark.operators import trace as tr
 from tidemark.session import run_folder, shared_root
 from tidemark.sinks.delivery import OutboxTransport, deliver_events
 from tidemark.sources.sheets import long_sheet_catalog as parse_long_sheets
+from tidemark.sources.sheets import long_sheet_rows, sheet_texts, sheets_with_names
 from tidemark.sources.tables import read_table, write_table
 
 DEFAULT_EVENT_TIME = "2026-03-01T00:00:00Z"
@@ -40,6 +42,38 @@ def long_sheet_catalog(spark: SparkSession, data_dir: str, out_dir: str | None =
     return load_catalog(spark, data_dir, out_dir)
 
 
+SHEET_KEYS = ["sheet_path", "loaded_at", "namespace", "dataset", "tier", "sheet_rec_type"]
+
+
+def load_sheet_files(spark: SparkSession, path: str, sheets: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Load the long-sheet CSV files under ``path`` into one catalog table.
+
+    ``sheets`` has one row per file: ``file`` (its URI) and the columns of
+    ``SHEET_KEYS``, which every catalog row carries. Writes the files whose
+    header lacks the column name to ``rejected_files``, lines without a column
+    name to ``quarantine`` and the rest to ``catalog``, where empty cells and
+    absent columns are null and ``ordinal`` is a line's place in its file.
+    Files that ``sheets`` does not list are left alone; an empty folder of
+    sheets gives an empty catalog.
+    """
+    folder = run_folder(spark, "sheet-files", out_dir)
+    # Local files may be named with or without their scheme.
+    file = lambda name: F.regexp_replace(name, "^file:/+", "/").alias("file")
+    texts = sheet_texts(spark, path).select(file("sheet_path"), "content").join(sheets.select(file("file"), *SHEET_KEYS), "file")
+    good, rejected = sheets_with_names(texts)
+    rejected.select("file", *SHEET_KEYS).write.mode("overwrite").parquet(f"{folder}/rejected_files")
+    lines = write_table(long_sheet_rows(good), f"{folder}/lines")
+    filled = lambda name: F.nullif(F.col(name), F.lit(""))
+    named = filled("column_name").isNotNull()
+    lines.filter(~named).write.mode("overwrite").parquet(f"{folder}/quarantine")
+    rec_type = F.when(F.col("tier") == "output", F.col("rec_type")).otherwise(F.col("sheet_rec_type")).cast("int")
+    catalog = lines.filter(named).select(
+        *SHEET_KEYS, F.col("line_no").alias("ordinal"), "column_name", filled("data_type").alias("data_type"), rec_type.alias("rec_type"),
+        filled("mapping").alias("mapping"), filled("join_condition").alias("join_condition"), filled("details").alias("description"),
+    )
+    return write_table(catalog, f"{folder}/catalog")
+
+
 def type_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.type_labels(_catalog(spark, data_dir))
 
@@ -103,6 +137,12 @@ def unbacked_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return lin.unbacked_columns(routing, lin.intermediate_source_edges(lines, routing))
 
 
+def lineage_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspelt source names of every pipeline, each with the upstream column that was probably meant."""
+    lineage = SheetLineage(_name_lines(spark, data_dir), shared_edges=False)
+    return lin.lineage_near_misses(lineage.lines, lineage.routing)
+
+
 def derived_output_columns(spark: SparkSession, data_dir: str, rec_types=lin.DEFAULT_REC_TYPES) -> DataFrame:
     return lin.derived_output_columns(_lines(spark, data_dir), rec_types)
 

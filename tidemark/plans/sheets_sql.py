@@ -308,6 +308,26 @@ SELECT namespace, out_dataset AS dataset, out_column AS column_name,
        min(description) AS transformation_description, min(kind) AS transformation_type
 FROM edges GROUP BY namespace, out_dataset, out_column"""
 
+LINEAGE_NEAR_MISSES_SQL = f"""WITH {LINEAGE_CTE},
+lookups AS (
+  SELECT r.namespace, r.dataset, r.column_name, r.column_name AS missing_name, l.dataset AS found_dataset, l.column_name AS found_column
+  FROM routing r JOIN lines l ON l.namespace = r.namespace AND l.rec_type = r.rec_type AND l.tier IN ('staging', 'transposed')
+  UNION ALL
+  SELECT t.namespace, t.dataset, t.column_name, coalesce(j.field, t.column_name), l.dataset, l.column_name
+  FROM lines t
+  LEFT JOIN jcf j ON j.namespace = t.namespace AND j.dataset = t.dataset AND j.column_name = t.column_name
+  JOIN lines l ON l.namespace = t.namespace AND l.rec_type = t.rec_type AND l.tier = 'staging'
+  WHERE t.tier = 'transposed'
+  UNION ALL
+  SELECT j.namespace, j.dataset, j.column_name, j.field, r.dataset, r.column_name
+  FROM jcf j JOIN routing r ON r.namespace = j.namespace WHERE j.tier = 'output'
+),
+missing AS (
+  SELECT *, bool_or(found_column = missing_name) OVER (PARTITION BY namespace, dataset, column_name, missing_name) AS present FROM lookups
+)
+SELECT DISTINCT namespace, dataset, column_name, missing_name, found_dataset, found_column FROM missing
+WHERE NOT present AND lower({strip_sql('found_column')}) = lower({strip_sql('missing_name')})"""
+
 # Results with nested lists of structs: compared by the test suite only.
 NESTED_SQL = {
     "schema_facets": SCHEMA_FACETS_SQL,
@@ -330,6 +350,7 @@ ORACLE_SQL = {
     "composite_key_edges_multi": COMPOSITE_KEY_EDGES_MULTI_SQL,
     "sheet_column_lineage": SHEET_COLUMN_LINEAGE_SQL,
     "unbacked_columns": UNBACKED_COLUMNS_SQL,
+    "lineage_near_misses": LINEAGE_NEAR_MISSES_SQL,
     "derived_output_columns": DERIVED_OUTPUT_COLUMNS_SQL,
     "column_diff": COLUMN_DIFF_SQL,
     "upstream_trace": UPSTREAM_TRACE_SQL,

@@ -76,6 +76,17 @@ def _csv_cells(line):
     )
 
 
+# One record of a CSV text after its line break; quoted cells may hold line breaks.
+_CSV_TEXT_CELL = r'(?:"(?:[^"]++|"")*+")?+[^,\n]*+'
+_CSV_RECORD = rf"\n({_CSV_TEXT_CELL}(?:,{_CSV_TEXT_CELL})*+)"
+
+
+def _csv_records(content):
+    """The records of a CSV text in order, blank lines included; a byte-order mark and line breaks at the end are left out."""
+    text = F.regexp_replace(F.regexp_replace(content, r"\A\x{feff}", ""), r"[\r\n]++\z", "")
+    return F.transform(F.regexp_extract_all(F.concat(F.lit("\n"), text), F.lit(_CSV_RECORD), 1), lambda r: F.regexp_replace(r, r"\r\z", ""))
+
+
 # Header names of a long sheet: required column name, then the optional cells.
 LONG_SHEET_HEADERS = {
     "column_name": ["Column Name", "Column_name"],
@@ -90,7 +101,7 @@ LONG_SHEET_HEADERS = {
 def sheet_texts(spark, path: str) -> DataFrame:
     """Whole sheet files under ``path`` (a folder or glob) as (sheet_path, content), one row per file."""
     return spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("sheet_path"), F.col("value").alias("content")
+        F.col("_metadata.file_path").alias("sheet_path"), F.col("value").alias("content")
     )
 
 
@@ -102,11 +113,10 @@ def long_sheet_rows(texts: DataFrame) -> DataFrame:
     header name, so files whose optional columns differ or come in another
     order are read correctly (a multi-file CSV read would bind by position).
     An absent optional header gives null; a blank record type gives null.
-    Cells may be quoted but may not hold line breaks.
+    Quoted cells may hold commas, quotes and line breaks.
     """
-    text = F.regexp_replace(F.col("content"), r"^\x{feff}", "")
-    lines = F.split(F.regexp_replace(text, r"(\r?\n)+$", ""), r"\r?\n", -1)
-    with_lines = texts.select(
+    lines = F.col("_records")
+    with_lines = texts.withColumn("_records", _csv_records(F.col("content"))).select(
         "sheet_path", "namespace", "dataset", "tier", "sheet_rec_type", "loaded_at",
         _csv_cells(F.get(lines, 0)).alias("_header"),
         F.posexplode(F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0)))).alias("_n", "_line"),
@@ -131,6 +141,13 @@ def long_sheet_rows(texts: DataFrame) -> DataFrame:
     )
 
 
+def sheets_with_names(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split sheet texts into those whose header names the column-name column, and the rejected others."""
+    header = _csv_cells(F.get(_csv_records(F.col("content")), 0))
+    named = F.coalesce(F.arrays_overlap(header, F.array(*map(F.lit, LONG_SHEET_HEADERS["column_name"]))), F.lit(False))
+    return texts.filter(named), texts.filter(~named)
+
+
 def wide_sheet_catalog(wide_sheets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Catalog rows and quarantined sheets from wide sheets held as CSV text.
 
