@@ -23,24 +23,29 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return quality.measured(docs, into="_quality").where(quality.kept(F.col("_quality.failed"))).drop("_quality")
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` written with a row number ``_row``, because ids may be null or repeated."""
+    return saved(docs.withColumn("_row", F.monotonically_increasing_id()), "corpus-rows")
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near copies.
+    """The document with the smallest id of every group of near copies (a null id comes last).
 
-    Of rows that repeat an id one stays. Rows without an id all stay.
+    Groups are made of rows, not of ids, so a repeated id does no harm: each group keeps exactly one row.
     """
-    groups = saved(simhash.near_duplicate_groups(docs).select("doc_id", "component_id"), "corpus-groups")
-    copies = groups.where("doc_id <> component_id").select("doc_id")
-    repeated = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    aside = saved(copies.union(repeated).distinct(), "corpus-copies")
-    once = docs.join(saved(repeated, "corpus-repeated"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
-    return docs.join(aside, "doc_id", "left_anti").select(docs.columns).union(once)
+    numbered = _numbered(docs)
+    groups = simhash.near_duplicate_groups(numbered, doc_id="_row").select("_row", "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))["_row"]
+    chosen = numbered.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first.alias("_row"))
+    return numbered.join(saved(chosen.select("_row"), "corpus-chosen"), "_row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that share no passage with a benchmark item. Rows without an id all stay."""
-    hits = decontamination.passage_hits(docs, read_table(spark, sf_dir, "benchmark"))
-    leaks = saved(hits.where("n_hit > 0").select("doc_id").distinct(), "corpus-leaks")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """Documents that share no passage with a benchmark item."""
+    numbered = _numbered(docs)
+    hits = decontamination.passage_hits(numbered, read_table(spark, sf_dir, "benchmark"), doc_id="_row")
+    leaks = saved(hits.where("n_hit > 0").select("_row"), "corpus-leaks")
+    return numbered.join(leaks, "_row", "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -38,8 +38,20 @@ def test_pipeline_on_an_empty_table_and_repeated_rows(spark, data_root):
     folder = f"{data_root}/odd"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     twice = corpus_pipeline.drop_near_copies(spark, docs.limit(50).union(docs.limit(50)), folder)
-    assert twice.count() == twice.select("doc_id").distinct().count()
+    assert twice.count() == twice.distinct().count() > 0
     empty = docs.limit(0)
     for _, stage in corpus_pipeline.STAGES:
         empty = stage(spark, empty, folder)
         assert empty.count() == 0
+
+
+def test_stages_judge_rows_whose_ids_repeat_or_are_null(spark, data_root):
+    folder = f"{data_root}/odd"
+    item = spark.read.parquet(f"{folder}/benchmark.parquet").where("length(text) > 0").first().text
+    # Made up for the test: id 2 names two texts, one of them a copy of id 1's, and two rows have no id.
+    rows = [(1, "one text here"), (2, "one text here"), (2, "something else entirely"), (None, f"before {item} after"), (None, "a clean text")]
+    made = spark.createDataFrame(rows, "doc_id long, text string")
+    single = corpus_pipeline.drop_near_copies(spark, made, folder)
+    assert {tuple(r) for r in single.collect()} == {rows[0], *rows[2:]}
+    clean = corpus_pipeline.drop_benchmark_passages(spark, made, folder)
+    assert sorted(r.text for r in clean.collect()) == sorted(text for _, text in rows if "before" not in text)
