@@ -33,7 +33,9 @@ def _name_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read every sheet once, quarantine lines without a column name and write the catalog table."""
     folder = run_folder(spark, "sheet-catalog", out_dir)
-    catalog, quarantine = parse_long_sheets(read_table(spark, data_dir, "sheet_rows"))
+    # The distinct lines are written once; catalog and quarantine are both taken from them.
+    lines = write_table(read_table(spark, data_dir, "sheet_rows").distinct(), f"{folder}/lines")
+    catalog, quarantine = parse_long_sheets(lines, drop_repeats=False)
     quarantine.write.mode("overwrite").parquet(f"{folder}/quarantine")
     return write_table(catalog, f"{folder}/catalog")
 
