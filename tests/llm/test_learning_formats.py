@@ -1,13 +1,14 @@
 """Language-model scores, page texts and chat examples."""
 
 import math
+import os
 from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from tests.llm.brute import LOWER, ODD_TEXTS, documents, spaced
-from tidemark.llm import attention, chat, html_text
+from tidemark.llm import attention, chat, html_text, lm_scoring
 from tidemark.llm.lm_scoring import lm_scores
 
 
@@ -52,6 +53,20 @@ def test_attention_model_beats_frequencies_on_held_out_texts():
     assert learned > math.log(1 / 20) + 0.5
 
 
+def test_attention_model_learns_from_every_text(spark):
+    texts = [f"text{k} " + " ".join(f"w{(k * j) % 97}" for j in range(60)) for k in range(40)]
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], lm_scoring.VOCABULARY_FILE), "rb") as file:
+        ranks = file.read()
+    subwords = lm_scoring.Subwords.of(ranks)
+    rows = documents(spark, texts).orderBy("doc_id").select(lm_scoring._subword_ids(F.col("text"), ranks).alias("ids")).collect()
+    whole = [[i for word in spaced(text) for i in subwords.encode(word)] + [subwords.end] for text in texts]
+    assert [r.ids for r in rows] == whole
+    first = np.cumsum([0, *map(len, whole)])
+    windows = np.concatenate(list(attention.training_windows(np.concatenate(whole), first, subwords.end, 7)))
+    predicted = [ids[: len(ids) // attention.WINDOW * attention.WINDOW] for ids in whole]
+    assert windows[:, 1:].ravel().tolist() == [i for ids in predicted for i in ids]
+
+
 def test_every_id_is_scored_once_whatever_the_batch():
     random = np.random.default_rng(1)
     vocabulary = attention.Vocabulary.of_counts(np.arange(30.0))

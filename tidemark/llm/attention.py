@@ -7,6 +7,7 @@ in the corpus. Classes hold about equal shares of all occurrences.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -123,6 +124,20 @@ class Trainer:
         self.parameters = self.parameters - self.rate * first / (np.sqrt(second) + 1e-8)
 
 
+def training_windows(ids: np.ndarray, first: np.ndarray, end: int, batch: int) -> Iterator[np.ndarray]:
+    """Batches of windows of ``WINDOW + 1`` ids that cover texts, given one after another with their starts in ``first``.
+
+    A window begins with the last id of the one before it, and a text's first
+    window with the end mark, so each id is predicted once.
+    """
+    n_windows = np.diff(first) // WINDOW
+    text_of = np.repeat(np.arange(len(n_windows)), n_windows)
+    start = (np.arange(len(text_of)) - (np.cumsum(n_windows) - n_windows)[text_of]) * WINDOW
+    for at in range(0, len(text_of), batch):
+        places = start[at : at + batch, None] + np.arange(WINDOW + 1)
+        yield np.where(places == 0, end, ids[np.maximum(first[text_of[at : at + batch], None] + places - 1, 0)])
+
+
 def log_probabilities(parameters: np.ndarray, vocabulary: Vocabulary, ids: np.ndarray, first: np.ndarray, batch: int = 512) -> np.ndarray:
     """Natural log probability of each text in a run.
 

@@ -2,9 +2,8 @@
 
 Two models are learned from the training documents and score all documents:
 single words with add-one smoothing, and causal self-attention over subword ids
-(:mod:`tidemark.llm.attention`). Word counts cover every training document;
-the attention model learns from a fixed share of each document's stretches, so
-its training data grow with the corpus.
+(:mod:`tidemark.llm.attention`). Both learn from the whole text of every
+training document.
 """
 
 from __future__ import annotations
@@ -21,15 +20,12 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import attention
 from tidemark.llm.tables import saved
-from tidemark.llm.words import SPACED, Words, mixed, word_hashes, word_runs
+from tidemark.llm.words import SPACED, Words, word_hashes, word_runs
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Words with at least one in this many of all tokens go to every task; there are no more than that of them.
 FREQUENT = 1 << 21
-# One in this many stretches of words is used to train the attention model.
-STRETCH_SHARE = 32
-STRETCH_WORDS = 16
 BATCH = 64
 ROUNDS = 2
 # Distinct words that a task gathers, or a worker remembers, before it starts afresh.
@@ -132,32 +128,22 @@ def _token_counts(texts: DataFrame, ranks: bytes) -> DataFrame:
     return texts.mapInArrow(of_task, "is_word boolean, key long, n long").groupBy("is_word", "key").agg(F.sum("n").alias("n"))
 
 
-def _stretches(text: Column, ranks: bytes) -> Column:
-    """Windows of subword ids from a fixed share of every text, chosen by the text's own words."""
-    size = attention.WINDOW + 1
+def _subword_ids(text: Column, ranks: bytes) -> Column:
+    """The subword ids of every text, followed by the end mark."""
 
     def of_texts(texts: pa.Array) -> pa.Array:
-        subwords, rows = Subwords.of(ranks), []
+        subwords, ids, sizes = Subwords.of(ranks), [np.empty(0, np.int32)], [np.zeros(1, np.int64)]
         for words in word_runs(texts, SPACED):
-            hashes = word_hashes(words)
-            number = np.arange(len(hashes)) - words.first[:-1][words.text_of()]
-            stretch = number // STRETCH_WORDS
-            opening = hashes[np.arange(len(hashes)) - number % STRETCH_WORDS]
-            chosen = mixed(opening + stretch.astype(np.uint64)) % np.uint64(STRETCH_SHARE) == 0
-            part = Words(words.data, words.start[chosen], words.end[chosen], np.concatenate([[0], np.cumsum(chosen)])[words.first])
-            ids, first = subwords.of_run(part, hashes[chosen])
-            for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
-                whole = np.concatenate([[subwords.end], ids[a:b]]) if b - a > 1 else ids[:0]
-                rows.append(whole[: len(whole) // size * size])
-        ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rows) if rows else np.empty(0), pa.int32()))
+            found, first = subwords.of_run(words, word_hashes(words))
+            ids.append(found.astype(np.int32))
+            sizes.append(np.diff(first))
+        return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)).astype(np.int32)), pa.array(np.concatenate(ids)))
 
     return F.arrow_udf(of_texts, "array<int>")(text)
 
 
-def _trained(windows: DataFrame, vocabulary: attention.Vocabulary, rounds: int) -> np.ndarray:
-    """Parameters after ``rounds`` in which every task trains on its windows and the results are averaged."""
-    size = attention.WINDOW + 1
+def _trained(texts: DataFrame, vocabulary: attention.Vocabulary, rounds: int) -> np.ndarray:
+    """Parameters after ``rounds`` in which every task trains on all windows of its texts and the results are averaged."""
     parameters = attention.first_parameters()
     for _ in range(rounds):
         start = parameters
@@ -165,15 +151,16 @@ def _trained(windows: DataFrame, vocabulary: attention.Vocabulary, rounds: int)
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             trainer = attention.Trainer(start)
             for batch in batches:
-                ids = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
-                for at in range(0, len(ids), BATCH):
-                    trainer.learn(vocabulary, ids[at : at + BATCH])
+                ids = batch.column(0)
+                first = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy())])
+                for windows in attention.training_windows(ids.flatten().to_numpy(), first, len(vocabulary.group) - 1, BATCH):
+                    trainer.learn(vocabulary, windows)
             if trainer.seen:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([trainer.seen], pa.int64()), pa.array([trainer.parameters.tolist()], pa.list_(pa.float32()))], ["seen", "parameters"]
                 )
 
-        learned = windows.mapInArrow(learn, "seen long, parameters array<float>")
+        learned = texts.mapInArrow(learn, "seen long, parameters array<float>")
         means = (
             learned.select("seen", F.posexplode("parameters").alias("place", "value"))
             .groupBy("place").agg((F.sum(F.col("seen") * F.col("value")) / F.sum("seen")).alias("value")).toPandas()
@@ -246,8 +233,7 @@ def lm_scores(
     frequent = words.where(F.col("n") * FREQUENT >= n_words).toPandas()
     hashes = frequent["hash"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
-    stretches = training.select(_stretches(F.col("body"), ranks).alias("ids")).where(F.size("ids") > 0)
-    parameters = _trained(saved(stretches, "training-stretches"), vocabulary, rounds)
+    parameters = _trained(saved(training.select(_subword_ids(F.col("body"), ranks).alias("ids")), "training-ids"), vocabulary, rounds)
 
     read = saved(
         rows.select(F.monotonically_increasing_id().alias("row"), "id", "held_out",
