@@ -1,7 +1,7 @@
 """Secrets in texts: known forms, and strings that pass a battery of randomness tests.
 
 Known forms are found by pattern. Every other long run of key characters is
-tested: its encoding is inferred from the characters it uses, and three tests
+tested: its encoding is the smallest alphabet that holds it, and three tests
 ask whether it could be random in that alphabet: a chi-squared test of
 uniformity, a runs test and a lag-one serial correlation. A run is cleared
 when randomness is rejected. The rejections of a text are controlled together
@@ -24,8 +24,18 @@ KINDS = ("assign", "access", "hex", "random")
 
 # Runs to test, and the alphabets of the encodings they may use.
 RUN = r"[A-Za-z0-9+/_-]{20,}"
+LOWER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+BASE16 = "0123456789abcdef"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
-BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+BASE36 = LOWER + DIGITS
+BASE62 = LOWER.upper() + LOWER + DIGITS
+BASE64 = BASE62 + "+/"
+# Hexadecimal digits in either case; dashes, as in a UUID, carry nothing.
+HEX_RUN = "^[0-9A-Fa-f-]+$"
+# The other encodings, smallest alphabet first.
+ENCODINGS = {
+    "^[A-Z2-7]+$": BASE32, "^[a-z2-7]+$": BASE32.lower(), "^[a-z0-9]+$": BASE36, "^[A-Z0-9]+$": BASE36.upper(), "^[A-Za-z0-9]+$": BASE62,
+}
 
 # The share of random strings allowed among the runs that are cleared.
 FALSE_CLEARANCE = 0.01
@@ -76,12 +86,12 @@ def _total(items: Column, value) -> Column:
 
 def randomness(run: Column) -> Column:
     """The probability, for a random string in the run's encoding, to look at least as regular as ``run``; 0 for plain words and numbers."""
-    encoding = (
-        F.when(~run.rlike("[0-9]") | ~run.rlike("[A-Za-z]"), F.lit(None).cast("string"))
-        .when(run.rlike("^[A-Z2-7]+$"), F.lit(BASE32))
-        .otherwise(F.lit(BASE64))
-    )
-    places = F.transform(F.split(F.translate(run, "-_", "+/"), ""), lambda c: F.position(c, encoding) - (F.length(encoding) + 1) / 2)
+    encoding = F.when(~run.rlike("[0-9]") | ~run.rlike("[A-Za-z]"), F.lit(None).cast("string")).when(run.rlike(HEX_RUN), F.lit(BASE16))
+    for pattern, alphabet in ENCODINGS.items():
+        encoding = encoding.when(run.rlike(pattern), F.lit(alphabet))
+    encoding = encoding.otherwise(F.lit(BASE64))
+    symbols = F.when(run.rlike(HEX_RUN), F.lower(F.translate(run, "-", ""))).otherwise(F.translate(run, "-_", "+/"))
+    places = F.transform(F.split(symbols, ""), lambda c: F.position(c, encoding) - (F.length(encoding) + 1) / 2)
     measures = lambda p: F.struct(
         F.length(encoding).alias("size"),
         F.size(p).alias("n"),
