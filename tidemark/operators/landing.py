@@ -24,6 +24,12 @@ def listing_date(files: DataFrame) -> Column:
     return files.select(utc_text(F.max("last_modified"), "yyyyMMdd")).scalar()
 
 
+def first_business_date(checked: DataFrame) -> Column:
+    """The earliest business date of matched files that is a calendar date, as ``yyyyMMdd`` (a scalar subquery)."""
+    day = F.try_to_date(F.when(F.col("rule").isNotNull(), F.col("file_date")), "yyyyMMdd")
+    return checked.select(F.date_format(F.min(day), "yyyyMMdd")).scalar()
+
+
 def as_of_column(files: DataFrame, as_of: str | None) -> Column:
     return F.lit(as_of) if as_of is not None else listing_date(files)
 

@@ -15,8 +15,6 @@ from tidemark.operators import landing as ld
 from tidemark.session import run_folder
 from tidemark.sources.tables import read_table, write_table
 
-BACKFILL_DAYS = 30
-
 
 class Landing:
     """The three landing tables of a data folder and the per-file check result."""
@@ -112,15 +110,17 @@ def precheck_backfill(
 ) -> DataFrame:
     """The daily pre-check for every day from ``start_date`` to ``end_date`` (both ``yyyyMMdd``, inclusive).
 
-    By default the range is the 30 days that end on the listing's own date.
+    By default the range goes from the earliest business date in the listing
+    to the listing's own date.
     """
     land = Landing(spark, data_dir)
+    checked = land.checked()
     end = F.lit(_day_text(end_date)) if end_date is not None else ld.listing_date(land.files)
     if start_date is not None:
         start = F.lit(_day_text(start_date))
     else:
-        start = F.date_format(F.date_sub(F.to_date(end, "yyyyMMdd"), BACKFILL_DAYS - 1), "yyyyMMdd")
-    return ld.precheck_backfill(land.zones, land.checked(), start, end)
+        start = F.least(ld.first_business_date(checked), end)
+    return ld.precheck_backfill(land.zones, checked, start, end)
 
 
 def feed_delivery_gaps(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:

@@ -106,7 +106,7 @@ all_batches AS (
 ),
 days AS (
   SELECT strftime(d, '%Y%m%d') AS as_of FROM range(
-    CAST(strptime({AS_OF}, '%Y%m%d') AS DATE) - INTERVAL 29 DAY,
+    (SELECT least(min(CAST(try_strptime(file_date, '%Y%m%d') AS DATE)), CAST(strptime({AS_OF}, '%Y%m%d') AS DATE)) FROM checked WHERE rule IS NOT NULL),
     CAST(strptime({AS_OF}, '%Y%m%d') AS DATE) + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)
 ),
 zone_status AS (
