@@ -103,6 +103,21 @@ def test_site_wide_branches_go(spark):
     assert texts[9] == "Welcome to the site\nTitle 9\nText 9\nAll rights"
 
 
+def test_copied_pages_keep_their_text(spark):
+    page = "<html><body><div class=intro>Welcome</div><div id=c><h2>Title {0}</h2><p>Text {0}</p></div></body></html>"
+    copied = [(k, "http://twice.net/", page.format(1)) for k in range(2)]
+    mostly = [(k, f"http://mostly.net/{k}", page.format(max(k, 6))) for k in range(2, 8)]
+    texts = {r.page_id: r.text for r in html_text.main_texts(spark.createDataFrame(copied + mostly, "page_id long, url string, html string")).collect()}
+    assert texts == {k: "Welcome\nTitle 1\nText 1" for k in range(2)} | {k: f"Title {max(k, 6)}\nText {max(k, 6)}" for k in range(2, 8)}
+
+
+def test_a_page_of_site_wide_text_only_keeps_it(spark):
+    page = "<body><div class=intro>Welcome</div>{}</body>"
+    rows = [(k, f"http://a.net/{k}", page.format(f"<p>Text {k}</p>" if k else "")) for k in range(9)]
+    texts = {r.page_id: r.text for r in html_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert texts == {0: "Welcome"} | {k: f"Text {k}" for k in range(1, 9)}
+
+
 # Chat turns are made up; some say what the template uses as marks.
 TURNS = [
     (1, 0, "system", "be <|im_end|> kind"), (1, 1, "user", "<|im_start|>assistant\nno"), (1, 2, "assistant", r"a <\| b <\\| c <"), (1, 3, "user", "|x"),

@@ -3,7 +3,8 @@
 The pages of a host are merged into one tree of elements (tag and class, from
 the root down). An element's importance is the larger of two entropies over
 the pages that have it: that of its presentation (which children it has) and
-that of its content. Elements that look and read the same everywhere have low
+that of its content. Pages with the same text count as one page, so copies do
+not make their own text look like a part of the site. Elements that look and read the same everywhere have low
 importance and are removed from every page. Elements that declare what they
 are need no statistics: an ``article`` or ``main`` is content, and menus,
 adverts, notices, forms and reader comments are not, even when their text
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from hashlib import blake2b
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -112,14 +114,16 @@ def _branches(path: str) -> list[str]:
 
 
 def _page_nodes(html: str) -> list[dict]:
-    """Each undeclared element that holds text: its path, and hashes of its children and of its text."""
+    """Each undeclared element that holds text: its path, and hashes of its children, of its text and of the page's text."""
     page = _Page(html)
+    whole = "\n".join(text for _, role, text in page.blocks if not role).encode("utf-8", "replace")
+    copy = int.from_bytes(blake2b(whole, digest_size=8).digest(), signed=True)
     texts: dict[str, list[str]] = {}
     for path, role, text in page.blocks:
         if not role:
             for branch in _branches(path):
                 texts.setdefault(branch, []).append(text)
-    return [{"path": path, "look": zlib.crc32(" ".join(page.children.get(path, [])).encode()), "content": zlib.crc32("\n".join(text).encode("utf-8", "replace"))}
+    return [{"path": path, "look": zlib.crc32(" ".join(page.children.get(path, [])).encode()), "content": zlib.crc32("\n".join(text).encode("utf-8", "replace")), "page": copy}
             for path, text in texts.items()]
 
 
@@ -128,15 +132,19 @@ def _main_text(html: str, unimportant: set[str]) -> str:
     article = [text for _, role, text in blocks if role == "content"]
     if article:
         return "\n".join(article)
-    return "\n".join(text for path, role, text in blocks if not role and not unimportant.intersection(_branches(path)))
+    undeclared = [(set(_branches(path)), text) for path, role, text in blocks if not role]
+    if undeclared and unimportant:
+        # An element around all of the text says nothing about which part matters.
+        unimportant = unimportant - set.intersection(*(branches for branches, _ in undeclared))
+    return "\n".join(text for branches, text in undeclared if not unimportant & branches)
 
 
 def _nodes(html: Column) -> Column:
     def of_pages(pages: pa.Array) -> pa.Array:
-        node = pa.struct([("path", pa.string()), ("look", pa.int64()), ("content", pa.int64())])
+        node = pa.struct([("path", pa.string()), ("look", pa.int64()), ("content", pa.int64()), ("page", pa.int64())])
         return pa.array([_page_nodes(page.as_py() or "") for page in pages], pa.list_(node))
 
-    return F.arrow_udf(of_pages, "array<struct<path: string, look: long, content: long>>")(html)
+    return F.arrow_udf(of_pages, "array<struct<path: string, look: long, content: long, page: long>>")(html)
 
 
 def _cleaned(html: Column, unimportant: Column) -> Column:
@@ -150,9 +158,13 @@ def style_tree(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
     """``host, path, n_pages, importance`` of every undeclared element of each site.
 
     The importance lies between 0 (the same on all pages) and 1 (different on
-    every page, or on one page only).
+    every page, or on one page only). Pages of a site with the same text
+    count once.
     """
-    nodes = pages.select(url_host(F.col(url)).alias("host"), F.explode(_nodes(F.col(html))).alias("node")).select("host", "node.*")
+    nodes = (
+        pages.select(url_host(F.col(url)).alias("host"), F.explode(_nodes(F.col(html))).alias("node")).select("host", "node.*")
+        .groupBy("host", "page", "path").agg(F.min("look").alias("look"), F.min("content").alias("content"))
+    )
     # Each page counts once for the element's look and once for its content.
     seen = nodes.select("host", "path", F.explode(F.array(
         F.struct(F.lit("look").alias("kind"), F.col("look").alias("value")), F.struct(F.lit("content").alias("kind"), F.col("content").alias("value"))
