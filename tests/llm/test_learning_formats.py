@@ -103,6 +103,19 @@ def test_site_wide_branches_go(spark):
     assert texts[9] == "Welcome to the site\nTitle 9\nText 9\nAll rights"
 
 
+def test_layout_classes_do_not_hide_the_text(spark):
+    pages = {
+        '<body class="has-sidebar sidebar"><p>one</p></body>': "one",
+        '<div class="content no-sidebar"><article>two</article></div>': "two",
+        '<div class="sidebar"><main>three</main></div><div class="sidebar">side</div>': "three",
+        '<article>four<section id="related-work">five</section><div class="related_posts">more</div></article>': "four\nfive",
+        '<article>six<div id="comments"><article class="comment">first!</article></div></article>': "six",
+    }
+    rows = [(k, f"http://site{k}.net/", html) for k, html in enumerate(pages)]
+    found = html_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()
+    assert [r.text for r in found] == list(pages.values())
+
+
 def test_copied_pages_keep_their_text(spark):
     page = "<html><body><div class=intro>Welcome</div><div id=c><h2>Title {0}</h2><p>Text {0}</p></div></body></html>"
     copied = [(k, "http://twice.net/", page.format(1)) for k in range(2)]

@@ -13,8 +13,8 @@ changes from page to page.
 
 from __future__ import annotations
 
-import re
 import zlib
+from dataclasses import dataclass
 from hashlib import blake2b
 from html.parser import HTMLParser
 
@@ -32,38 +32,78 @@ INLINE = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CONTENT_TAGS = frozenset(("article", "main"))
+# Classes of these describe the layout of the whole page.
+ROOT_TAGS = frozenset(("html", "body"))
 NOISE_TAGS = frozenset("aside button dialog footer form head iframe menu nav noscript object script select style svg template textarea title".split())
-# Words of a class or id that declare an element to be no part of the article.
+# Whole classes or ids that declare an element to be no part of the article, with "_" written as "-".
 NOISE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer menu modal nav navbar "
-    "navigation newsletter notice popup promo related share sidebar social sponsored subscribe widget".split()
+    "navigation newsletter notice popup promo related share sidebar social sponsored subscribe widget "
+    "ad-banner ad-box ad-container ad-slot ad-unit ad-wrapper adsbygoogle banner-ad comment-body comment-form comment-list comment-respond "
+    "comments-area comments-section consent-banner cookie-banner cookie-bar cookie-consent cookie-notice disqus-thread footer-menu left-sidebar "
+    "main-menu main-nav main-navigation nav-bar nav-links nav-menu newsletter-form newsletter-signup page-footer post-comments post-navigation "
+    "related-articles related-links related-posts right-sidebar share-buttons share-links sidebar-left sidebar-right site-footer site-nav "
+    "site-navigation social-links social-share sponsored-content subscribe-form widget-area".split()
 )
+HEADER_NAMES = frozenset("header page-header site-header".split())
 # Starting one of these ends an open element of the same family.
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",), "body": ("head",)}
 SCOPES = frozenset("article aside body div dl footer form header html main nav ol section table td th ul".split())
 
 
+@dataclass(slots=True)
+class _Element:
+    """What an element declares about itself; its role also depends on the elements around and inside it."""
+
+    parent: int
+    path: str
+    noise_tag: bool = False
+    noise_name: bool = False
+    header_tag: bool = False
+    header_name: bool = False
+    content: bool = False
+    holds_article: bool = False
+
+
 class _Page(HTMLParser):
     """Blocks of text with the element that holds them, and the page's undeclared elements for the style tree."""
 
     def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, str]] = []  # tag, path, role: content, noise or undeclared
-        self.blocks: list[tuple[str, str, str]] = []  # path, role, text
+        self.open: list[tuple[str, int]] = []  # tag, place in elements
+        self.elements: list[_Element] = [_Element(0, "")]
+        self.found: list[tuple[int, str]] = []  # place in elements, text
         self.children: dict[str, list[str]] = {}
         self.text: list[str] = []
         self.feed(html)
         self.close()
         self._end_block()
-
-    def _here(self) -> tuple[str, str]:
-        return self.open[-1][1:] if self.open else ("", "")
+        roles = self._roles()
+        self.blocks = [(self.elements[at].path, roles[at], text) for at, text in self.found]  # path, role, text
+
+    def _roles(self) -> list[str]:
+        """Of every element: content, noise or, when undeclared, an empty text."""
+        roles = [""]
+        for e in self.elements[1:]:
+            role = roles[e.parent]
+            if role != "noise":
+                if e.noise_tag or (e.noise_name and not e.holds_article) or (
+                    role != "content" and (e.header_tag or (e.header_name and not e.holds_article))
+                ):
+                    role = "noise"
+                elif e.content:
+                    role = "content"
+            roles.append(role)
+        return roles
+
+    def _here(self) -> int:
+        return self.open[-1][1] if self.open else 0
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         self.text = []
         if text:
-            self.blocks.append((*self._here(), text))
+            self.found.append((self._here(), text))
 
     def _close(self, tags: tuple[str, ...], scopes: frozenset[str] = frozenset()) -> None:
         for k in range(len(self.open) - 1, -1, -1):
@@ -82,19 +122,22 @@ class _Page(HTMLParser):
             self._close(("p",), SCOPES)
         if tag in ENDS:
             self._close(ENDS[tag], SCOPES - set(ENDS[tag]))
-        path, role = self._here()
-        names = " ".join(value or "" for name, value in attrs if name in ("class", "id")).lower()
-        if role != "noise":
-            words = set(re.findall("[a-z]+", names))
-            if tag in NOISE_TAGS or words & NOISE_NAMES or (role != "content" and (tag == "header" or "header" in words)):
-                role = "noise"
-            elif tag in CONTENT_TAGS:
-                role = "content"
-        style = ".".join([tag, *sorted(names.split())])
+        parent = self._here()
+        path = self.elements[parent].path
+        names = " ".join(value or "" for name, value in attrs if name in ("class", "id")).lower().split()
+        declared = set() if tag in ROOT_TAGS else {name.replace("_", "-") for name in names}
+        style = ".".join([tag, *sorted(names)])
         if tag not in INLINE:
             self.children.setdefault(path, []).append(style)
             path = f"{path}>{style}"
-        self.open.append((tag, path, role))
+        element = _Element(parent, path, tag in NOISE_TAGS, not declared.isdisjoint(NOISE_NAMES), tag == "header", not declared.isdisjoint(HEADER_NAMES), tag in CONTENT_TAGS)
+        if element.content and not element.noise_name:
+            for _, at in reversed(self.open):
+                if self.elements[at].holds_article:
+                    break
+                self.elements[at].holds_article = True
+        self.open.append((tag, len(self.elements)))
+        self.elements.append(element)
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
