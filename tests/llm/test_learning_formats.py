@@ -83,6 +83,21 @@ def test_every_id_is_scored_once_whatever_the_batch():
     assert np.allclose(flat, expected, rtol=1e-4)
 
 
+def test_every_id_is_scored_with_half_a_window_before_it():
+    random = np.random.default_rng(2)
+    vocabulary = attention.Vocabulary.of_counts(np.arange(30.0))
+    parameters = attention.first_parameters() * 2
+    ids = random.integers(0, 30, 60)
+    score = lambda row: attention.log_probabilities(parameters, vocabulary, row, np.array([0, len(row)]))[0]
+    back = attention.WINDOW // 2
+    for at in range(back, len(ids)):
+        costs = []
+        for other in range(0, 30, 3):
+            row = np.concatenate([ids[: at - back], [other], ids[at - back + 1 : at + 1]])
+            costs.append(score(row) - score(row[:-1]))
+        assert max(costs) - min(costs) > 1e-3
+
+
 PAGE = (
     "<html><head><title>T</title><script>var a='</p>';</script></head><body><nav><a href=/>menu</a></nav><!-- x --><div class='ad'>buy</div>"
     "<article class=post><h1>Head &amp; more</h1><p>One\n <b>two<br><p>three&lt;&#33;<aside>side</aside><div class='cookie-notice'>ok?</div>"

@@ -13,9 +13,9 @@ from dataclasses import dataclass, field
 import numpy as np
 
 WINDOW = 16
-OVERLAP = 2
+OVERLAP = WINDOW // 2
 DIMENSIONS = 8
-CLASSES = 16
+CLASSES = 32
 # Ids that are frequent have an embedding of their own; the others share the rest of the table.
 OWN_EMBEDDINGS = 4096
 EMBEDDINGS = 5120
