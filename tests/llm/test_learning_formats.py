@@ -63,8 +63,20 @@ def test_attention_model_learns_from_every_text(spark):
     assert [r.ids for r in rows] == whole
     first = np.cumsum([0, *map(len, whole)])
     windows = np.concatenate(list(attention.training_windows(np.concatenate(whole), first, subwords.end, 7)))
-    predicted = [ids[: len(ids) // attention.WINDOW * attention.WINDOW] for ids in whole]
-    assert windows[:, 1:].ravel().tolist() == [i for ids in predicted for i in ids]
+    predicted = windows[:, 1:][windows[:, 1:] != attention.PADDING]
+    assert predicted.tolist() == [i for ids in whole for i in ids]
+
+
+def test_short_texts_are_learned_from_and_padding_is_not():
+    vocabulary = attention.Vocabulary.of_counts(np.arange(1.0, 31.0))
+    windows = next(attention.training_windows(np.array([3, 5, 29, 29]), np.array([0, 3, 4]), 29, 8))
+    assert windows[:, :5].tolist() == [[29, 3, 5, 29, -1], [29, 29, -1, -1, -1]]
+    trainer, other = (attention.Trainer(attention.first_parameters()) for _ in range(2))
+    trainer.learn(vocabulary, windows)
+    assert trainer.seen == 4
+    # A window's unused places have no gradient.
+    used = attention._parts(trainer.parameters - other.parameters)["places"]
+    assert np.any(used[:3]) and not np.any(used[3:])
 
 
 def test_every_id_is_scored_once_whatever_the_batch():

@@ -21,6 +21,10 @@ OWN_EMBEDDINGS = 4096
 EMBEDDINGS = 5120
 
 
+# Stands after a text's end in its last training window; nothing is learned from it.
+PADDING = -1
+
+
 @dataclass
 class Vocabulary:
     """Per subword id: its embedding, its class, and its log probability within the class. The last id marks a text's end."""
@@ -87,11 +91,12 @@ def _forward(p: dict[str, np.ndarray], inputs: np.ndarray) -> dict[str, np.ndarr
     return {"h": h, "q": q, "k": k, "v": v, "a": a, "o": o, "z": z}
 
 
-def _gradient(p: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
+def _gradient(p: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray, real: np.ndarray) -> np.ndarray:
+    """The gradient of the mean loss over the targets that are ``real``."""
     f = _forward(p, inputs)
     dz = f["z"] / f["z"].sum(-1, keepdims=True)
     dz[np.arange(len(inputs))[:, None], np.arange(WINDOW), targets] -= 1
-    dz /= targets.size
+    dz *= (real / real.sum(dtype=np.float32))[:, :, None]
     flat = lambda x: x.reshape(-1, x.shape[-1])
     do = dz @ p["output"].T
     da = do @ f["v"].transpose(0, 2, 1)
@@ -106,7 +111,7 @@ def _gradient(p: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray)
 
 @dataclass
 class Trainer:
-    """Adam over batches of windows; ``seen`` counts the windows."""
+    """Adam over batches of windows; ``seen`` counts the ids learned from."""
 
     parameters: np.ndarray
     rate: float = 0.02
@@ -116,9 +121,10 @@ class Trainer:
 
     def learn(self, vocabulary: Vocabulary, windows: np.ndarray) -> None:
         """One step on a batch of windows of ``WINDOW + 1`` ids."""
-        g = _gradient(_parts(self.parameters), vocabulary.embedding[windows[:, :-1]], vocabulary.group[windows[:, 1:]])
+        real = windows[:, 1:] != PADDING
+        g = _gradient(_parts(self.parameters), vocabulary.embedding[windows[:, :-1]], vocabulary.group[windows[:, 1:]], real)
         self.steps += 1
-        self.seen += len(windows)
+        self.seen += int(real.sum())
         self.moments = [0.9 * self.moments[0] + 0.1 * g, 0.99 * self.moments[1] + 0.01 * g * g]
         first, second = self.moments[0] / (1 - 0.9**self.steps), self.moments[1] / (1 - 0.99**self.steps)
         self.parameters = self.parameters - self.rate * first / (np.sqrt(second) + 1e-8)
@@ -128,14 +134,18 @@ def training_windows(ids: np.ndarray, first: np.ndarray, end: int, batch: int) -
     """Batches of windows of ``WINDOW + 1`` ids that cover texts, given one after another with their starts in ``first``.
 
     A window begins with the last id of the one before it, and a text's first
-    window with the end mark, so each id is predicted once.
+    window with the end mark, so each id is predicted once. A text's last
+    window is filled up with ``PADDING``.
     """
-    n_windows = np.diff(first) // WINDOW
+    sizes = np.diff(first)
+    n_windows = -(-sizes // WINDOW)
     text_of = np.repeat(np.arange(len(n_windows)), n_windows)
     start = (np.arange(len(text_of)) - (np.cumsum(n_windows) - n_windows)[text_of]) * WINDOW
     for at in range(0, len(text_of), batch):
+        text = text_of[at : at + batch, None]
         places = start[at : at + batch, None] + np.arange(WINDOW + 1)
-        yield np.where(places == 0, end, ids[np.maximum(first[text_of[at : at + batch], None] + places - 1, 0)])
+        windows = ids[np.clip(first[text] + places - 1, 0, len(ids) - 1)]
+        yield np.where(places == 0, end, np.where(places > sizes[text], PADDING, windows))
 
 
 def log_probabilities(parameters: np.ndarray, vocabulary: Vocabulary, ids: np.ndarray, first: np.ndarray, batch: int = 512) -> np.ndarray:
