@@ -66,8 +66,8 @@ def _parts(flat: np.ndarray) -> dict[str, np.ndarray]:
     return parts
 
 
-# Exponents are cut here, far above what training reaches, so that no sum overflows.
-LARGEST = np.float32(60)
+# Keeps the logarithm of a probability finite that is zero in single precision.
+TINY = np.float32(1e-30)
 FUTURE = np.triu(np.full((WINDOW, WINDOW), -1e9, dtype=np.float32), 1)
 
 
@@ -76,25 +76,28 @@ def _times(x: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     return (x.reshape(-1, x.shape[-1]) @ matrix).reshape(*x.shape[:-1], -1)
 
 
-def _forward(p: dict[str, np.ndarray], inputs: np.ndarray) -> dict[str, np.ndarray]:
-    """Attention and class weights ``z`` (not yet summing to one) for a batch of windows of embedding numbers."""
+def _softmax(x: np.ndarray) -> np.ndarray:
+    """Shares along the last axis, in place. The largest value becomes zero first, so that no sum overflows or vanishes."""
+    x -= x.max(-1, keepdims=True)
+    np.exp(x, out=x)
+    x /= x.sum(-1, keepdims=True)
+    return x
+
+
+def _forward(p: dict[str, np.ndarray], inputs: np.ndarray, start: int = 0) -> dict[str, np.ndarray]:
+    """Attention and class probabilities ``z`` for a batch of windows of embedding numbers, from place ``start`` of each window on."""
     h = p["ids"][inputs] + p["places"]
-    q, k, v = _times(h, p["query"] * DIMENSIONS**-0.5), _times(h, p["key"]), _times(h, p["value"])
-    a = q @ k.transpose(0, 2, 1)
-    a += FUTURE
-    np.exp(np.minimum(a, LARGEST, out=a), out=a)
-    a /= a.sum(-1, keepdims=True)
-    o = h + a @ v
-    z = _times(o, p["output"])
-    z += p["bias"]
-    np.exp(np.minimum(z, LARGEST, out=z), out=z)
-    return {"h": h, "q": q, "k": k, "v": v, "a": a, "o": o, "z": z}
+    asking = h[:, start:]
+    q, k, v = _times(asking, p["query"] * DIMENSIONS**-0.5), _times(h, p["key"]), _times(h, p["value"])
+    a = _softmax(q @ k.transpose(0, 2, 1) + FUTURE[start:])
+    o = asking + a @ v
+    return {"h": h, "q": q, "k": k, "v": v, "a": a, "o": o, "z": _softmax(_times(o, p["output"]) + p["bias"])}
 
 
 def _gradient(p: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray, real: np.ndarray) -> np.ndarray:
     """The gradient of the mean loss over the targets that are ``real``."""
     f = _forward(p, inputs)
-    dz = f["z"] / f["z"].sum(-1, keepdims=True)
+    dz = f["z"]
     dz[np.arange(len(inputs))[:, None], np.arange(WINDOW), targets] -= 1
     dz *= (real / real.sum(dtype=np.float32))[:, :, None]
     flat = lambda x: x.reshape(-1, x.shape[-1])
@@ -159,20 +162,19 @@ def log_probabilities(parameters: np.ndarray, vocabulary: Vocabulary, ids: np.nd
     p = _parts(parameters)
     step = WINDOW - OVERLAP
     sizes = np.diff(first)
-    n_windows = 1 + np.maximum(0, -(-(sizes - WINDOW) // step))
-    text_of = np.repeat(np.arange(len(sizes)), n_windows)
-    number = np.arange(len(text_of)) - (np.cumsum(n_windows) - n_windows)[text_of]
+    later = np.maximum(0, -(-(sizes - WINDOW) // step))
     embedding, group = vocabulary.embedding[ids], vocabulary.group[ids]
     totals = np.add.reduceat(vocabulary.within[ids].astype(np.float64), first[:-1])
     mark = vocabulary.embedding[-1]
-    for at in range(0, len(text_of), batch):
-        text, start = text_of[at : at + batch], number[at : at + batch] * step
-        places = start[:, None] + np.arange(WINDOW)
-        inside = places < sizes[text][:, None]
-        where = np.minimum(places, sizes[text][:, None] - 1) + first[text][:, None]
-        inputs = np.where(places == 0, mark, embedding[np.maximum(where - 1, 0)])
-        z = _forward(p, inputs)["z"]
-        chosen = np.log(np.take_along_axis(z, group[where][:, :, None], 2)[:, :, 0] / z.sum(-1))
-        fresh = inside & ((start == 0)[:, None] | (np.arange(WINDOW) >= OVERLAP))
-        totals += np.bincount(text, (chosen * fresh).sum(1), len(sizes))
+    text_of = np.repeat(np.arange(len(sizes)), later)
+    number = 1 + np.arange(len(text_of)) - (np.cumsum(later) - later)[text_of]
+    # A text's first window scores all its ids, the later ones only those behind the overlap.
+    for texts, starts, fresh in ((np.arange(len(sizes)), np.zeros(len(sizes), np.int64), 0), (text_of, number * step, OVERLAP)):
+        for at in range(0, len(texts), batch):
+            text, places = texts[at : at + batch], starts[at : at + batch, None] + np.arange(WINDOW)
+            last = sizes[text][:, None] - 1
+            where = np.minimum(places, last) + first[text][:, None]
+            z = _forward(p, np.where(places == 0, mark, embedding[np.maximum(where - 1, 0)]), fresh)["z"]
+            chosen = np.log(np.take_along_axis(z, group[where[:, fresh:]][:, :, None], 2)[:, :, 0] + TINY)
+            totals += np.bincount(text, (chosen * (places <= last)[:, fresh:]).sum(1), len(sizes))
     return totals

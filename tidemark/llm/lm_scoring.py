@@ -26,7 +26,7 @@ VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Words with at least one in this many of all tokens go to every task; there are no more than that of them.
 FREQUENT = 1 << 21
-BATCH = 64
+BATCH = 256
 ROUNDS = 2
 # Distinct words that a task gathers, or a worker remembers, before it starts afresh.
 MOST_WORDS = 1 << 19
