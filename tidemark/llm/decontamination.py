@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.tables import saved
-from tidemark.llm.words import ALPHANUMERIC, Words, mixed, word_hashes, word_runs
+from tidemark.llm.words import ALPHANUMERIC, Words, hash_bitmap, in_bitmap, mixed, word_hashes, word_runs
 
 SPAN = 10
 GRAM = 5
@@ -75,8 +75,7 @@ def fingerprints(text: Column, sizes: list[int], span: int = SPAN, gram: int = G
             for size in sizes:
                 kept, values = _kept_grams(words, hashes, size, span, gram)
                 if bitmap is not None and len(kept):
-                    slot = values & np.uint64(64 * len(bitmap) - 1)
-                    ok = (bitmap[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+                    ok = in_bitmap(bitmap, values)
                     kept, values = kept[ok], values[ok]
                 width, around = (gram, room) if size == span else (size, 0)
                 for p, h in zip(kept.tolist(), values.view(np.int64).tolist()):
@@ -100,18 +99,6 @@ def fingerprints(text: Column, sizes: list[int], span: int = SPAN, gram: int = G
     return F.arrow_udf(of_texts, PRINTS)(text)
 
 
-def _bitmap(prints: DataFrame, slots: int) -> np.ndarray:
-    """The set slots of all item fingerprints, gathered by bitwise aggregation; its size is fixed by ``slots``."""
-    slot = F.col("hash").bitwiseAND(F.lit(slots - 1))
-    rows = prints.groupBy(F.shiftright(slot, 6).alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(hash & 63 as int))")).alias("bits")
-    ).collect()
-    bitmap = np.zeros(slots // 64, dtype=np.int64)
-    for row in rows:
-        bitmap[row.word] = row.bits
-    return bitmap.view(np.uint64)
-
-
 def _agreeing(a: Column, b: Column, room: int) -> Column:
     """How many leading words of two arrays agree."""
     same = F.lit(0)
@@ -146,7 +133,7 @@ def passage_hits(
         .agg(F.collect_set("item").alias("items")),
         "item-fingerprints",
     )
-    bitmap = _bitmap(item_prints, slots)
+    bitmap = hash_bitmap(item_prints, slots)
     read = saved(
         documents.select(F.col(doc_id).alias("doc"), fingerprints(F.col(text), sizes, span, gram, bitmap).alias("found"))
         .select(F.monotonically_increasing_id().alias("row"), "doc", "found.n_words", "found.prints"),

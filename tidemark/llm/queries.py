@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontamination, html_text, licenses, lm_scoring, mixing, quality, secrets, simhash, urls
+from tidemark.llm import decontamination, html_text, licenses, lm_scoring, mixing, quality, ranked_search, secrets, simhash, urls
 from tidemark.sources.tables import read_table
 
 # Which sites to read: host, path and verdict.
@@ -96,3 +96,8 @@ def lm_score_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's score under two language models; every seventh document, by checksum of its id, is held out."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     return lm_scoring.lm_scores(read_table(spark, data_dir, "documents"), held_out)
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that are closest in wording to each benchmark item."""
+    return ranked_search.ranked(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

@@ -14,7 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = r"[ \t-\r]"
@@ -120,8 +120,35 @@ def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def word_hashes(words: Words) -> np.ndarray:
-    """A 64-bit hash of every word: equal words have equal hashes in every process."""
-    power, inverse = _powers(max(20, int(len(words.data)).bit_length()))
-    total = np.zeros(len(words.data) + 1, dtype=np.uint64)
-    np.cumsum((words.data.astype(np.uint64) + np.uint64(1)) * power[: len(words.data)], out=total[1:])
-    return mixed((total[words.end] - total[words.start]) * inverse[words.start])
+    """A 64-bit hash of every word: equal words have equal hashes in every process.
+
+    A run is hashed piece by piece, so a very long text needs little memory beside its own bytes.
+    """
+    hashes = np.empty(len(words.start), dtype=np.uint64)
+    at = 0
+    while at < len(hashes):
+        upto = max(at + 1, int(np.searchsorted(words.end, words.start[at] + RUN_BYTES, side="right")))
+        low, high = words.start[at], words.end[upto - 1]
+        power, inverse = _powers(max(20, int(high - low).bit_length()))
+        total = np.zeros(high - low + 1, dtype=np.uint64)
+        np.cumsum((words.data[low:high].astype(np.uint64) + np.uint64(1)) * power[: high - low], out=total[1:])
+        start, end = words.start[at:upto] - low, words.end[at:upto] - low
+        hashes[at:upto] = mixed((total[end] - total[start]) * inverse[start])
+        at = upto
+    return hashes
+
+
+def hash_bitmap(rows: DataFrame, slots: int) -> np.ndarray:
+    """The slots of all values of ``hash`` in ``rows``, gathered by bitwise aggregation; its size is fixed by ``slots`` (a power of two)."""
+    slot = F.col("hash").bitwiseAND(F.lit(slots - 1))
+    found = rows.groupBy(F.shiftright(slot, 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(hash & 63 as int))")).alias("bits")).collect()
+    bitmap = np.zeros(slots // 64, dtype=np.int64)
+    for row in found:
+        bitmap[row.word] = row.bits
+    return bitmap.view(np.uint64)
+
+
+def in_bitmap(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes fall into a slot of ``bitmap`` that is set: all that were put in, and few others."""
+    slot = hashes & np.uint64(64 * len(bitmap) - 1)
+    return (bitmap[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
