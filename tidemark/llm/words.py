@@ -74,8 +74,8 @@ def _string_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return offsets - offsets[0], body
 
 
-def word_runs(texts: pa.Array, word_bytes: np.ndarray, run_bytes: int = RUN_BYTES) -> Iterator[Words]:
-    """Split lower-cased ``texts`` into words, run by run, in order."""
+def word_runs(texts: pa.Array, word_bytes: np.ndarray, run_bytes: int = RUN_BYTES, lower: bool = True) -> Iterator[Words]:
+    """Split ``texts``, lower-cased unless ``lower`` is false, into words, run by run, in order."""
     if len(texts) == 0:
         return
     offsets, body = _string_buffers(texts)
@@ -83,7 +83,8 @@ def word_runs(texts: pa.Array, word_bytes: np.ndarray, run_bytes: int = RUN_BYTE
     while at < len(texts):
         upto = max(at + 1, int(np.searchsorted(offsets, offsets[at] + run_bytes, side="right")) - 1)
         ends = offsets[at : upto + 1] - offsets[at]
-        data = LOWER[body[offsets[at] : offsets[upto]]]
+        data = body[offsets[at] : offsets[upto]]
+        data = LOWER[data] if lower else data.copy()
         inside = word_bytes[data]
         opens, closes = inside.copy(), inside.copy()
         opens[1:] &= ~inside[:-1]
