@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontamination, html_text, licenses, lm_scoring, mixing, quality, ranked_search, secrets, simhash, urls
+from tidemark.llm import decontamination, html_text, licenses, lm_scoring, mixing, quality, ranked_search, secrets, simhash, toxicity, urls
 from tidemark.sources.tables import read_table
 
 # Which sites to read: host, path and verdict.
@@ -25,6 +25,9 @@ MIXTURE = {
 }
 MIXTURE_SHARE = 1.0
 
+# Documents with this score or more are predicted to be toxic.
+TOXIC_FROM = 0.7
+
 
 def licence_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that every document names, with the places of the phrases that name them."""
@@ -101,3 +104,10 @@ def lm_score_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 documents that are closest in wording to each benchmark item."""
     return ranked_search.ranked(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic; every third document, by checksum of its id, is held out from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    scored = toxicity.toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"), held_out)
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
