@@ -28,6 +28,21 @@ def _numbered(docs: DataFrame) -> DataFrame:
     return saved(docs.withColumn("_row", F.monotonically_increasing_id()), "corpus-rows")
 
 
+def _without(numbered: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``numbered`` without the rows whose numbers are in ``dropped``, and without the number.
+
+    The dropped rows are marked as single bits, 64 rows to a number. Spark can
+    therefore send them to where the texts are; texts are only exchanged when
+    even these marks are too large for that.
+    """
+    place = F.col("_row").bitwiseAND(63).cast("int")
+    group = F.shiftright("_row", 6).alias("_group")
+    marks = saved(dropped.groupBy(group).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place)).alias("_marks")), "corpus-dropped")
+    marked = F.call_function("shiftright", F.col("_marks"), place).bitwiseAND(1) == 1
+    columns = [c for c in numbered.columns if c != "_row"]
+    return numbered.withColumn("_group", F.shiftright("_row", 6)).join(marks, "_group", "left").where(~F.coalesce(marked, F.lit(False))).select(columns)
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of every group of near copies (a null id comes last).
 
@@ -37,15 +52,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     groups = simhash.near_duplicate_groups(numbered, doc_id="_row").select("_row", "component_id")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))["_row"]
     chosen = numbered.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first.alias("_row"))
-    return numbered.join(saved(chosen.select("_row"), "corpus-chosen"), "_row", "left_semi").select(docs.columns)
+    return _without(numbered, numbered.select("_row").join(chosen, "_row", "left_anti"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that share no passage with a benchmark item."""
     numbered = _numbered(docs)
     hits = decontamination.passage_hits(numbered, read_table(spark, sf_dir, "benchmark"), doc_id="_row")
-    leaks = saved(hits.where("n_hit > 0").select("_row"), "corpus-leaks")
-    return numbered.join(leaks, "_row", "left_anti").select(docs.columns)
+    return _without(numbered, hits.where("n_hit > 0").select("_row"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
