@@ -85,14 +85,14 @@ def test_backfill_equals_daily_runs(landing):
         assert have == want
 
 
-def test_backfill_starts_at_the_first_business_date(spark, data_root):
+def test_backfill_covers_every_day_since_the_first_arrival(spark, data_root):
     from tidemark.plans import landing as plans
 
     folder = f"{data_root}/sf0.01"
-    dates = [r.file_date for r in plans.file_business_dates(spark, folder).select("file_date").distinct().collect()]
+    arrived = spark.read.parquet(f"{folder}/landing_files.parquet").agg(F.date_format(F.min("last_modified"), "yyyyMMdd")).first()[0]
     days = {r.as_of for r in plans.precheck_backfill(spark, folder).select("as_of").distinct().collect()}
     first, last = (dt.datetime.strptime(d, "%Y%m%d") for d in (min(days), max(days)))
-    assert min(days) == min(d for d in dates if re.fullmatch(r"\d{4}(0[1-9]|1[0-2])(0[1-9]|1\d|2[0-8])", d))
+    assert min(days) == arrived
     assert len(days) == (last - first).days + 1 > 30
 
 

@@ -115,3 +115,15 @@ def test_range_steps_stop_at_the_last_step_before_end(spark):
     got = {r.t.replace(tzinfo=None).strftime("%H:%M"): r.total for r in mx.messages_in_range(samples, start, end, 60, "5 minutes").collect()}
     # b1: 1.0 until 12:02, then 2.0 from 12:03; b2's sample at 11:59 leaves the lookback after 12:03.
     assert got == {"12:00": 11.0, "12:01": 11.0, "12:02": 11.0, "12:03": 12.0, "12:04": 2.0, "12:05": 2.0}
+
+
+def test_jobs_on_tables_without_rows(spark, data_root, out_dir):
+    """Panels, gaps and arrivals of empty tables have no rows, or the row that an empty count calls for."""
+    from tidemark.plans import landing, metrics, streams
+
+    for name in ("metric_samples", "landing_files", "landing_zones", "naming_rules"):
+        rows = spark.read.parquet(f"{data_root}/odd/{name}.parquet")
+        (rows if name == "naming_rules" else rows.limit(0)).write.parquet(f"{out_dir}/{name}.parquet")
+    for job in (metrics.latest_samples, metrics.active_clusters, metrics.broker_dashboard, metrics.dashboard_range, metrics.stale_series, metrics.topics_by_messages,
+                landing.feed_delivery_gaps, landing.precheck_backfill, landing.late_delivery_alerts, landing.broker_state_at_arrival, streams.landing_arrival_stream):
+        assert job(spark, out_dir).count() == 0, job.__name__

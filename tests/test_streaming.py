@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.oracle import rows_of_spark
 from tidemark.operators import landing as ld
 from tidemark.operators import metrics as mx
-from tidemark.streaming import arrivals, replay, snapshots, state_table
+from tidemark.streaming import arrivals, replay, retries, snapshots, state_table
 from tidemark.streaming.common import parquet_stream
 
 
@@ -108,3 +108,24 @@ def test_state_table_follows_offsets_over_batches(spark, out_dir):
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 2).parquet(f"{out_dir}/in")
     table = state_table.run_state_table(stream, f"{out_dir}/changes", f"{out_dir}/ckpt")
     assert sorted((r.partition, r.msg_key, r.offset, r.payload) for r in table.collect()) == [(0, "back", 8, "null"), (0, "k", 5, "new"), (1, "", 1, "")]
+
+
+def test_clean_replay_in_any_order_of_arrival(spark, data_root, out_dir):
+    messages = spark.read.parquet(f"{data_root}/odd/topic_messages.parquet").where("topic = 'ledger.postings'")
+    # The busiest keys and payloads are made equal, so that retries run over the blocks' ends.
+    messages = messages.withColumn("payload", F.when(F.col("offset") % 7 < 4, "again").otherwise(F.col("payload"))).withColumn("msg_key", F.lit(None).cast("string"))
+    feed = _feed(messages, F.xxhash64("partition", "offset"), f"{out_dir}/feed", 4, last=2)
+    table, log, ckpt = f"{out_dir}/table", f"{out_dir}/log", f"{out_dir}/ckpt"
+    query = retries.start_clean_replay(parquet_stream(spark, feed, messages.schema, 1), "ledger.postings", table, log, ckpt, block_offsets=5)
+    query.processAllAvailable()
+    query.stop()
+    _feed(messages, F.xxhash64("partition", "offset"), feed, 4, first=3)
+    clean = retries.run_clean_replay(parquet_stream(spark, feed, messages.schema, 1), "ledger.postings", table, log, ckpt, block_offsets=5)
+    kept, last = set(), {}
+    for r in messages.orderBy("partition", "offset").collect():
+        if last.get(r.partition) != (r.msg_key, r.payload):
+            kept.add((r.partition, r.offset))
+        last[r.partition] = r.msg_key, r.payload
+    rows = clean.select("partition", "offset").collect()
+    assert len(rows) == len(kept) < messages.count() and {tuple(r) for r in rows} == kept
+    assert retries.read_clean_replay(spark, f"{out_dir}/none").count() == 0

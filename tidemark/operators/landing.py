@@ -24,10 +24,14 @@ def listing_date(files: DataFrame) -> Column:
     return files.select(utc_text(F.max("last_modified"), "yyyyMMdd")).scalar()
 
 
-def first_business_date(checked: DataFrame) -> Column:
-    """The earliest business date of matched files that is a calendar date, as ``yyyyMMdd`` (a scalar subquery)."""
-    day = F.try_to_date(F.when(F.col("rule").isNotNull(), F.col("file_date")), "yyyyMMdd")
-    return checked.select(F.date_format(F.min(day), "yyyyMMdd")).scalar()
+def read_listing_date(files: DataFrame) -> str:
+    """The listing's own date, read at once; an empty listing is as old as can be."""
+    return files.agg(utc_text(F.max("last_modified"), "yyyyMMdd")).first()[0] or "19700101"
+
+
+def first_arrival_date(files: DataFrame) -> Column:
+    """The UTC date of the listing's oldest object as ``yyyyMMdd`` (a scalar subquery)."""
+    return files.select(utc_text(F.min("last_modified"), "yyyyMMdd")).scalar()
 
 
 def as_of_column(files: DataFrame, as_of: str | None) -> Column:

@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators import broker_state, deliveries
 from tidemark.operators import landing as ld
 from tidemark.session import run_folder
 from tidemark.sources.tables import read_table, write_table
@@ -110,8 +111,8 @@ def precheck_backfill(
 ) -> DataFrame:
     """The daily pre-check for every day from ``start_date`` to ``end_date`` (both ``yyyyMMdd``, inclusive).
 
-    By default the range goes from the earliest business date in the listing
-    to the listing's own date.
+    By default the range goes from the day on which the first file arrived,
+    before which no daily check could have run, to the listing's own date.
     """
     land = Landing(spark, data_dir)
     checked = land.checked()
@@ -119,12 +120,30 @@ def precheck_backfill(
     if start_date is not None:
         start = F.lit(_day_text(start_date))
     else:
-        start = F.least(ld.first_business_date(checked), end)
+        start = F.least(ld.first_arrival_date(land.files), end)
     return ld.precheck_backfill(land.zones, checked, start, end)
 
 
 def feed_delivery_gaps(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Days on which a feed that had delivered before sent no file, as one row per gap."""
     land = Landing(spark, data_dir)
-    cutoff = as_of if as_of is not None else land.files.select(ld.listing_date(land.files)).first()[0]
+    cutoff = as_of if as_of is not None else ld.read_listing_date(land.files)
     return ld.delivery_gaps(land.checked(), F.lit(cutoff))
+
+
+def naming_rule_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A naming rule for every shape of name among the files that match no rule of their zone."""
+    land = Landing(spark, data_dir)
+    unmatched = land.checked().where(F.col("rule").isNull()).join(land.zones.select("zone", "rule_set"), "zone")
+    return deliveries.naming_rule_suggestions(unmatched)
+
+
+def late_delivery_alerts(spark: SparkSession, data_dir: str, slack_hours: float = 24) -> DataFrame:
+    """Deliveries that came clearly later than their feed had usually come until then."""
+    return deliveries.late_deliveries(Landing(spark, data_dir).checked(), slack_hours)
+
+
+def broker_state_at_arrival(spark: SparkSession, data_dir: str, lookback="1 day") -> DataFrame:
+    """How many monitored targets were up, down or had offline replicas when each landing file arrived."""
+    arrived = Landing(spark, data_dir).listing().select("zone", "object_key", "last_modified")
+    return broker_state.broker_state_at(arrived, "last_modified", read_table(spark, data_dir, "metric_samples"), lookback)

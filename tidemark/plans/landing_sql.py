@@ -106,7 +106,7 @@ all_batches AS (
 ),
 days AS (
   SELECT strftime(d, '%Y%m%d') AS as_of FROM range(
-    (SELECT least(min(CAST(try_strptime(file_date, '%Y%m%d') AS DATE)), CAST(strptime({AS_OF}, '%Y%m%d') AS DATE)) FROM checked WHERE rule IS NOT NULL),
+    (SELECT CAST(timezone('UTC', min(last_modified)) AS DATE) FROM landing_files),
     CAST(strptime({AS_OF}, '%Y%m%d') AS DATE) + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)
 ),
 zone_status AS (
@@ -125,7 +125,40 @@ SELECT zone, file_date, count(*) AS n_files, min(last_modified) AS first_arrival
 FROM checked WHERE rule IS NOT NULL AND file_date <= {AS_OF}
 GROUP BY zone, file_date"""
 
+LATE_DELIVERY_ALERTS_SQL = f"""WITH {CHECKED_CTE},
+deliveries AS (
+  SELECT zone, rule, file_date, min(last_modified) AS arrived_at,
+         (epoch_us(min(last_modified)) - epoch_us(try_strptime(file_date, '%Y%m%d'))) / 3600000000.0 AS lag_hours
+  FROM checked WHERE rule IS NOT NULL AND regexp_full_match(file_date, '[0-9]{{8}}') AND try_strptime(file_date, '%Y%m%d') IS NOT NULL
+  GROUP BY zone, rule, file_date
+),
+judged AS (
+  SELECT a.zone, a.rule, a.file_date, a.arrived_at, a.lag_hours, median(b.lag_hours) AS usual_hours
+  FROM deliveries a JOIN deliveries b ON b.zone = a.zone AND b.rule = a.rule AND b.arrived_at < a.arrived_at
+  GROUP BY ALL
+)
+SELECT * FROM judged WHERE lag_hours > usual_hours + 24"""
+
+BROKER_STATE_AT_ARRIVAL_SQL = f"""WITH {CHECKED_CTE},
+points AS (
+  SELECT metric, coalesce(job, '?') || chr(1) || coalesce(cluster, '?') || chr(1) || coalesce(instance, '?') || chr(1) || coalesce(topic, '?') AS series,
+         ts, max(value) AS value
+  FROM metric_samples WHERE value IS NOT NULL AND (metric = 'up' OR (metric = 'kafka_server_ReplicaManager_Value' AND name = 'OfflineReplicaCount'))
+  GROUP BY ALL
+),
+asked AS (SELECT t.last_modified, s.metric, s.series FROM (SELECT DISTINCT last_modified FROM listing) t, (SELECT DISTINCT metric, series FROM points) s),
+state AS (
+  SELECT a.last_modified, a.metric, p.value FROM asked a ASOF JOIN points p ON p.metric = a.metric AND p.series = a.series AND a.last_modified >= p.ts
+  WHERE p.ts > a.last_modified - INTERVAL 1 DAY
+)
+SELECT l.zone, l.object_key, l.last_modified, count(*) FILTER (WHERE s.metric = 'up' AND s.value = 1) AS n_up,
+       count(*) FILTER (WHERE s.metric = 'up' AND s.value = 0) AS n_down,
+       count(*) FILTER (WHERE s.metric <> 'up' AND s.value > 0 AND NOT isnan(s.value)) AS n_offline
+FROM listing l LEFT JOIN state s ON s.last_modified = l.last_modified GROUP BY l.zone, l.object_key, l.last_modified"""
+
 ORACLE_SQL = {
+    "late_delivery_alerts": LATE_DELIVERY_ALERTS_SQL,
+    "broker_state_at_arrival": BROKER_STATE_AT_ARRIVAL_SQL,
     "zone_arrival_lag": ZONE_ARRIVAL_LAG_SQL,
     "landing_listing": LANDING_LISTING_SQL,
     "file_rule_match": FILE_RULE_MATCH_SQL,

@@ -26,8 +26,8 @@ def samples_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def newest_sample_time(samples: DataFrame) -> dt.datetime:
-    """The newest sample time (one aggregate over the ts column), exact and independent of time zones."""
-    micros = samples.agg(F.unix_micros(F.max("ts"))).first()[0]
+    """The newest sample time (one aggregate over the ts column), exact and independent of time zones; 1970 without samples."""
+    micros = samples.agg(F.unix_micros(F.max("ts"))).first()[0] or 0
     return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
 
 

@@ -5,7 +5,10 @@ from __future__ import annotations
 import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidemark.functions.text import strip_space
+from tidemark.operators import extracts, joinable
 from tidemark.operators import reconcile as rc
 from tidemark.session import run_folder
 from tidemark.sinks.csv_files import NULL_MARKER, csv_sink, read_csv_text, read_csv_typed
@@ -19,6 +22,10 @@ COLUMN_TYPES = {
 }
 
 
+# Tables whose columns are compared to find what they can be joined by.
+JOINED_TABLES = ("customer", "supplier", "part", "nation", "region", "orders", "lineitem", "account_records")
+
+
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "account_records")
 
@@ -82,3 +89,23 @@ def record_type_extracts(spark: SparkSession, data_dir: str, tags=COLUMN_TYPES,
         kind: write_table(columns, f"{folder}/intermediate-{kind}-extract") for kind, columns in rc.record_type_columns(_records(spark, data_dir), tags).items()
     }
     return written[rec_type]
+
+
+def typed_account_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the extract with real dates and numbers; records whose date or rate can't be read go to a quarantine as they came."""
+    folder = run_folder(spark, "typed-account-load", out_dir)
+    source = _records(spark, data_dir)
+    read = write_table(extracts.typed_accounts(source), f"{folder}/read")
+    read.where("not readable").select(source.columns).write.mode("overwrite").parquet(f"{folder}/quarantine")
+    typed = {"opened": F.col("opened_date"), "rate": F.col("rate_number"), "currency": F.upper(strip_space(F.col("currency")))}
+    return write_table(read.where("readable").select([typed.get(c, F.col(c)).alias(c) for c in source.columns]), f"{folder}/accounts")
+
+
+def extract_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls, blanks, distinct values and bounds of every column of the extract, per record type."""
+    return extracts.quality_profile(_records(spark, data_dir))
+
+
+def joinable_columns(spark: SparkSession, data_dir: str, tables=JOINED_TABLES) -> DataFrame:
+    """Columns of different tables that hold the same values."""
+    return joinable.joinable_columns({name: read_table(spark, data_dir, name) for name in tables})

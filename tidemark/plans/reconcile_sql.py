@@ -33,7 +33,43 @@ INFER_COLUMN_TYPES_SQL = "\nUNION ALL\n".join(
 )
 
 
+SPACE = r"\t\n\x0b\f\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+
+
+def _stripped(column: str) -> str:
+    return f"regexp_replace({column}, '^[{SPACE}]+|[{SPACE}]+$', '', 'g')"
+
+
+TYPED_ACCOUNT_LOAD_SQL = f"""WITH cells AS (
+  SELECT *, CASE WHEN lower({_stripped('opened')}) NOT IN ('', 'n/a') THEN {_stripped('opened')} END AS day,
+         CASE WHEN lower({_stripped('rate')}) NOT IN ('', 'n/a') THEN {_stripped('rate')} END AS number
+  FROM (SELECT DISTINCT * FROM account_records) r
+),
+read AS (
+  SELECT *, CAST(CASE WHEN regexp_full_match(day, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_strptime(day, '%Y-%m-%d')
+                 WHEN regexp_full_match(day, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') THEN try_strptime(day, '%d/%m/%Y') END AS DATE) AS day_read,
+         CASE WHEN regexp_full_match(number, '[+-]?[0-9]+(\\.[0-9]+)?') THEN CAST(number AS DOUBLE) END AS number_read
+  FROM cells
+)
+SELECT record_id, rec_type, acct_id, branch, day_read AS opened, number_read AS rate, value, upper({_stripped('currency')}) AS currency, status, note
+FROM read WHERE (day IS NULL OR day_read IS NOT NULL) AND (number IS NULL OR number_read IS NOT NULL)"""
+
+
+def _profile(column: str, is_number: bool) -> str:
+    blank = "0" if is_number else f"count(*) FILTER (WHERE {_stripped(column)} = '')"
+    bound = lambda f: f"{f}(CAST({column} AS DOUBLE)) FILTER (WHERE NOT isnan(CAST({column} AS DOUBLE)))" if is_number else "CAST(NULL AS DOUBLE)"
+    return f"""SELECT rec_type, '{column}' AS column_name, count(*) AS n_rows, count(*) - count({column}) AS n_null, {blank} AS n_blank,
+  count(DISTINCT {column}) AS n_distinct, {bound('min')} AS least, {bound('max')} AS greatest FROM account_records GROUP BY rec_type"""
+
+
+EXTRACT_QUALITY_PROFILE_SQL = " UNION ALL ".join(
+    _profile(column, column in ("record_id", "value"))
+    for column in ("record_id", "acct_id", "branch", "opened", "rate", "value", "currency", "status", "note")
+)
+
 ORACLE_SQL = {
+    "typed_account_load": TYPED_ACCOUNT_LOAD_SQL,
+    "extract_quality_profile": EXTRACT_QUALITY_PROFILE_SQL,
     "common_columns": COMMON_COLUMNS_SQL,
     "value_filter": VALUE_FILTER_SQL,
     "record_reconcile_load": RECORD_RECONCILE_LOAD_SQL,

@@ -11,9 +11,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import landing as ld
+from tidemark.operators import topics
 from tidemark.session import shared_root
-from tidemark.sources.tables import read_table
-from tidemark.streaming import arrivals, replay, snapshots, state_table
+from tidemark.sources.tables import read_table, write_table
+from tidemark.streaming import arrivals, replay, retries, snapshots, state_table
 from tidemark.streaming.common import parquet_stream
 
 DEFAULT_TOPIC = "ledger.postings"
@@ -51,6 +52,36 @@ def topic_replay(
     return replay.run_replay(messages, topic, f"{folder}/table", f"{folder}/checkpoint")
 
 
+def _clean_replay(spark: SparkSession, data_dir: str, topic: str, folder: str) -> DataFrame:
+    return retries.run_clean_replay(_stream(spark, data_dir, "topic_messages"), topic, f"{folder}/table", f"{folder}/log", f"{folder}/checkpoint")
+
+
+def replay_without_retries(
+    spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC, out_dir: str | None = None, run_name: str | None = None
+) -> DataFrame:
+    """Every message of one topic but the copies that producer retries left, from ``topic_messages`` read as a stream."""
+    return _clean_replay(spark, data_dir, topic, _folder(spark, "clean-replay", out_dir, run_name))
+
+
+def posting_totals(
+    spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC, out_dir: str | None = None, run_name: str | None = None
+) -> DataFrame:
+    """Daily totals per account and currency of a topic's postings, retries left out.
+
+    Messages that are no postings go to a quarantine. A resumed run takes in the
+    new messages and brings both tables up to date.
+    """
+    folder = _folder(spark, "posting-totals", out_dir, run_name)
+    read = topics.postings(_clean_replay(spark, data_dir, topic, folder))
+    read.where("not readable").select(*replay.MESSAGE_COLUMNS).write.mode("overwrite").parquet(f"{folder}/quarantine")
+    return write_table(topics.daily_totals(read.where("readable")), f"{folder}/totals")
+
+
+def busiest_message_keys(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The message keys that carry most of each topic's traffic."""
+    return topics.busiest_keys(read_table(spark, data_dir, "topic_messages"), k)
+
+
 def topic_state_table(spark: SparkSession, data_dir: str, out_dir: str | None = None, run_name: str | None = None) -> DataFrame:
     """The current value of every key of the compacted topics in ``topic_messages``, read as a stream."""
     folder = _folder(spark, "topic-state", out_dir, run_name)
@@ -67,7 +98,7 @@ def landing_arrival_stream(
     """
     folder = _folder(spark, "landing-arrivals", out_dir, run_name)
     files = read_table(spark, data_dir, "landing_files")
-    cutoff = as_of if as_of is not None else files.select(ld.listing_date(files)).first()[0]
+    cutoff = as_of if as_of is not None else ld.read_listing_date(files)
     return arrivals.run_arrivals(
         _stream(spark, data_dir, "landing_files"),
         read_table(spark, data_dir, "landing_zones"),
