@@ -1,7 +1,6 @@
 """The hand-worked landing case: rules, dates, batches, report and gate. File names are made up."""
 
 import datetime as dt
-import re
 
 import pytest
 from pyspark.sql import functions as F

@@ -1,5 +1,6 @@
 """Type inference, the CSV round trip and the load job. Account values are made up for the tests."""
 
+import datetime as dt
 import math
 
 from tidemark.operators import reconcile as rc
@@ -77,3 +78,17 @@ def test_record_type_extracts_keep_every_row(spark, data_root, out_dir):
     for kind, columns in {9004: ["value"], 9005: ["opened", "rate"], 9019: ["note"]}.items():
         written = spark.read.parquet(f"{out_dir}/record-type-extracts/intermediate-{kind}-extract")
         assert written.columns == columns and written.count() == records.count() == extract.count()
+
+
+def test_typed_accounts_read_or_reject_cells(spark):
+    """Made-up cells: what they are read as, or that their record is not readable."""
+    from tidemark.operators.extracts import typed_accounts
+
+    day = dt.date(2024, 2, 29)
+    cases = [
+        ("2024-02-29", "1.5", day, 1.5, True), (" 29/02/2024 ", "+07", day, 7.0, True), ("", "N/A", None, None, True), (None, None, None, None, True),
+        ("2023-02-29", "1", None, 1.0, False), ("29/2/2024", "1", None, 1.0, False), ("n/a", "1.", None, None, False), ("n/a", "1e3", None, None, False),
+    ]
+    records = spark.createDataFrame([(k, a, b) for k, (a, b, *_) in enumerate(cases)] * 2, "record_id long, opened string, rate string")
+    rows = typed_accounts(records).orderBy("record_id").collect()
+    assert [(r.opened_date, r.rate_number, r.readable) for r in rows] == [tuple(c[2:]) for c in cases]
