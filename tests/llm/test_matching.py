@@ -122,6 +122,47 @@ def test_budgets_go_to_siblings_first(spark):
     assert share(2000, {}) == {"1": 100, "2": 890, "3": 10, "4": 1000}
     assert share(99_999, {}) == {"1": 100, "2": 1000, "3": 10, "4": 10_000}
     assert share(900, {"domain": {"b": 0.0}}) == {"1": 100, "2": 790, "3": 10, "4": 0}
+    # Room below a weight of zero is none: the other domain gets what "a" cannot use.
+    assert share(2000, {"source": {"2": 0.0}}) == {"1": 100, "2": 0, "3": 10, "4": 1890}
+
+
+def plain_budgets(leaves, budget, weights, depth=0):
+    """The budget of every leaf, shared out child by child: full children leave, the rest share again."""
+    if depth == 3:
+        return {leaves[0][2]: budget}
+    weight = lambda level, value: weights.get(level, {}).get(value, 1.0)
+    levels = ("domain", "lang", "source")
+    usable = lambda leaf: all(weight(level, value) > 0 for level, value in zip(levels, leaf))
+    families = {}
+    for leaf in leaves:
+        families.setdefault(leaf[depth], []).append(leaf)
+    room = {name: sum(leaf[3] for leaf in family if usable(leaf)) for name, family in families.items()}
+    given, open_children, left = dict.fromkeys(families, 0.0), {n for n in families if room[n]}, budget
+    while open_children:
+        total = sum(weight(levels[depth], n) for n in open_children)
+        full = {n for n in open_children if room[n] <= left * weight(levels[depth], n) / total + 1e-9}
+        for name in full or open_children:
+            given[name] = room[name] if full else left * weight(levels[depth], name) / total
+        left -= sum(room[n] for n in full)
+        open_children = open_children - full if full else set()
+    return {leaf: b for name, family in families.items() for leaf, b in plain_budgets(family, given[name], weights, depth + 1).items()}
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_budgets_equal_a_plain_distribution(spark, seed):
+    rng = random.Random(seed)
+    leaves = [(rng.choice("ab"), rng.choice("xyz"), str(k), rng.randrange(1, 5000)) for k in range(15)]
+    weights = {"domain": {"a": 2.5}, "lang": {"x": 3.0, "z": 0.0}, "source": {str(k): rng.choice([0.0, 0.5, 4.0]) for k in range(8)}}
+    budget = rng.randrange(1000, 30_000)
+    table = spark.createDataFrame(leaves, "domain string, lang string, source string, tokens long")
+    found = {r.source: r.budget for r in mixing.budgets(table, ["domain", "lang", "source"], budget, weights, 1).collect()}
+    assert found == pytest.approx(plain_budgets(leaves, budget, weights), abs=1e-6)
+
+
+def test_mixture_keeps_columns_of_any_name(spark):
+    docs = documents(spark, ["a b", "c"]).withColumns({n: F.lit("mine") for n in ("_id", "_lang", "_times", "__slice")})
+    rows = mixing.mix(docs, {"lang": F.col("lang")}, {})
+    assert rows.columns == [*docs.columns, "epoch"] and rows.where("_id = 'mine' and _lang = 'mine'").count() == 2
 
 
 def test_mixture_takes_whole_epochs_and_a_prefix(spark):

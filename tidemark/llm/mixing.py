@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import saved
+from tidemark.llm.tables import saved, spare_prefix
 from tidemark.llm.words import spaced_words
 
 MAX_EPOCHS = 4
@@ -32,11 +32,13 @@ def budgets(leaves: DataFrame, levels: list[str], budget: float, weights: Mappin
     more than ``max_epochs`` times its tokens, and the budgets add up to
     ``budget`` unless the whole tree is used up.
     """
+    # What lies below a weight of zero, at any level, is no room for its ancestors either.
+    weighed = F.least(*(_weight(level, weights).cast("double") for level in levels), F.lit(1.0)) > 0
+    rooms = leaves.withColumn("room", F.when(weighed, F.col("tokens") * F.lit(max_epochs)).otherwise(0).cast("double"))
     above = None
     for depth, level in enumerate(levels, 1):
         parents, path = levels[: depth - 1], levels[:depth]
-        nodes = leaves.groupBy(*path).agg((F.sum("tokens") * max_epochs).alias("room")).withColumn("weight", _weight(level, weights).cast("double"))
-        nodes = nodes.withColumn("room", F.when(F.col("weight") > 0, F.col("room")).otherwise(0).cast("double"))
+        nodes = rooms.groupBy(*path).agg(F.sum("room").alias("room")).withColumn("weight", _weight(level, weights).cast("double"))
         nodes = nodes.join(above, parents) if above is not None else nodes.withColumn("share", F.lit(float(budget)))
         family = Window.partitionBy(*parents)
         order = family.orderBy(F.when(F.col("weight") > 0, F.col("room") / F.col("weight")).otherwise(0.0), level)
@@ -51,9 +53,9 @@ def budgets(leaves: DataFrame, levels: list[str], budget: float, weights: Mappin
     return leaves.join(above.withColumnRenamed("share", "budget"), levels)
 
 
-def _order(seed: int, epoch: Column) -> Column:
+def _order(doc_id: str, seed: int, epoch: Column) -> Column:
     """A document's place in an epoch: a seeded hash of its id, as spread out as random numbers."""
-    return F.xxhash64(F.col("_id"), F.lit(seed), epoch.cast("int"))
+    return F.xxhash64(F.col(doc_id), F.lit(seed), epoch.cast("int"))
 
 
 def mix(
@@ -67,24 +69,25 @@ def mix(
     of all words. A source's budget is met to within one document. Texts
     without words cost nothing and come with the prefix that holds them. Rows
     that repeat an id have the same place, so they are taken together. An
-    ``epoch`` column in the input is replaced.
+    ``epoch`` column in the input is replaced; all others stay, whatever their names.
     """
-    names = [f"_{n}" for n in levels]
-    keyed = documents.withColumn("_id", F.col(doc_id)).withColumns(
-        {n: F.coalesce(c.cast("string"), F.lit("")) for n, c in zip(names, levels.values())}
-    )
-    read = saved(keyed.select("_id", *names, F.size(spaced_words(F.col(text))).alias("tokens")), "mixing-documents")
+    own = spare_prefix(documents)
+    level_names = {n: f"{own}level_{n}" for n in levels}
+    names = list(level_names.values())
+    whole, rest, end, last_slice, taken = (f"{own}{n}" for n in ("epochs", "rest", "end", "slice", "times"))
+    keyed = documents.withColumns({level_names[n]: F.coalesce(c.cast("string"), F.lit("")) for n, c in levels.items()})
+    read = saved(keyed.select(F.col(doc_id).alias("id"), *names, F.size(spaced_words(F.col(text))).alias("tokens")), "mixing-documents")
     leaves = read.groupBy(*names).agg(F.sum("tokens").alias("tokens"))
     total = read.agg(F.sum("tokens")).first()[0] or 0
-    plan = budgets(leaves, names, share * total, {f"_{n}": w for n, w in weights.items()}, max_epochs)
+    plan = budgets(leaves, names, share * total, {level_names[n]: w for n, w in weights.items() if n in level_names}, max_epochs)
     epochs = F.coalesce(F.floor(F.col("budget") / F.nullif(F.col("tokens"), F.lit(0)) + 1e-9), F.lit(0)).cast("int")
     plan = saved(
-        plan.select(*names, epochs.alias("_epochs"), F.greatest(F.lit(0.0), F.col("budget") - epochs * F.col("tokens")).alias("_rest")),
+        plan.select(*names, epochs.alias(whole), F.greatest(F.lit(0.0), F.col("budget") - epochs * F.col("tokens")).alias(rest)),
         "mixing-plan",
     )
     # The place where a source's last, partial epoch ends: sums of 4096 slices find the slice, its own rows the place.
-    placed = read.join(plan, names).withColumn("place", _order(seed, F.col("_epochs"))).withColumn("slice", F.shiftright("place", 52))
-    slices = placed.groupBy(*names, "slice").agg(F.sum("tokens").alias("n"), F.first("_rest").alias("rest"))
+    placed = read.join(plan, names).withColumn("place", _order("id", seed, F.col(whole))).withColumn("slice", F.shiftright("place", 52))
+    slices = placed.groupBy(*names, "slice").agg(F.sum("tokens").alias("n"), F.first(rest).alias("rest"))
     before = F.coalesce(F.sum("n").over(Window.partitionBy(*names).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     last = (
         slices.withColumn("before", before).where(F.col("before") <= F.col("rest"))
@@ -92,15 +95,15 @@ def mix(
     )
     upto = F.col("before") + F.sum("tokens").over(Window.partitionBy(*names, "slice").orderBy("place"))
     ends = placed.join(last, [*names, "slice"]).withColumn("upto", upto).groupBy(*names).agg(
-        F.max(F.when(F.col("upto") <= F.col("_rest"), F.col("place"))).alias("_end"), F.min("slice").alias("_slice")
+        F.max(F.when(F.col("upto") <= F.col(rest), F.col("place"))).alias(end), F.min("slice").alias(last_slice)
     )
     cuts = saved(plan.join(ends, names, "left"), "mixing-cuts")
-    place = _order(seed, F.col("_epochs"))
-    within = (F.shiftright(place, 52) < F.col("_slice")) | (place <= F.col("_end"))
-    times = F.col("_epochs") + F.when(within, 1).otherwise(0)
+    place = _order(doc_id, seed, F.col(whole))
+    within = (F.shiftright(place, 52) < F.col(last_slice)) | (place <= F.col(end))
+    times = F.col(whole) + F.when(within, 1).otherwise(0)
     return (
         keyed.join(cuts, names)
-        .withColumn("_times", times).where("_times > 0")
-        .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("_times") - 1)))
-        .drop("_id", "_times", "_epochs", "_rest", "_end", "_slice", *names)
+        .withColumn(taken, times).where(F.col(taken) > 0)
+        .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col(taken) - 1)))
+        .drop(taken, whole, rest, end, last_slice, *names)
     )

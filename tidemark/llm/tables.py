@@ -15,3 +15,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     optimizer knows the table's real size when it picks a join.
     """
     return write_table(df, run_folder(df.sparkSession, name))
+
+
+def spare_prefix(df: DataFrame) -> str:
+    """A prefix that no column of ``df`` starts with, for columns that an operator adds and drops again."""
+    prefix = "_"
+    while any(name.startswith(prefix) for name in df.columns):
+        prefix += "_"
+    return prefix
