@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -9,7 +10,7 @@ from tests.oracle import rows_of_spark
 from tidemark.operators import landing as ld
 from tidemark.operators import metrics as mx
 from tidemark.streaming import arrivals, replay, retries, snapshots, state_table
-from tidemark.streaming.common import parquet_stream
+from tidemark.streaming.common import parquet_stream, read_changes, run_until_caught_up, write_changes
 
 
 def _feed(df, order_col, folder, parts, first=1, last=None):
@@ -110,6 +111,36 @@ def test_state_table_follows_offsets_over_batches(spark, out_dir):
     assert sorted((r.partition, r.msg_key, r.offset, r.payload) for r in table.collect()) == [(0, "back", 8, "null"), (0, "k", 5, "new"), (1, "", 1, "")]
 
 
+def test_folded_state_table_equals_one_batch(spark, data_root, out_dir):
+    messages = spark.read.parquet(f"{data_root}/odd/topic_messages.parquet")
+    feed, changes = _feed(messages, F.xxhash64("partition", "offset"), f"{out_dir}/feed", 7), f"{out_dir}/changes"
+    run_until_caught_up(state_table.start_state_table(parquet_stream(spark, feed, messages.schema, 1), changes, f"{out_dir}/ckpt", fold_every=3))
+    keyed = messages.where("topic like '%.state' and msg_key is not null")
+    expected = state_table.newest_per_key(keyed).where("payload is not null")
+    assert rows_of_spark(state_table.read_state_table(spark, changes)) == rows_of_spark(expected)
+    # Seven batches: the base stands for the first six, and the last is read beside it.
+    assert {r.batch_id for r in read_changes(spark, changes).select("batch_id").distinct().collect()} == {5, 6}
+    assert sorted(os.listdir(f"{changes}-base")) == ["upto=2", "upto=5"]
+
+
+def test_a_stop_while_folding_loses_nothing(spark, out_dir):
+    newest = lambda log: log.groupBy("k").agg(F.max_by("v", "batch_id").alias("v"))
+    change = lambda n: spark.createDataFrame([(n % 3, n), (7, n)], "k int, v int")
+
+    def stopped(log):
+        raise RuntimeError("stopped")
+
+    for n in range(10):
+        if n in (3, 7):
+            with pytest.raises(RuntimeError):
+                write_changes(change(n), f"{out_dir}/log", n, stopped, 4)
+            assert {r.k: r.v for r in newest(read_changes(spark, f"{out_dir}/log")).collect()}[7] == n
+        write_changes(change(n), f"{out_dir}/log", n, newest, 4)
+        write_changes(change(n), f"{out_dir}/log", n, newest, 4)
+    assert {r.k: r.v for r in newest(read_changes(spark, f"{out_dir}/log")).collect()} == {0: 9, 1: 7, 2: 8, 7: 9}
+    assert read_changes(spark, f"{out_dir}/log").select("batch_id").distinct().count() == 3
+
+
 def test_clean_replay_in_any_order_of_arrival(spark, data_root, out_dir):
     messages = spark.read.parquet(f"{data_root}/odd/topic_messages.parquet").where("topic = 'ledger.postings'")
     # The busiest keys and payloads are made equal, so that retries run over the blocks' ends.

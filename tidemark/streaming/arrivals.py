@@ -4,8 +4,8 @@ Each micro-batch of listing rows is matched against the zones and naming
 rules (both small and static) and written to a log, divided by a hash of zone
 and business date. Only the (zone, business date) batches the micro-batch touches are
 recomputed, from the parts of the log that hold them, and their new state is
-written to a state changelog folder for the micro-batch. Every write
-replaces its own folder, so a retried micro-batch leaves one copy. Objects
+written to a state changelog folder for the micro-batch (old ones are folded
+into a base table). Every write replaces its own folder, so a retried micro-batch leaves one copy. Objects
 listed again are counted once because the recompute takes distinct object
 keys; the state table is the newest entry of each batch.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import landing as ld
-from tidemark.streaming.common import run_until_caught_up
+from tidemark.streaming.common import FOLD_EVERY, read_changes, run_until_caught_up, write_changes
 
 LOG_PARTS = 256
 LOG_SCHEMA = (
@@ -36,6 +36,7 @@ def start_arrivals(
     state_path: str,
     checkpoint_path: str,
     available_now: bool = True,
+    fold_every: int = FOLD_EVERY,
 ):
     spark = listing_stream.sparkSession
 
@@ -53,7 +54,7 @@ def start_arrivals(
             .dropDuplicates(["zone", "object_key"])
         )
         state = ld.complete_batches(ld.batches(seen, F.lit(as_of)))
-        state.write.mode("overwrite").parquet(f"{state_path}/batch_id={batch_id}")
+        write_changes(state.select(STATE_COLUMNS), state_path, batch_id, newest_state, fold_every)
 
     writer = listing_stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="60 seconds")
@@ -63,18 +64,22 @@ def start_arrivals(
 STATE_SCHEMA = "zone string, file_date string, n_files bigint, expected_count int, n_rules bigint, accepted boolean"
 
 
+def newest_state(log: DataFrame) -> DataFrame:
+    """The newest entry of each batch of files in a changelog."""
+    newest = log.groupBy("zone", "file_date").agg(
+        F.max_by(F.struct("n_files", "expected_count", "n_rules", "accepted"), "batch_id").alias("_s")
+    )
+    return newest.select("zone", "file_date", *[F.col(f"_s.{c}").alias(c) for c in STATE_COLUMNS[2:]])
+
+
 def read_state(spark: SparkSession, state_path: str) -> DataFrame:
     """The current state table: the newest entry of each batch (empty before any state is written)."""
     try:
-        log = spark.read.schema(f"{STATE_SCHEMA}, batch_id long").parquet(state_path)
+        return newest_state(read_changes(spark, state_path, STATE_SCHEMA))
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], STATE_SCHEMA)
-    newest = log.groupBy("zone", "file_date").agg(
-        F.max_by(F.struct("n_files", "expected_count", "n_rules", "accepted"), "batch_id").alias("_s")
-    )
-    return newest.select("zone", "file_date", *[F.col(f"_s.{c}").alias(c) for c in STATE_COLUMNS[2:]])
 
 
 def run_arrivals(listing_stream, zones, rules, as_of, log_path, state_path, checkpoint_path) -> DataFrame:
