@@ -29,6 +29,47 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
+# Names that texts give to licences, as words; "X" is read in "licensed under the X" and similar openings.
+NAMES = {
+    "mit license": "mit",
+    "apache license 2 0": "apache-2",
+    "apache 2 0 license": "apache-2",
+    "bsd license": "bsd",
+    "isc license": "isc",
+    "zlib license": "zlib",
+    "gnu general public license v2": "gpl-2",
+    "gnu general public license version 2": "gpl-2",
+    "gnu general public license v3": "gpl-3",
+    "gnu general public license version 3": "gpl-3",
+    "gnu affero general public license": "agpl",
+    "gnu lesser general public license": "lgpl",
+    "mozilla public license": "mpl-2",
+    "eclipse public license": "epl",
+}
+OPENINGS = ("under the", "under the terms of the", "under terms of the")
+
+# Identifiers as they stand after "SPDX-License-Identifier:", as words.
+IDENTIFIERS = {
+    "mit": "mit",
+    "apache 2 0": "apache-2",
+    "bsd 2 clause": "bsd",
+    "bsd 3 clause": "bsd",
+    "gpl 2 0": "gpl-2",
+    "gpl 3 0": "gpl-3",
+    "agpl 3 0": "agpl",
+    "lgpl 2 1": "lgpl",
+    "lgpl 3 0": "lgpl",
+    "mpl 2 0": "mpl-2",
+    "epl 1 0": "epl",
+    "epl 2 0": "epl",
+    "isc": "isc",
+    "zlib": "zlib",
+    "unlicense": "unlicense",
+    "cc0 1 0": "cc0",
+    "cc by 4 0": "cc-by",
+    "cc by sa 4 0": "cc-by-sa",
+}
+
 # Openings of licence notices: label, wording, and phrases of which one must stand in full.
 TEMPLATES = (
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
@@ -44,6 +85,14 @@ TEMPLATES = (
     ("gpl-3", "this work is licensed under the gnu general public license version 3", ("general public license version 3",)),
     ("lgpl", "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general "
              "public license as published by the free software foundation", ("gnu lesser general public license",)),
+    ("agpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu affero general public "
+             "license as published by the free software foundation", ("gnu affero general public license",)),
+    ("epl", "this program and the accompanying materials are made available under the terms of the eclipse public license",
+     ("terms of the eclipse public license",)),
+    ("zlib", "this software is provided as is without any express or implied warranty in no event will the authors be held liable for "
+             "any damages arising from the use of this software", ("in no event will the authors be held liable",)),
+    ("cc0", "to the extent possible under law the author has waived all copyright and related or neighboring rights to this work",
+     ("waived all copyright and related or neighboring rights",)),
     ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0",
      ("mozilla public license v 2", "mozilla public license version 2")),
     ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
@@ -63,27 +112,37 @@ AGREEMENT = 0.5
 RARE_SHARE = 0.3
 
 
+def _short_forms() -> dict[str, str]:
+    named = {f"{opening} {name}": label for opening in OPENINGS for name, label in NAMES.items()}
+    return named | {f"spdx license identifier {name}": label for name, label in IDENTIFIERS.items()}
+
+
 class _Index:
-    """Word postings of the phrases and templates, keyed by word hash."""
+    """Word postings of the phrases, short forms and notices, keyed by word hash.
+
+    Phrases and short forms come first; they must stand in full.
+    """
 
     def __init__(self, phrases: Mapping[str, str]) -> None:
-        texts = [*phrases, *(text for _, text, _ in TEMPLATES)]
+        short = _short_forms()
+        texts = [*phrases, *short, *(text for _, text, _ in TEMPLATES)]
         self.words = [self._hashes(text) for text in texts]
-        self.labels = [*phrases.values(), *(label for label, _, _ in TEMPLATES)]
-        self.phrases = len(phrases)
+        self.labels = [*phrases.values(), *short.values(), *(label for label, _, _ in TEMPLATES)]
+        self.phrases, self.exact = len(phrases), len(phrases) + len(short)
         self.mandatory = [[self._hashes(p) for p in keys] for _, _, keys in TEMPLATES]
         seen = Counter(w for words in self.words for w in set(words.tolist()))
+        noticed = Counter(w for words in self.words[self.exact :] for w in set(words.tolist()))
         idf = {w: math.log((1 + len(texts)) / n) for w, n in seen.items()}
         self.postings: dict[int, list[tuple[int, int, float]]] = defaultdict(list)
         self.total = []
         for t, words in enumerate(self.words):
             values = words.tolist()
-            if t < self.phrases:
+            if t < self.exact:
                 place = max(range(len(values)), key=lambda k: idf[values[k]])
                 self.postings[values[place]].append((t, place, 0.0))
                 self.total.append(0.0)
                 continue
-            rare = [(k, w) for k, w in enumerate(values) if seen[w] <= RARE_SHARE * len(texts)]
+            rare = [(k, w) for k, w in enumerate(values) if noticed[w] <= RARE_SHARE * len(TEMPLATES)]
             for k, w in rare:
                 self.postings[w].append((t, k, idf[w]))
             self.total.append(sum(idf[w] for _, w in rare))
@@ -98,23 +157,24 @@ class _Index:
         near = hashes[max(0, start - 5) : max(0, start + len(self.words[template]) + 5)]
         return any(
             np.array_equal(near[k : k + len(phrase)], phrase)
-            for phrase in self.mandatory[template - self.phrases]
+            for phrase in self.mandatory[template - self.exact]
             for k in np.flatnonzero(near == phrase[0])
         )
 
     def scan(self, hashes: np.ndarray, places: np.ndarray) -> dict:
         """Phrases and templates of one text, given its word hashes and the places of its rare licence words."""
-        base: set[tuple[int, int]] = set()
+        exact: set[tuple[int, int]] = set()
         starts: dict[tuple[int, int], float] = defaultdict(float)
         for place in places.tolist():
             for t, k, weight in self.postings[int(hashes[place])]:
                 start = place - k
-                if t >= self.phrases:
+                if t >= self.exact:
                     starts[t, start] += weight
                 elif start >= 0 and np.array_equal(hashes[start : start + len(self.words[t])], self.words[t]):
-                    base.add((start, t))
+                    exact.add((start, t))
+        base = [(start, t) for start, t in exact if t < self.phrases]
         named = {self.labels[t] for _, t in base}
-        labels, score = set(named), 1.0 if base else 0.0
+        labels, score = {self.labels[t] for _, t in exact}, 1.0 if exact else 0.0
         for (t, start), weight in starts.items():
             agreement = weight / self.total[t]
             if agreement >= AGREEMENT and self._verified(hashes, t, start):
@@ -132,8 +192,8 @@ def licence_scan(text: Column, phrases: Mapping[str, str] = PHRASES) -> Column:
 
     ``n_words``; ``n_base``, ``first_word`` and ``last_word``: number, first
     and last start (in words) of the ``phrases``; ``base_labels``: their
-    labels; ``labels``: these and the labels of licence notices; ``score``: 1
-    for a phrase, else the best agreement with a notice, else 0. Labels are
+    labels; ``labels``: these and the labels of licence names, SPDX identifiers
+    and licence notices; ``score``: 1 for a phrase, name or identifier, else the best agreement with a notice, else 0. Labels are
     distinct, sorted and comma-joined. Null and empty texts have no words, no
     labels and null places.
     """
