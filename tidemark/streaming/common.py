@@ -63,7 +63,8 @@ def write_changes(changes: DataFrame, path: str, batch_id: int, newest: Callable
     ``changes``. A base counts only once its one-row note under
     ``<path>-folds`` is written, so a stop in between leaves the old base in
     force, and the repeated micro-batch writes the new one again. Folded
-    micro-batches and old bases are no longer read; they may be deleted.
+    micro-batches and old bases are no longer read; they may be deleted, but
+    for the newest micro-batch, which tells the columns.
     """
     spark = changes.sparkSession
     changes.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
