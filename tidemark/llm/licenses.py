@@ -1,10 +1,12 @@
 """Licence notices in texts, found through a positional index of rare licence words.
 
-The index posts every word of the licence templates with its place, and the
-words' inverse document frequency over the templates. A text looks up only its
-rare licence words. Each posting proposes where the template would start; the
-template whose rare words agree best on one start is a candidate, and counts
-only when one of its mandatory phrases stands in full near that start. Short
+The index posts the rarest words of the licence templates with their places.
+Rarity is inverse document frequency: one pass over the texts counts how many
+hold each licence word. A text looks up only these words, and each posting
+proposes where its template would start. A template is a candidate when enough
+of its words stand at their places from there, and counts only when one of its
+mandatory phrases stands in full near that start. The rarest word of each
+mandatory phrase is always looked up, so no such notice is missed. Short
 phrases are templates too: they are looked up by their rarest word and
 verified word by word, so all their places are found.
 """
@@ -13,11 +15,11 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.words import ALPHANUMERIC, Words, word_hashes, word_runs
@@ -106,10 +108,10 @@ TEMPLATES = (
      ("creative commons attribution sharealike",)),
 )
 
-# A template is reported when this share of its rare words, by weight, agrees on one start.
+# A template is a candidate when this share of its words agrees on one start.
 AGREEMENT = 0.5
-# Words found in more than this share of the templates are too common to look up.
-RARE_SHARE = 0.3
+# The share of a template's distinct words, rarest first, that texts look up.
+LOOKED_UP = 0.5
 
 
 def _short_forms() -> dict[str, str]:
@@ -120,38 +122,45 @@ def _short_forms() -> dict[str, str]:
 class _Index:
     """Word postings of the phrases, short forms and notices, keyed by word hash.
 
-    Phrases and short forms come first; they must stand in full.
+    Phrases and short forms come first; they must stand in full. ``holding``
+    is the number of texts that hold each word, out of ``n_texts``.
     """
 
-    def __init__(self, phrases: Mapping[str, str]) -> None:
+    def __init__(self, phrases: Mapping[str, str], holding: Mapping[int, int], n_texts: int) -> None:
         short = _short_forms()
         texts = [*phrases, *short, *(text for _, text, _ in TEMPLATES)]
         self.words = [self._hashes(text) for text in texts]
         self.labels = [*phrases.values(), *short.values(), *(label for label, _, _ in TEMPLATES)]
         self.phrases, self.exact = len(phrases), len(phrases) + len(short)
         self.mandatory = [[self._hashes(p) for p in keys] for _, _, keys in TEMPLATES]
+        # The licence texts count as documents too, so that a word's rarity is known in a small corpus.
         seen = Counter(w for words in self.words for w in set(words.tolist()))
-        noticed = Counter(w for words in self.words[self.exact :] for w in set(words.tolist()))
-        idf = {w: math.log((1 + len(texts)) / n) for w, n in seen.items()}
-        self.postings: dict[int, list[tuple[int, int, float]]] = defaultdict(list)
-        self.total = []
+        idf = {w: math.log((1 + n_texts + len(texts)) / (n + holding.get(w, 0))) for w, n in seen.items()}
+        self.postings: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for t, words in enumerate(self.words):
             values = words.tolist()
             if t < self.exact:
-                place = max(range(len(values)), key=lambda k: idf[values[k]])
-                self.postings[values[place]].append((t, place, 0.0))
-                self.total.append(0.0)
-                continue
-            rare = [(k, w) for k, w in enumerate(values) if noticed[w] <= RARE_SHARE * len(TEMPLATES)]
-            for k, w in rare:
-                self.postings[w].append((t, k, idf[w]))
-            self.total.append(sum(idf[w] for _, w in rare))
+                looked_up = {max(values, key=idf.get)}
+            else:
+                by_rarity = sorted(set(values), key=lambda w: -idf[w])
+                looked_up = set(by_rarity[: math.ceil(LOOKED_UP * len(by_rarity))])
+                looked_up |= {max((w for w in phrase.tolist() if w in idf), key=idf.get) for phrase in self.mandatory[t - self.exact]}
+            for k, w in enumerate(values):
+                if w in looked_up:
+                    self.postings[w].append((t, k))
         self.rare = np.sort(np.array(list(self.postings), dtype=np.uint64))
+        self.vocabulary = np.sort(np.array(list(seen), dtype=np.uint64))
 
     @staticmethod
     def _hashes(text: str) -> np.ndarray:
         return word_hashes(next(word_runs(pa.array([text]), ALPHANUMERIC)))
 
+    def _agreement(self, hashes: np.ndarray, template: int, start: int) -> float:
+        """The share of a template's words that stand at their places when it starts at ``start``, perhaps before the text."""
+        words = self.words[template][max(0, -start) :]
+        there = hashes[max(0, start) : max(0, start) + len(words)]
+        return np.count_nonzero(there == words[: len(there)]) / len(self.words[template])
+
     def _verified(self, hashes: np.ndarray, template: int, start: int) -> bool:
         """Whether a mandatory phrase stands in the stretch that the template would cover."""
         near = hashes[max(0, start - 5) : max(0, start + len(self.words[template]) + 5)]
@@ -162,24 +171,24 @@ class _Index:
         )
 
     def scan(self, hashes: np.ndarray, places: np.ndarray) -> dict:
-        """Phrases and templates of one text, given its word hashes and the places of its rare licence words."""
+        """Phrases and templates of one text, given its word hashes and the places of the words that it looks up."""
         exact: set[tuple[int, int]] = set()
-        starts: dict[tuple[int, int], float] = defaultdict(float)
+        proposed: set[tuple[int, int]] = set()
         for place in places.tolist():
-            for t, k, weight in self.postings[int(hashes[place])]:
+            for t, k in self.postings[int(hashes[place])]:
                 start = place - k
                 if t >= self.exact:
-                    starts[t, start] += weight
+                    proposed.add((start, t))
                 elif start >= 0 and np.array_equal(hashes[start : start + len(self.words[t])], self.words[t]):
                     exact.add((start, t))
         base = [(start, t) for start, t in exact if t < self.phrases]
         named = {self.labels[t] for _, t in base}
         labels, score = {self.labels[t] for _, t in exact}, 1.0 if exact else 0.0
-        for (t, start), weight in starts.items():
-            agreement = weight / self.total[t]
+        for start, t in proposed:
+            agreement = self._agreement(hashes, t, start)
             if agreement >= AGREEMENT and self._verified(hashes, t, start):
                 labels.add(self.labels[t])
-                score = max(score, min(1.0, agreement))
+                score = max(score, agreement)
         return {"n_base": len(base), "first_word": min(base)[0] if base else None, "last_word": max(base)[0] if base else None,
                 "base_labels": ",".join(sorted(named)), "labels": ",".join(sorted(labels)), "score": score}
 
@@ -187,19 +196,46 @@ class _Index:
 FOUND = "n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double"
 
 
-def licence_scan(text: Column, phrases: Mapping[str, str] = PHRASES) -> Column:
-    """The licences named in every text, as a struct.
+def _word_frequencies(texts: DataFrame, phrases: Mapping[str, str]) -> tuple[dict[int, int], int]:
+    """In how many of the texts (the only column) each licence word stands, by word hash, and the number of texts.
+
+    The result has one entry per word of the licence templates, a few hundred at any number of texts.
+    """
+    wanted = _Index(phrases, {}, 0).vocabulary
+
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        holding, n_texts = np.zeros(len(wanted), np.int64), 0
+        for batch in batches:
+            n_texts += batch.num_rows
+            for words in word_runs(batch.column(0), ALPHANUMERIC):
+                hashes = word_hashes(words)
+                slot = np.minimum(np.searchsorted(wanted, hashes), len(wanted) - 1)
+                places = np.flatnonzero(wanted[slot] == hashes)
+                text = np.searchsorted(words.first, places, side="right")
+                # One number per pair of text and word, so that repeats within a text count once.
+                holding += np.bincount(np.unique(text * len(wanted) + slot[places]) % len(wanted), minlength=len(wanted))
+        columns = [pa.array(np.append(wanted.view(np.int64), 0)), pa.array(np.append(np.zeros(len(wanted), bool), True)), pa.array(np.append(holding, n_texts))]
+        yield pa.RecordBatch.from_arrays(columns, ["word", "is_total", "n"])
+
+    counts = texts.mapInArrow(of_task, "word long, is_total boolean, n long").groupBy("word", "is_total").agg(F.sum("n").alias("n")).collect()
+    return {r.word % (1 << 64): r.n for r in counts if not r.is_total}, sum(r.n for r in counts if r.is_total)
+
+
+def licence_scan(documents: DataFrame, text: str = "text", into: str = "licences", phrases: Mapping[str, str] = PHRASES) -> DataFrame:
+    """``documents`` with a struct column ``into``: the licences named in every text.
 
     ``n_words``; ``n_base``, ``first_word`` and ``last_word``: number, first
     and last start (in words) of the ``phrases``; ``base_labels``: their
     labels; ``labels``: these and the labels of licence names, SPDX identifiers
     and licence notices; ``score``: 1 for a phrase, name or identifier, else the best agreement with a notice, else 0. Labels are
     distinct, sorted and comma-joined. Null and empty texts have no words, no
-    labels and null places.
+    labels and null places. Other columns and repeated rows stay; a column
+    named ``into`` is replaced.
     """
+    holding, n_texts = _word_frequencies(documents.select(text), phrases)
 
     def of_texts(texts: pa.Array) -> pa.Array:
-        index = _Index(phrases)
+        index = _Index(phrases, holding, n_texts)
         none = {"n_base": 0, "first_word": None, "last_word": None, "base_labels": "", "labels": "", "score": 0.0}
         rows = []
         for words in word_runs(texts, ALPHANUMERIC):
@@ -208,7 +244,7 @@ def licence_scan(text: Column, phrases: Mapping[str, str] = PHRASES) -> Column:
                   for name, kind in (field.split() for field in FOUND.split(", "))]
         return pa.array(rows, pa.struct(fields))
 
-    return F.arrow_udf(of_texts, FOUND)(text)
+    return documents.withColumn(into, F.arrow_udf(of_texts, FOUND)(F.col(text)))
 
 
 def _scan_run(index: _Index, words: Words, none: dict) -> list[dict]:

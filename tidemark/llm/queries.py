@@ -31,8 +31,8 @@ TOXIC_FROM = 0.7
 
 def licence_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that every document names, with the places of the phrases that name them."""
-    documents = read_table(spark, data_dir, "documents")
-    return documents.select("doc_id", licenses.licence_scan(F.col("text")).alias("found")).select("doc_id", "found.*")
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return licenses.licence_scan(documents).select("doc_id", "licences.*")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
