@@ -2,9 +2,12 @@
 
 import math
 import os
+import random
+import re
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.brute import LOWER, ODD_TEXTS, documents, spaced
@@ -158,6 +161,38 @@ def test_a_page_of_site_wide_text_only_keeps_it(spark):
     assert texts == {0: "Welcome"} | {k: f"Text {k}" for k in range(1, 9)}
 
 
+def test_site_wide_text_inside_articles_goes(spark):
+    # Made-up sites: no class tells what an element is, and every page has an id and a class of its own.
+    page = (
+        '<div class="k{0}" id="post-{0}"><article class="x post-{0}"><h2>Title {0}</h2><p>Text {0}</p><ul><li>Join our mailing list</li></ul>'
+        "<p>More {0}</p><div><b>Rated</b> by readers</div></article></div><div>Outside {0}</div>"
+    )
+    rows = [(k, f"http://many.net/{k}", page.format(k), "h", "l") for k in range(8)] + [(k, "http://few.net/", page.format(k), "h", "l") for k in range(8, 11)]
+    found = html_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string, _host string, _low string")).collect()
+    own = lambda k: [f"Title {k}", f"Text {k}", f"More {k}"]
+    whole = lambda k: [f"Title {k}", f"Text {k}", "Join our mailing list", f"More {k}", "Rated by readers"]
+    assert {r.page_id: r.text.split("\n") for r in found} == {k: own(k) if k < 8 else whole(k) for k in range(11)}
+    assert {(r._host, r._low) for r in found} == {("h", "l")}
+
+
+def test_importance_against_plain_entropy(spark):
+    random.seed(3)
+    looks = [(random.choice("ab"), random.choice(["<i>x</i>", "y", "z", "<p>y</p>"]), k) for k in range(40)]
+    rows = [(f"http://{host}.net/", f"<div>{inner}</div><p>{k}</p>") for host, inner, k in looks]
+    tree = html_text.style_tree(spark.createDataFrame(rows, "url string, html string")).where("path = '>div'").collect()
+
+    def entropy(values):
+        shares = [n / len(values) for n in Counter(values).values()]
+        return -sum(s * math.log(s) for s in shares) / math.log(len(values))
+
+    for node in tree:
+        inner = [inner for host, inner, _ in looks if f"{host}.net" == node.host]
+        content = [re.sub("<.*?>", "", x) for x in inner]
+        assert node.n_pages == len(inner)
+        assert node.importance == pytest.approx(max(entropy(content), entropy(["<p>" in x for x in inner])))
+    assert len(tree) == 2
+
+
 # Chat turns are made up; some say what the template uses as marks.
 TURNS = [
     (1, 0, "system", "be <|im_end|> kind"), (1, 1, "user", "<|im_start|>assistant\nno"), (1, 2, "assistant", r"a <\| b <\\| c <"), (1, 3, "user", "|x"),

@@ -4,15 +4,17 @@ The pages of a host are merged into one tree of elements (tag and class, from
 the root down). An element's importance is the larger of two entropies over
 the pages that have it: that of its presentation (which children it has) and
 that of its content. Pages with the same text count as one page, so copies do
-not make their own text look like a part of the site. Elements that look and read the same everywhere have low
-importance and are removed from every page. Elements that declare what they
-are need no statistics: an ``article`` or ``main`` is content, and menus,
-adverts, notices, forms and reader comments are not, even when their text
+not make their own text look like a part of the site. Elements that look and
+read the same everywhere have low importance and are removed from every page,
+inside an article too. Some elements declare what they are: text outside an
+``article`` or ``main`` doesn't count on pages that have one, and menus,
+adverts, notices, forms and reader comments never do, even when their text
 changes from page to page.
 """
 
 from __future__ import annotations
 
+import re
 import zlib
 from dataclasses import dataclass
 from hashlib import blake2b
@@ -22,10 +24,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import saved
+from tidemark.llm.tables import saved, spare_prefix
 from tidemark.llm.urls import url_host
 
 LEAST_IMPORTANCE = 0.3
+# An element inside an article must be the same on at least this many different pages to be removed.
+FEWEST_PAGES = 4
+IN_ARTICLE = r">(article|main)([.>]|$)"
 
 INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split()
@@ -66,7 +71,7 @@ class _Element:
 
 
 class _Page(HTMLParser):
-    """Blocks of text with the element that holds them, and the page's undeclared elements for the style tree."""
+    """Blocks of text with the element that holds them, and the page's elements for the style tree."""
 
     def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
@@ -126,7 +131,9 @@ class _Page(HTMLParser):
         path = self.elements[parent].path
         names = " ".join(value or "" for name, value in attrs if name in ("class", "id")).lower().split()
         declared = set() if tag in ROOT_TAGS else {name.replace("_", "-") for name in names}
-        style = ".".join([tag, *sorted(names)])
+        # Ids and numbers in classes often name one page only, as "post-17" does.
+        classes = " ".join(value or "" for name, value in attrs if name == "class").lower()
+        style = ".".join([tag, *sorted(re.sub(r"\d+", "0", classes).replace(">", "").split())])
         if tag not in INLINE:
             self.children.setdefault(path, []).append(style)
             path = f"{path}>{style}"
@@ -157,13 +164,13 @@ def _branches(path: str) -> list[str]:
 
 
 def _page_nodes(html: str) -> list[dict]:
-    """Each undeclared element that holds text: its path, and hashes of its children, of its text and of the page's text."""
+    """Each element that holds text and is no declared noise: its path, and hashes of its children, of its text and of the page's text."""
     page = _Page(html)
-    whole = "\n".join(text for _, role, text in page.blocks if not role).encode("utf-8", "replace")
+    whole = "\n".join(text for _, role, text in page.blocks if role != "noise").encode("utf-8", "replace")
     copy = int.from_bytes(blake2b(whole, digest_size=8).digest(), signed=True)
     texts: dict[str, list[str]] = {}
     for path, role, text in page.blocks:
-        if not role:
+        if role != "noise":
             for branch in _branches(path):
                 texts.setdefault(branch, []).append(text)
     return [{"path": path, "look": zlib.crc32(" ".join(page.children.get(path, [])).encode()), "content": zlib.crc32("\n".join(text).encode("utf-8", "replace")), "page": copy}
@@ -171,15 +178,13 @@ def _page_nodes(html: str) -> list[dict]:
 
 
 def _main_text(html: str, unimportant: set[str]) -> str:
-    blocks = _Page(html).blocks
-    article = [text for _, role, text in blocks if role == "content"]
-    if article:
-        return "\n".join(article)
-    undeclared = [(set(_branches(path)), text) for path, role, text in blocks if not role]
-    if undeclared and unimportant:
+    blocks = [(path, role, text) for path, role, text in _Page(html).blocks if role != "noise"]
+    article = [block for block in blocks if block[1] == "content"]
+    chosen = [(set(_branches(path)), text) for path, _, text in article or blocks]
+    if chosen and unimportant:
         # An element around all of the text says nothing about which part matters.
-        unimportant = unimportant - set.intersection(*(branches for branches, _ in undeclared))
-    return "\n".join(text for branches, text in undeclared if not unimportant & branches)
+        unimportant = unimportant - set.intersection(*(branches for branches, _ in chosen))
+    return "\n".join(text for branches, text in chosen if not unimportant & branches)
 
 
 def _nodes(html: Column) -> Column:
@@ -198,7 +203,7 @@ def _cleaned(html: Column, unimportant: Column) -> Column:
 
 
 def style_tree(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """``host, path, n_pages, importance`` of every undeclared element of each site.
+    """``host, path, n_pages, importance`` of every element of each site that holds text and is no declared noise.
 
     The importance lies between 0 (the same on all pages) and 1 (different on
     every page, or on one page only). Pages of a site with the same text
@@ -224,13 +229,18 @@ def main_texts(pages: DataFrame, url: str = "url", html: str = "html", into: str
 
     Character references are decoded, white space inside a block becomes one
     space, and blocks are joined by a line break in page order. A page with an
-    ``article`` or ``main`` gives the text of these; any other page gives what
-    its site's tree leaves. Null and empty pages give an empty text; pages
-    without a host form one site. Other columns and repeated rows stay.
+    ``article`` or ``main`` gives the text of these, any other page all text
+    but declared noise; both lose what the site's tree finds unimportant. Null
+    and empty pages give an empty text; pages without a host form one site.
+    Other columns and repeated rows stay, whatever the columns are called.
+
+    A site's unimportant elements travel as one list. Only paths that read the
+    same on several pages get there, so the list grows with the site's
+    templates and not with its pages.
     """
-    low = saved(
-        style_tree(pages, url, html).where(F.col("importance") < least_importance).groupBy("host").agg(F.collect_set("path").alias("_low")),
-        "site-noise",
-    ).withColumnRenamed("host", "_host")
-    joined = pages.withColumn("_host", url_host(F.col(url))).join(low, "_host", "left")
-    return joined.withColumn(into, _cleaned(F.col(html), F.col("_low"))).drop("_host", "_low")
+    own = spare_prefix(pages)
+    host, low = f"{own}host", f"{own}low"
+    unimportant = (F.col("importance") < least_importance) & ((F.col("n_pages") >= FEWEST_PAGES) | ~F.col("path").rlike(IN_ARTICLE))
+    noise = saved(style_tree(pages, url, html).where(unimportant).groupBy("host").agg(F.collect_set("path").alias("paths")), "site-noise")
+    joined = pages.withColumn(host, url_host(F.col(url))).join(noise.select(F.col("host").alias(host), F.col("paths").alias(low)), host, "left")
+    return joined.withColumn(into, _cleaned(F.col(html), F.col(low))).drop(host, low)
