@@ -1,6 +1,7 @@
 """Near copies, benchmark passages, URL rules and mixing against plain Python."""
 
 import random
+import re
 
 import pytest
 import xxhash
@@ -115,6 +116,28 @@ def test_url_rules(spark):
     assert {r.url: (r.host, r.path, r.rule, r.verdict) for r in rows} == addresses
 
 
+def plain_verdict(url, rules):
+    host, path = "", ""
+    if "://" in (url or ""):
+        host, path = re.fullmatch(r"([^/?#]*)([^?#]*).*", url.split("://", 1)[1], re.DOTALL).groups()
+        host = host.translate(LOWER)
+    fitting = [(len(h + p), len(h), v == "block", h + p, v) for h, p, v in rules if ("." + host).endswith("." + h) and path.startswith(p)]
+    return (host, path, *(max(fitting)[3:] if fitting else (None, "allow")))
+
+
+def test_url_rules_against_a_plain_loop(spark):
+    random.seed(11)
+    host = lambda most: ".".join(random.choices(["a", "b", "net", "org"], k=random.randint(1, most)))
+    path = lambda most: "".join("/" + part for part in random.choices(["x", "y", "en", ""], k=random.randint(0, most)))
+    rules = sorted({(host(3), path(2).rstrip("/") + "/"): random.choice(["allow", "block"]) for _ in range(60)}.items())
+    rules = [(h, p, verdict) for (h, p), verdict in rules]
+    addresses = [f"http://{host(4)}{path(4)}{random.choice(['', '/', '?q=/en/', '#/x/'])}" for _ in range(600)] + ["://", "a/b", "http:///x/", "x://NET/En/"]
+    pages = spark.createDataFrame([(url, 1, 2) for url in addresses], "url string, _folder int, _decision int")
+    rows = urls.judged(pages, spark.createDataFrame(rules, "host string, path string, verdict string")).collect()
+    assert len(rows) == len(addresses)
+    assert [tuple(r)[1:] for r in rows] == [(1, 2, *plain_verdict(r.url, rules)) for r in rows]
+
+
 def test_budgets_go_to_siblings_first(spark):
     leaves = [("a", "x", "1", 100), ("a", "x", "2", 1000), ("a", "y", "3", 10), ("b", "x", "4", 10_000)]
     table = spark.createDataFrame(leaves, "domain string, lang string, source string, tokens long")

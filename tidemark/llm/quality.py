@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.tables import spare_prefix
 from tidemark.llm.words import spaced_words
 
 
@@ -33,14 +34,18 @@ RULES = (
     Rule("repeated_lines", 3, lambda q: (q["n_lines"] >= 4) & (2 * q["n_dup_lines"] > q["n_lines"])),
     Rule("word_length", 4, lambda q: (q["word_chars"] < 2 * q["n_words"]) | (q["word_chars"] > 20 * q["n_words"])),
     Rule("exclamations", 5, lambda q: 10 * q["n_exclamations"] > 3 * q["n_words"]),
+    Rule("no_words", 6, lambda q: q["n_words"] == 0),
 )
 
 # Versioned policies: the names of the rules that reject a document.
 POLICIES = {
     1: ("few_words", "repeated_phrases"),
     2: ("few_words", "repeated_phrases", "symbols", "repeated_lines", "word_length", "exclamations"),
+    # For training corpora, where a short text is as good as a long one.
+    3: ("no_words", "repeated_phrases", "symbols", "repeated_lines", "word_length", "exclamations"),
 }
 LATEST = 2
+CORPUS = 3
 
 # A window's place takes the low 30 bits of a sort key: a text of 2 GB has fewer words.
 PLACE_BITS = 30
@@ -68,34 +73,37 @@ def measured(documents: DataFrame, text: str = "text", into: str = "quality") ->
     ``n_symbols`` (characters of ``#*$%&|<>``), ``n_exclamations``, ``n_lines``
     (lines with a word), ``n_dup_lines`` (those equal to an earlier line) and
     ``n_repeat_words`` (words inside three-word windows that occur twice or
-    more). A null, empty or blank text measures zero and fails ``few_words``.
+    more). A null, empty or blank text measures zero and fails ``few_words`` and
+    ``no_words``.
     Other columns and repeated rows stay; a column named ``into`` is replaced.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     same = lambda a, b: F.shiftright(a, PLACE_BITS) == F.shiftright(b, PLACE_BITS)
     place = lambda key: key.bitwiseAND(F.lit((1 << PLACE_BITS) - 1)).cast("int")
     equal = lambda a, b: a["words"] == b["words"]
+    own = spare_prefix(documents)
+    words, lines, keys, twice, windows, repeats = (own + name for name in ("words", "lines", "keys", "twice", "windows", "repeats"))
     steps = {
-        "_words": spaced_words(F.col(text)),
-        "_lines": F.filter(F.split(body, "\n"), lambda line: line.rlike(r"[^ \t-\r]")),
-        "_keys": _window_keys(F.col("_words")),
+        words: spaced_words(F.col(text)),
+        lines: F.filter(F.split(body, "\n"), lambda line: line.rlike(r"[^ \t-\r]")),
+        keys: _window_keys(F.col(words)),
         # Windows whose hashes repeat, with their words, then those whose words do.
-        "_twice": F.filter("_keys", lambda k, i: same(k, F.get("_keys", i - 1)) | same(k, F.get("_keys", i + 1))),
-        "_windows": F.sort_array(F.transform("_twice", lambda k: F.struct(F.slice("_words", place(k) + 1, 3).alias("words"), place(k).alias("place")))),
-        "_repeats": F.filter("_windows", lambda w, i: equal(w, F.get("_windows", i - 1)) | equal(w, F.get("_windows", i + 1))),
+        twice: F.filter(keys, lambda k, i: same(k, F.get(keys, i - 1)) | same(k, F.get(keys, i + 1))),
+        windows: F.sort_array(F.transform(twice, lambda k: F.struct(F.slice(words, place(k) + 1, 3).alias("words"), place(k).alias("place")))),
+        repeats: F.filter(windows, lambda w, i: equal(w, F.get(windows, i - 1)) | equal(w, F.get(windows, i + 1))),
     }
     covered = F.aggregate(
-        F.sort_array(F.transform("_repeats", lambda w: w["place"])),
+        F.sort_array(F.transform(repeats, lambda w: w["place"])),
         F.struct(F.lit(0).alias("n"), F.lit(0).alias("upto")),
         lambda a, p: F.struct((a["n"] + p + 3 - F.greatest(p, a["upto"])).alias("n"), (p + 3).alias("upto")),
     )["n"]
     measures = {
-        "n_words": F.size("_words"),
-        "word_chars": F.length(F.array_join("_words", "")),
+        "n_words": F.size(words),
+        "word_chars": F.length(F.array_join(words, "")),
         "n_symbols": F.regexp_count(body, F.lit(r"[#*$%&|<>]")),
         "n_exclamations": F.regexp_count(body, F.lit("!")),
-        "n_lines": F.size("_lines"),
-        "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
+        "n_lines": F.size(lines),
+        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": covered,
     }
     for name, step in steps.items():

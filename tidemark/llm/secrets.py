@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.tables import spare_prefix
+
 # Known forms in the order in which equal starts are listed.
 ASSIGNED = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{14,}"
@@ -135,21 +137,23 @@ def secret_spans(documents: DataFrame, text: str = "text", spans: str = "spans",
     never overlap a known form. Null and empty texts have no spans. The new
     column replaces one of the same name; other columns and repeated rows stay.
     """
+    own = spare_prefix(documents)
+    base_spans, runs, judged = f"{own}known", f"{own}runs", f"{own}tested"
     body = F.coalesce(F.col(text), F.lit(""))
     known = F.concat(_matches(body, ASSIGNED, 0, ASSIGNED_CHARACTERS), _matches(body, ACCESS, 1), _matches(body, HEX, 2))
     fresh = F.filter(
         _matches(body, RUN, 3),
-        lambda r: ~F.exists("_known", lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"])),
+        lambda r: ~F.exists(base_spans, lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"])),
     )
-    tested = F.transform("_runs", lambda r: F.struct(
+    tested = F.transform(runs, lambda r: F.struct(
         randomness(F.substring(body, r["start"] + 1, r["end"] - r["start"])).alias("p"),
         (r["end"] - r["start"]).alias("length"), r.alias("span"),
     ))
-    suspicious = F.when(F.size("_runs") > 0, _not_cleared(F.col("_tested"), false_clearance)).otherwise(F.array().cast(SPANS))
+    suspicious = F.when(F.size(runs) > 0, _not_cleared(F.col(judged), false_clearance)).otherwise(F.array().cast(SPANS))
     return (
-        documents.withColumn("_known", known).withColumn("_runs", fresh).withColumn("_tested", tested)
-        .withColumn(spans, F.sort_array(F.concat("_known", suspicious)))
-        .drop("_known", "_runs", "_tested")
+        documents.withColumn(base_spans, known).withColumn(runs, fresh).withColumn(judged, tested)
+        .withColumn(spans, F.sort_array(F.concat(base_spans, suspicious)))
+        .drop(base_spans, runs, judged)
     )
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import saved
+from tidemark.llm.tables import saved, spare_prefix
 from tidemark.llm.words import lower_ascii
 
 # Digits of the SHA-256 digest that the join compares first.
@@ -58,13 +58,15 @@ def judged(pages: DataFrame, rules: DataFrame, url: str = "url", default: str =
     # No rule reaches beyond these many host labels and path folders, so longer expressions need not be made.
     reach = known.agg(F.max(F.size(F.split("rule_host", r"\."))), F.max(F.size(F.split("rule_path", "/")) - 1)).first()
     labels, depth = reach[0] or 1, reach[1] or 1
+    own = spare_prefix(pages)
+    folder, decision = f"{own}folder", f"{own}decision"
     placed = pages.withColumns({"host": url_host(F.col(url)), "path": url_path(F.col(url))}).withColumn(
-        "_folder", F.regexp_extract("path", rf"(?s)\A/(?:[^/]*/){{0,{depth - 1}}}", 0)
+        folder, F.regexp_extract("path", rf"(?s)\A/(?:[^/]*/){{0,{depth - 1}}}", 0)
     )
     expressions = (
-        placed.where("host <> '' and _folder <> ''").select("host", "_folder").distinct()
+        placed.where((F.col("host") != "") & (F.col(folder) != "")).select("host", folder).distinct()
         .withColumn("suffix", F.explode(_suffixes(F.split("host", r"\."), labels)))
-        .withColumn("prefix", F.explode(_prefixes(F.split("_folder", "/"))))
+        .withColumn("prefix", F.explode(_prefixes(F.split(folder, "/"))))
         .withColumn("expression_digest", F.sha2(F.concat("suffix", "prefix"), 256))
     )
     short = lambda digest: F.substring(digest, 1, PREFIX_DIGITS)
@@ -72,11 +74,11 @@ def judged(pages: DataFrame, rules: DataFrame, url: str = "url", default: str =
     name = F.concat("rule_host", "rule_path")
     strength = F.struct(F.length(name), F.length("rule_host"), F.col("rule_verdict") == "block", name)
     deciding = saved(
-        fitting.groupBy("host", "_folder").agg(F.max_by(F.struct(name.alias("rule"), F.col("rule_verdict").alias("verdict")), strength).alias("_decision")),
+        fitting.groupBy("host", folder).agg(F.max_by(F.struct(name.alias("rule"), F.col("rule_verdict").alias("verdict")), strength).alias(decision)),
         "url-decisions",
     )
     return (
-        placed.join(deciding, ["host", "_folder"], "left")
-        .withColumns({"rule": F.col("_decision.rule"), "verdict": F.coalesce("_decision.verdict", F.lit(default))})
+        placed.join(deciding, ["host", folder], "left")
+        .withColumns({"rule": F.col(decision)["rule"], "verdict": F.coalesce(F.col(decision)["verdict"], F.lit(default))})
         .select(*[c for c in pages.columns if c not in ADDED], *ADDED)
     )
