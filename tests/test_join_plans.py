@@ -3,6 +3,7 @@
 import pytest
 
 from tests.fixtures import SHEET_SCHEMA, account_pipeline
+from tidemark.operators import trace as tr
 from tidemark.plans.sheets import SheetLineage
 from tidemark.sources.sheets import long_sheet_catalog
 from tidemark.sources.tables import write_table
@@ -31,3 +32,10 @@ def lineage(spark, checkpointed, out_dir):
 def test_edges_copy_no_table(lineage, checkpointed):
     plans = [*checkpointed, plan(lineage.edges)]
     assert any("SortMergeJoin" in p for p in plans) and not any("Broadcast" in p for p in plans)
+
+
+def test_upstream_trace_copies_no_table(lineage, checkpointed, out_dir):
+    edges = write_table(lineage.edges, f"{out_dir}/edges")
+    del checkpointed[:]
+    assert tr.upstream_trace(edges).count() > 12
+    assert any("SortMergeJoin" in p for p in checkpointed) and not any("Broadcast" in p for p in checkpointed)

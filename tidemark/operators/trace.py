@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.sizing import large
 from tidemark.session import shared_root
 
 TRACE_COLUMNS = ["namespace", "dataset", "column_name", "src_dataset", "src_column", "depth"]
@@ -56,7 +57,7 @@ def upstream_trace(edges: DataFrame, max_depth: int | None = None) -> DataFrame:
                 F.col("src_dataset").alias("mid_dataset"),
                 F.col("src_column").alias("mid_column"),
             )
-            .join(step, ["namespace", "mid_dataset", "mid_column"])
+            .join(large(step), ["namespace", "mid_dataset", "mid_column"])
             .select(
                 "namespace",
                 "dataset",
@@ -65,7 +66,7 @@ def upstream_trace(edges: DataFrame, max_depth: int | None = None) -> DataFrame:
                 F.col("next_column").alias("src_column"),
             )
             .distinct()
-            .join(reached, ["namespace", "dataset", "column_name", "src_dataset", "src_column"], "left_anti")
+            .join(large(reached), ["namespace", "dataset", "column_name", "src_dataset", "src_column"], "left_anti")
             .withColumn("depth", F.lit(depth + 1))
             .checkpoint()
         )
