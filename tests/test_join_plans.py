@@ -39,3 +39,9 @@ def test_upstream_trace_copies_no_table(lineage, checkpointed, out_dir):
     del checkpointed[:]
     assert tr.upstream_trace(edges).count() > 12
     assert any("SortMergeJoin" in p for p in checkpointed) and not any("Broadcast" in p for p in checkpointed)
+
+
+def test_mapped_output_columns_copy_no_table(lineage):
+    found = tr.mapped_output_columns(tr.upstream_trace(lineage.edges), lineage.datasets())
+    assert "SortMergeJoin" in plan(found) and "Broadcast" not in plan(found)
+    assert {r.column_name for r in found.collect()} == {"acct_id", "acct_key", "branch", "rate", "opened"}

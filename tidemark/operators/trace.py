@@ -99,8 +99,8 @@ def mapped_output_columns(upstream: DataFrame, datasets: DataFrame) -> DataFrame
         "namespace", F.col("dataset").alias("src_dataset")
     )
     return (
-        upstream.join(outs, ["namespace", "dataset"], "left_semi")
-        .join(srcs, ["namespace", "src_dataset"], "left_semi")
+        upstream.join(large(outs), ["namespace", "dataset"], "left_semi")
+        .join(large(srcs), ["namespace", "src_dataset"], "left_semi")
         .select("namespace", "column_name")
         .distinct()
     )
