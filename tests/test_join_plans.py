@@ -45,3 +45,10 @@ def test_mapped_output_columns_copy_no_table(lineage):
     found = tr.mapped_output_columns(tr.upstream_trace(lineage.edges), lineage.datasets())
     assert "SortMergeJoin" in plan(found) and "Broadcast" not in plan(found)
     assert {r.column_name for r in found.collect()} == {"acct_id", "acct_key", "branch", "rate", "opened"}
+
+
+def test_orphan_staging_columns_copy_no_table(lineage):
+    down = tr.downstream_impact(tr.upstream_trace(lineage.edges))
+    found = tr.orphan_staging_columns(lineage.lines, down, lineage.datasets())
+    assert "SortMergeJoin" in plan(found) and "Broadcast" not in plan(found)
+    assert [r.column_name for r in found.collect()] == ["legacy"]

@@ -109,6 +109,6 @@ def mapped_output_columns(upstream: DataFrame, datasets: DataFrame) -> DataFrame
 def orphan_staging_columns(catalog: DataFrame, downstream: DataFrame, datasets: DataFrame) -> DataFrame:
     """Staging columns with no downstream path into an output dataset."""
     outs = datasets.filter(F.col("tier") == "output").select("namespace", F.col("dataset").alias("dep_dataset"))
-    feeding = downstream.join(outs, ["namespace", "dep_dataset"], "left_semi").select("namespace", "dataset", "column_name")
+    feeding = downstream.join(large(outs), ["namespace", "dep_dataset"], "left_semi").select("namespace", "dataset", "column_name")
     staging = catalog.filter(F.col("tier") == "staging").select("namespace", "dataset", "column_name").distinct()
-    return staging.join(feeding, ["namespace", "dataset", "column_name"], "left_anti")
+    return staging.join(large(feeding), ["namespace", "dataset", "column_name"], "left_anti")
