@@ -3,6 +3,7 @@
 import pytest
 
 from tests.fixtures import SHEET_SCHEMA, account_pipeline
+from tidemark.operators import lineage as lin
 from tidemark.operators import trace as tr
 from tidemark.plans.sheets import SheetLineage
 from tidemark.sources.sheets import long_sheet_catalog
@@ -52,3 +53,11 @@ def test_orphan_staging_columns_copy_no_table(lineage):
     found = tr.orphan_staging_columns(lineage.lines, down, lineage.datasets())
     assert "SortMergeJoin" in plan(found) and "Broadcast" not in plan(found)
     assert [r.column_name for r in found.collect()] == ["legacy"]
+
+
+def test_lineage_coverage_copies_no_table(lineage):
+    edges = lineage.edges.checkpoint()
+    unbacked = lin.unbacked_columns(lineage.routing, lineage.source_edges()).checkpoint()
+    found = lin.lineage_coverage(lineage.lines, edges, unbacked, lin.derived_output_columns(lineage.lines))
+    assert "SortMergeJoin" in plan(found) and "Broadcast" not in plan(found)
+    assert found.first().n_edges == 12
